@@ -16,14 +16,18 @@ MIN_PAUSE_MS = 500
 TOLERABLE_FAILURES = 3
 CHUNK_IDS = 1 << 16
 
-_PRIORITY = F.when(F.col("status") == "COMPLETED", 2).when(F.col("status") == "FAILED", 1).otherwise(0)
+
+
+def _priority():
+    return F.when(F.col("status") == "COMPLETED", 2).when(F.col("status") == "FAILED", 1).otherwise(0)
+
 FINAL_COLUMNS = ["trigger_ts", "status", "duration_ms", "size_bytes", "failure_reason"]
 
 
 def final_checkpoints(history: DataFrame) -> DataFrame:
     """One final row per (job_id, checkpoint_id): COMPLETED wins, then FAILED, then
     any other status (exact repeats count once)."""
-    best = F.max(F.struct(_PRIORITY.alias("_p"), *[F.col(c) for c in FINAL_COLUMNS]))
+    best = F.max(F.struct(_priority().alias("_p"), *[F.col(c) for c in FINAL_COLUMNS]))
     agg = history.groupBy("job_id", "checkpoint_id").agg(best.alias("_f"))
     return agg.select("job_id", "checkpoint_id", *[F.col(f"_f.{c}").alias(c) for c in FINAL_COLUMNS])
 

@@ -18,7 +18,10 @@ from streamrelay.operators.sequence import running_max
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
 DEFAULT_RETENTION_HOURS = 168
-EPOCH = F.timestamp_micros(F.lit(0))
+
+
+def _epoch():
+    return F.timestamp_micros(F.lit(0))
 
 
 def archive_dedup(records: DataFrame) -> DataFrame:
@@ -130,7 +133,7 @@ def timestamp_anomalies(records: DataFrame, as_of, future_slack_hours: int = 1)
     """Records with the 'no timestamp' marker (before 1970) or stamped in the future."""
     distinct = distinct_records(records, ["timestamp"])
     future = F.timestamp_micros(F.unix_micros(as_of) + F.lit(future_slack_hours * 3600 * MICROS_PER_SECOND))
-    kind = F.when(F.col("timestamp") < EPOCH, "missing").when(F.col("timestamp") > future, "future")
+    kind = F.when(F.col("timestamp") < _epoch(), "missing").when(F.col("timestamp") > future, "future")
     return (
         distinct.withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
@@ -142,7 +145,7 @@ def late_records(records: DataFrame, threshold_s: int = 60, chunk_offsets: int =
     """Per partition: producer-time records stamped more than ``threshold_s`` below
     the latest timestamp at lower offsets, and the worst lateness in ms."""
     distinct = distinct_records(records, ["timestamp", "timestamp_type"]).where(
-        (F.col("timestamp_type") == 0) & (F.col("timestamp") >= EPOCH)
+        (F.col("timestamp_type") == 0) & (F.col("timestamp") >= _epoch())
     ).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
     with_max = running_max(distinct, ["topic", "partition"], ["offset"], chunk, "ts_us", inclusive=False, out="prev_max")
