@@ -200,11 +200,12 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01, exact_below: int
     """Per topic and UTC day: records, and distinct keys and values.
 
     Large groups use a HyperLogLog++ sketch (relative error ``rsd``), merged
-    map-side so no key or value is shuffled; groups whose sketch reports fewer
-    than ``exact_below`` distinct items are recounted exactly, which only
-    shuffles their (few) distinct items.
+    map-side so no key or value is shuffled (the sketch hashes values itself);
+    groups whose sketch reports fewer than ``exact_below`` distinct items are
+    recounted exactly, which only shuffles their (few) distinct items, deduplicated
+    map-side first.
     """
-    base = records.select("topic", utc_date(F.col("timestamp")).alias("day"), "key", sha256_hex(F.col("value")).alias("v"))
+    base = records.select("topic", utc_date(F.col("timestamp")).alias("day"), "key", F.col("value").alias("v"))
     sketch = base.groupBy("topic", "day").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("key", rsd).alias("approx_keys"),
