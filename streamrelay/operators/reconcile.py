@@ -24,11 +24,15 @@ def _digest(text) -> F.Column:
 
 
 def expected_digests(records: DataFrame, topic: str) -> DataFrame:
-    """One row per distinct (partition, offset) of ``topic`` with the digest of its relayed text."""
-    src = records.where(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", "value"
-    ).dropDuplicates(["partition", "offset"])
-    return src.select("partition", "offset", "timestamp", _digest(relayed_value(F.col("value"))).alias("d"))
+    """One row per distinct (partition, offset) of ``topic`` with the digest of its relayed text.
+
+    The digest is taken before de-duplication (copies share it), so the
+    de-duplicating shuffle carries digests, not payloads.
+    """
+    digested = records.where(F.col("topic") == topic).select(
+        "partition", "offset", "timestamp", _digest(relayed_value(F.col("value"))).alias("d")
+    )
+    return digested.dropDuplicates(["partition", "offset"])
 
 
 def actual_digests(sink: DataFrame) -> DataFrame:

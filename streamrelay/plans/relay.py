@@ -81,9 +81,10 @@ def relay_resume_from_group(spark: SparkSession, folder: str, group_id: str = RE
     """
     out = work_dir(spark, "relay_resume")
     sink = folder_sink(out)
+    # Materialised once (a reliable checkpoint): one row per partition of the topic.
     positions = off.resume_positions(
         read_table(spark, folder, "group_offsets"), read_table(spark, folder, "topic_records"), group_id, SOURCE_TOPIC
-    )
+    ).checkpoint()
     source = off.resume_from_offsets(topic_source(spark, archive_topic(folder)), positions)
     await_drained(sql_insert_select(spark, source, sink, f"{out}/checkpoint", RELAY_SELECT, trigger=DRAIN))
     return read_sink(spark, sink, SINK_SCHEMA)

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC session time, adaptive query
 # execution (runtime coalescing, skew-join splitting and broadcast conversion),
-# and no Spark UI.
+# no Spark UI, and Parquet reader batches small enough for values of megabytes
+# (4,096 rows of 1 MiB would be a 4 GiB batch).
 RECOMMENDED_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

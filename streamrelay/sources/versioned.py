@@ -52,10 +52,23 @@ class VersionedTable:
             .parquet(self.root)
         )
 
+    def read_exact(self, version: int) -> DataFrame | None:
+        """Rows of one version, found by its folder alone (no scan of other versions)."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/version={version}")
+        except AnalysisException:
+            return None
+
     def upsert(self, changes: DataFrame, keys: list[str], version: int) -> None:
         """New version = previous version with the rows of ``changes`` replacing
-        (or adding) rows of the same keys.  Rerunning a version is harmless."""
-        previous = self.read(below=version)
+        (or adding) rows of the same keys.  Rerunning a version is harmless.
+
+        Micro-batch ids are consecutive, so the previous version is read by its
+        folder; only when it is missing are all versions scanned for the latest.
+        """
+        previous = self.read_exact(version - 1) if version > 0 else None
+        if previous is None:
+            previous = self.read(below=version)
         if previous is None:
             merged = changes
         else:

@@ -109,13 +109,17 @@ def consumer_lag_stream(
         new_bounds = batch.where(F.col("kind") == "r").groupBy("topic", "partition").agg(
             F.min("offset").alias("lo"), (F.max("offset") + 1).alias("hi")
         )
-        prev_bounds = bounds_t.read(below=batch_id)
+        prev_bounds = bounds_t.read_exact(batch_id - 1) if batch_id > 0 else None
+        if prev_bounds is None:
+            prev_bounds = bounds_t.read(below=batch_id)
         if prev_bounds is not None:
             new_bounds = new_bounds.unionByName(prev_bounds.select(*new_bounds.columns)).groupBy("topic", "partition").agg(
                 F.min("lo").alias("lo"), F.max("hi").alias("hi")
             )
         new_latest = batch.where(F.col("kind") == "c").select(*KEY, F.struct("committed_at", "next_offset").alias("_c"))
-        prev_latest = latest_t.read(below=batch_id)
+        prev_latest = latest_t.read_exact(batch_id - 1) if batch_id > 0 else None
+        if prev_latest is None:
+            prev_latest = latest_t.read(below=batch_id)
         if prev_latest is not None:
             new_latest = new_latest.unionByName(
                 prev_latest.select(*KEY, F.struct("committed_at", "next_offset").alias("_c"))
@@ -125,7 +129,7 @@ def consumer_lag_stream(
         )
         bounds_t.write(new_bounds, batch_id)
         latest_t.write(new_latest, batch_id)
-        lag = lag_from(positions_from(latest_t.read(batch_id), bounds_t.read(batch_id)))
+        lag = lag_from(positions_from(latest_t.read_exact(batch_id), bounds_t.read_exact(batch_id)))
         lag_t.write(lag, batch_id)
 
     writer = r.unionByName(c).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
