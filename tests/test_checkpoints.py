@@ -45,3 +45,14 @@ def test_restore_lineage(spark):
     )
     got = {tuple(r) for r in restore_lineage(spark, df).collect()}
     assert got == _walk(rows)
+
+
+def test_restore_lineage_on_table(spark, data_root):
+    from streamrelay.plans.checkpoints import restore_lineage as job
+    from streamrelay.sources.tables import read_table
+
+    folder = f"{data_root}/sf0.1"
+    rows = [(r.job_id, r.checkpoint_id, r.restored_from) for r in read_table(spark, folder, "checkpoint_history").collect()]
+    got = {tuple(r) for r in job(spark, folder).collect()}
+    want = _walk(rows)
+    assert got == want and len(want) > 0
