@@ -225,7 +225,7 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01, exact_below: int
     return out.select("topic", "day", "records", keys.cast("long").alias("keys"), values.cast("long").alias("values"))
 
 
-def hot_keys_topk(records: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
+def hot_keys_topk(records: DataFrame, k: int = 10, salt_buckets: int = 1024) -> DataFrame:
     """The ``k`` keys with most records per topic (ties by key bytes ascending).
 
     Per-key counts are aggregated map-side; the ranking runs first inside

@@ -4,8 +4,11 @@ A window partitioned only by a business key (a topic partition, a job, a metric
 series) sends every row of that key to one task.  These operators split each key
 into chunks of its ordering column (``chunk`` must never decrease along the
 order), compute within each chunk with a window, and stitch chunks together with
-a per-chunk summary that is tiny (one row per chunk) and is joined back on the
-same keys the window was partitioned by, so the big side is not shuffled again.
+a per-chunk summary that is tiny (one row per chunk).
+
+The summary is aggregated from the chunk windows' own output, which is already
+partitioned by (keys, chunk): the input is scanned and shuffled once, the
+summary needs no shuffle of its own, and only the small summary moves again.
 
 The order columns must be unique within ``keys``.
 """
@@ -18,8 +21,13 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
-def _with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
-    return df.withColumn(CHUNK, chunk)
+def _chunk_window(keys: list[str], order: list[str]):
+    return Window.partitionBy(*keys, CHUNK).orderBy(*order)
+
+
+def _before(keys: list[str]):
+    """Earlier chunks of the same key, in the small per-chunk summary."""
+    return Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def positions(
@@ -30,20 +38,18 @@ def positions(
     With ``flag`` (a boolean column) also add ``_flag_pos``: for flagged rows,
     the 0-based rank among the flagged rows of the key.
     """
-    df = _with_chunk(df, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_rn", F.row_number().over(w))
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    w = _chunk_window(keys, order)
+    local = df.withColumn(CHUNK, chunk).withColumn("_rn", F.row_number().over(w))
+    aggs = [F.max("_rn").alias("_n")]
     if flag:
-        flag_long = F.col(flag).cast("long")
-        local = local.withColumn("_frn", F.sum(flag_long).over(running))
-        aggs.append(F.sum(flag_long).alias("_fn"))
-    summary = df.groupBy(*keys, CHUNK).agg(*aggs)
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")]
+        local = local.withColumn(
+            "_frn", F.sum(F.col(flag).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+        aggs.append(F.max("_frn").alias("_fn"))
+    summary = local.groupBy(*keys, CHUNK).agg(*aggs)
+    cols = [F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias("_before")]
     if flag:
-        cols.append(F.coalesce(F.sum("_fn").over(before), F.lit(0)).alias("_fbefore"))
+        cols.append(F.coalesce(F.sum("_fn").over(_before(keys)), F.lit(0)).alias("_fbefore"))
     summary = summary.select(*keys, CHUNK, *cols)
     out = local.join(summary, [*keys, CHUNK]).withColumn("_pos", F.col("_before") + F.col("_rn") - 1)
     drop = ["_rn", "_before", CHUNK]
@@ -69,19 +75,20 @@ def previous_row(
 ) -> DataFrame:
     """Add ``_prev``: a struct of ``columns`` of the previous row within ``keys``
     (NULL for the first row)."""
-    df = _with_chunk(df, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    w = _chunk_window(keys, order)
     payload = F.struct(*[F.col(c) for c in columns])
-    local = df.withColumn("_rn", F.row_number().over(w)).withColumn("_lag", F.lag(payload).over(w))
-    last = df.groupBy(*keys, CHUNK).agg(
-        F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
+    local = (
+        df.withColumn(CHUNK, chunk)
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("_lag", F.lag(payload).over(w))
+        .withColumn("_self", payload)
     )
-    chunk_order = Window.partitionBy(*keys).orderBy(CHUNK)
-    carry = last.select(*keys, CHUNK, F.lag("_last").over(chunk_order).alias("_carry"))
+    last = local.groupBy(*keys, CHUNK).agg(F.max_by("_self", "_rn").alias("_last"))
+    carry = last.select(*keys, CHUNK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("_carry"))
     out = local.join(carry, [*keys, CHUNK])
     return out.withColumn(
         "_prev", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-    ).drop("_rn", "_lag", "_carry", CHUNK)
+    ).drop("_rn", "_lag", "_self", "_carry", CHUNK)
 
 
 def running_max(
@@ -95,15 +102,17 @@ def running_max(
 ) -> DataFrame:
     """Add ``out``: max of ``column`` over the rows before (and with ``inclusive``,
     at) each row within ``keys``; NULL values are skipped."""
-    df = _with_chunk(df, chunk)
+    w = _chunk_window(keys, order)
     upper = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
-    local = df.withColumn("_local_max", F.max(column).over(w))
-    summary = df.groupBy(*keys, CHUNK).agg(F.max(column).alias("_chunk_max"))
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, CHUNK, F.max("_chunk_max").over(before).alias("_carry"))
+    local = (
+        df.withColumn(CHUNK, chunk)
+        .withColumn("_local_max", F.max(column).over(w.rowsBetween(Window.unboundedPreceding, upper)))
+        .withColumn("_chunk_max", F.max(column).over(Window.partitionBy(*keys, CHUNK)))
+    )
+    summary = local.groupBy(*keys, CHUNK).agg(F.max("_chunk_max").alias("_chunk_max"))
+    carry = summary.select(*keys, CHUNK, F.max("_chunk_max").over(_before(keys)).alias("_carry"))
     joined = local.join(carry, [*keys, CHUNK])
-    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry", CHUNK)
+    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_chunk_max", "_carry", CHUNK)
 
 
 def running_count(
@@ -115,11 +124,13 @@ def running_count(
     out: str = "_running_count",
 ) -> DataFrame:
     """Add ``out``: sum of the numeric ``column`` over rows up to and including each row."""
-    df = _with_chunk(df, chunk)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local_sum", F.sum(column).over(w))
-    summary = df.groupBy(*keys, CHUNK).agg(F.sum(column).alias("_chunk_sum"))
-    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, CHUNK, F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0)).alias("_carry"))
+    w = _chunk_window(keys, order)
+    local = (
+        df.withColumn(CHUNK, chunk)
+        .withColumn("_local_sum", F.sum(column).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_chunk_sum", F.sum(column).over(Window.partitionBy(*keys, CHUNK)))
+    )
+    summary = local.groupBy(*keys, CHUNK).agg(F.max("_chunk_sum").alias("_chunk_sum"))
+    carry = summary.select(*keys, CHUNK, F.coalesce(F.sum("_chunk_sum").over(_before(keys)), F.lit(0)).alias("_carry"))
     joined = local.join(carry, [*keys, CHUNK])
-    return joined.withColumn(out, F.col("_local_sum") + F.col("_carry")).drop("_local_sum", "_carry", CHUNK)
+    return joined.withColumn(out, F.col("_local_sum") + F.col("_carry")).drop("_local_sum", "_chunk_sum", "_carry", CHUNK)
