@@ -38,8 +38,7 @@ def write_archive_by_day(deduped: DataFrame, path: str) -> None:
     (
         deduped.withColumn("day", utc_date(F.col("timestamp")))
         .sortWithinPartitions("topic", "day")
-        .write.mode("overwrite")
-        .partitionBy("topic", "day")
+        .write.partitionBy("topic", "day")
         .parquet(path)
     )
 
@@ -54,7 +53,7 @@ def write_size_guard(guarded: DataFrame, path: str) -> tuple[str, str]:
     """One pass writes accepted records to ``path/accepted`` and oversize ones to
     ``path/quarantine``; returns both folders."""
     routed = guarded.withColumn("route", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    routed.write.partitionBy("route").parquet(path)
     return f"{path}/route=accepted", f"{path}/route=quarantine"
 
 

@@ -36,5 +36,5 @@ def sink_json_validation(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "sink_validation")
     checked = rc.validate_sink_json(read_table(spark, folder, "sink_records"))
     route = F.when(F.col("valid"), "valid").otherwise("quarantine")
-    checked.withColumn("route", route).write.mode("overwrite").partitionBy("route").parquet(out)
+    checked.withColumn("route", route).write.partitionBy("route").parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "valid", "value_string")

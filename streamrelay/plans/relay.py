@@ -108,13 +108,16 @@ def replay_time_range(
         & (F.col("timestamp") >= utc_timestamp(start))
         & (F.col("timestamp") < utc_timestamp(end))
     )
-    relay_records(records).write.mode("overwrite").parquet(f"{out}/sink")
+    relay_records(records).write.parquet(f"{out}/sink")
     return spark.read.schema(SINK_SCHEMA).parquet(f"{out}/sink")
 
 
 def backfill_by_day(records: DataFrame, path: str) -> None:
-    """Relay archived records into JSON files partitioned by UTC day; a rerun replaces
-    the days it writes and leaves other days alone."""
+    """Relay archived records into JSON files partitioned by UTC day.
+
+    A rerun into the same folder replaces the day folders it writes (dynamic
+    partition overwrite) and leaves every other day untouched.
+    """
     out = records.select(
         utc_date(F.col("timestamp")).alias("day"), "partition", "offset", relayed_value(F.col("value")).alias("value")
     )
@@ -153,7 +156,7 @@ def commit_group_offsets(spark: SparkSession, folder: str, group_id: str = RELAY
     """
     out = work_dir(spark, "commit")
     records = read_table(spark, folder, "topic_records").where(F.col("topic") == SOURCE_TOPIC)
-    relay_records(records).write.mode("overwrite").parquet(f"{out}/sink")
+    relay_records(records).write.parquet(f"{out}/sink")
     written = spark.read.schema(SINK_SCHEMA).parquet(f"{out}/sink").select("partition", "offset")
     off.append_commits(off.commit_offsets(written, group_id, SOURCE_TOPIC), f"{out}/group_offsets")
     commits = spark.read.parquet(f"{out}/group_offsets")

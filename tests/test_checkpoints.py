@@ -32,6 +32,7 @@ def _walk(rows):
 
 def test_restore_lineage(spark):
     ts = dt.datetime(2026, 3, 2)
+    # Made-up restore histories for the test.
     rows = [
         (1, 1, None), (1, 2, None), (1, 3, 2), (1, 4, 2), (1, 5, 4), (1, 6, 5), (1, 6, 5), (1, 7, 5),
         (1, 8, 100),  # restored from an id with no row

@@ -47,6 +47,7 @@ def test_utilization_bands_stream_revises_late_windows(spark, sf001, scratch):
 
 def test_watermark_drops_late_records(spark, scratch):
     base = dt.datetime(2026, 3, 2, 12)
+    # Made-up records for the test.
     rows1 = [(b"a", "t", base + dt.timedelta(minutes=10))]
     rows2 = [(b"b", "t", base), (b"c", "t", base + dt.timedelta(minutes=20))]  # b is 10 min behind
     schema = "value binary, topic string, timestamp timestamp"

@@ -17,6 +17,7 @@ from tests import brute
 
 
 def _rows(spark, ids, prefix="event-"):
+    # Made-up source records for the test: numbered keyless readings.
     data = [(None, f"{prefix}{i}:payload-{i}".encode(), "ingest.readings", i % 3, i // 3, None, 0) for i in ids]
     return spark.createDataFrame(data, ENVELOPE).withColumn("timestamp", F.current_timestamp())
 
