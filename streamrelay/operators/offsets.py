@@ -156,19 +156,21 @@ def catch_up_requirement(
     )
 
 
-def lag_over_time(commits: DataFrame, records: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+def lag_over_time(commits: DataFrame, records: DataFrame, chunk_seconds: int = 600) -> DataFrame:
     """For every distinct commit: ``end_at`` = largest offset + 1 among records of the
     partition stamped at or before the commit time, and the lag behind it.
 
-    Records and commit times are merged into one timeline per partition; a
-    running max of offsets (records sort before commits at equal times) gives
-    each commit its log end without pairing commits with records.
+    Records are first reduced to the largest offset per partition and timestamp
+    (map-side), then merged with the commit times into one timeline per
+    partition; a running max of offsets (records sort before commits at equal
+    times) gives each commit its log end without pairing commits with records.
     """
     distinct = distinct_commits(commits)
     probes = distinct.select("topic", "partition", F.col("committed_at").alias("t")).distinct()
-    timeline = records.select(
-        "topic", "partition", F.col("timestamp").alias("t"), F.lit(0).alias("kind"), "offset"
-    ).unionByName(probes.select("topic", "partition", "t", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("offset")))
+    stamped = records.groupBy("topic", "partition", F.col("timestamp").alias("t")).agg(F.max("offset").alias("offset"))
+    timeline = stamped.select("topic", "partition", "t", F.lit(0).alias("kind"), "offset").unionByName(
+        probes.select("topic", "partition", "t", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("offset"))
+    )
     chunk = bucket_index(F.col("t"), chunk_seconds)
     ran = running_max(timeline, ["topic", "partition"], ["t", "kind"], chunk, "offset", inclusive=True, out="_max")
     ends = ran.where(F.col("kind") == 1).select(
@@ -241,3 +243,24 @@ def commit_validity(commits: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return joined.groupBy("group_id", "topic", status.alias("status")).agg(F.count(F.lit(1)).alias("commits"))
+
+
+def relay_job_lag(jobs: DataFrame, commits: DataFrame, records: DataFrame) -> DataFrame:
+    """Per relay job that commits positions: how far its group trails its source topic."""
+    per_group = consumer_lag(commits, records).groupBy("group_id", "topic").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("lag").cast("long").alias("lag"),
+        F.max("lag").alias("max_partition_lag"),
+    )
+    catalogue = broadcast_if_small(
+        jobs.where(F.col("group_id").isNotNull()).select(
+            "job_id", "job_name", "group_id", F.col("source_topic").alias("topic"),
+            F.col("retired_at").isNull().alias("running"),
+        )
+    )
+    joined = catalogue.join(per_group, ["group_id", "topic"], "left")
+    return joined.select(
+        "job_id", "job_name", "group_id", F.col("topic").alias("source_topic"), "running",
+        F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
+        "lag", "max_partition_lag",
+    )

@@ -157,3 +157,21 @@ SELECT group_id, topic, "partition", arg_max(next_offset, (committed_at, next_of
        max(committed_at) AS committed_at, count(DISTINCT (committed_at, next_offset)) AS commits
 FROM group_offsets GROUP BY ALL
 """
+
+
+def relay_job_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag of every deployed relay job's consumer group on its source topic."""
+    commits, records = _inputs(spark, folder)
+    return off.relay_job_lag(read_table(spark, folder, "relay_jobs"), commits, records)
+
+
+RELAY_JOB_LAG_SQL = f"""
+WITH {_LATEST_CTE},
+p AS (SELECT *, CASE WHEN committed IS NULL OR committed < lo OR committed > hi THEN lo ELSE committed END AS pos FROM base),
+g AS (SELECT group_id, topic, count(*) AS partitions, sum(greatest(0, hi - pos))::BIGINT AS lag, max(greatest(0, hi - pos)) AS max_partition_lag
+      FROM p GROUP BY ALL)
+SELECT j.job_id, j.job_name, j.group_id, j.source_topic, j.retired_at IS NULL AS running, coalesce(g.partitions, 0) AS partitions,
+       g.lag, g.max_partition_lag
+FROM relay_jobs j LEFT JOIN g ON g.group_id = j.group_id AND g.topic = j.source_topic
+WHERE j.group_id IS NOT NULL
+"""

@@ -38,3 +38,9 @@ def sink_json_validation(spark: SparkSession, folder: str) -> DataFrame:
     route = F.when(F.col("valid"), "valid").otherwise("quarantine")
     checked.withColumn("route", route).write.partitionBy("route").parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "valid", "value_string")
+
+
+def sink_replay_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks of sink records that repeat text written earlier in the same partition."""
+    return rc.replay_blocks(rc.actual_digests(read_table(spark, folder, "sink_records")))
+

@@ -121,3 +121,27 @@ def test_prefix_mismatch(spark, data_root, folder_name):
             want[(r.topic, text[:6])] += 1
     got = {(r.topic, r.head): r.records for r in archive.prefix_mismatch_audit(spark, folder).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_sink_replay_blocks(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    by_part = defaultdict(list)
+    for r in read_table(spark, folder, "sink_records").collect():
+        by_part[r.partition].append((r.offset, brute.decode(r.value)))
+    want = set()
+    for p, rows in by_part.items():
+        first = {}
+        for o, text in rows:
+            first[text] = min(first.get(text, o), o)
+        run = None
+        for o, text in sorted(rows):
+            if o > first[text]:
+                run = [o, o, 1, first[text]] if run is None else [run[0], o, run[2] + 1, min(run[3], first[text])]
+            elif run is not None:
+                want.add((p, *run))
+                run = None
+        if run is not None:
+            want.add((p, *run))
+    got = {tuple(r) for r in reconcile.sink_replay_blocks(spark, folder).collect()}
+    assert got == want and len(want) > 0

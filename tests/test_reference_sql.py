@@ -33,6 +33,7 @@ CASES = [
     (offsets.commit_validity_audit, offsets.COMMIT_VALIDITY_SQL),
     (offsets.positions_as_of, offsets.POSITIONS_AS_OF_SQL),
     (offsets.merge_group_offsets, offsets.MERGE_GROUP_OFFSETS_SQL),
+    (offsets.relay_job_lag, offsets.RELAY_JOB_LAG_SQL),
     (checkpoints.checkpoint_health, checkpoints.CHECKPOINT_HEALTH_SQL),
     (checkpoints.checkpoint_failure_streaks, checkpoints.FAILURE_STREAKS_SQL),
     (checkpoints.checkpoint_timing_audit, checkpoints.TIMING_AUDIT_SQL),
