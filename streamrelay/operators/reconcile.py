@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamrelay.functions.text import decode_utf8, is_utf8, relayed_value, sha256_hex
-from streamrelay.operators.common import count_if, join_null_safe
 from streamrelay.operators.sequence import runs
 
 # A NULL text groups under this digest placeholder, which no SHA-256 hex can equal.

@@ -7,7 +7,6 @@ stream is drained, and returns the report table (or output folder) it keeps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamrelay.session import work_dir
 from streamrelay.sources.tables import stream_table

@@ -51,10 +51,15 @@ def test_watermark_drops_late_records(spark, scratch):
     rows1 = [(b"a", "t", base + dt.timedelta(minutes=10))]
     rows2 = [(b"b", "t", base), (b"c", "t", base + dt.timedelta(minutes=20))]  # b is 10 min behind
     schema = "value binary, topic string, timestamp timestamp"
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        await_drained(throughput_stream(stream, f"{scratch}/out", f"{scratch}/cp", delay="1 minute", trigger=DRAIN))
+
     spark.createDataFrame(rows1, schema).write.parquet(f"{scratch}/in/1")
+    run()
     spark.createDataFrame(rows2, schema).write.parquet(f"{scratch}/in/2")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
-    await_drained(throughput_stream(stream, f"{scratch}/out", f"{scratch}/cp", delay="1 minute", trigger=DRAIN))
+    run()
     out = {(r.window_start, r.records) for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert (base + dt.timedelta(minutes=10), 1) in out
     assert all(ws != base for ws, _ in out)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from streamrelay.operators.throughput import throughput_forecast
 from streamrelay.plans import archive, live
