@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamrelay.functions.text import REQUEST_LIMIT_BYTES, cut_prefix, decode_utf8, is_utf8, relay_json
+from streamrelay.operators.offsets import append_commits, commit_offsets, kafka_starting_positions, resume_from_offsets
 from streamrelay.operators.relay import RELAY_SELECT, decode_raw, encode_json, substring_bounded
-from streamrelay.sources.topics import TopicSpec, named_tables, topic_sink
+from streamrelay.sources.topics import TopicSpec, named_tables, starting_offsets_json, topic_sink, topic_source
 from streamrelay.streaming.runner import DRAIN, await_drained
 
 
@@ -139,3 +140,59 @@ def relay_with_quarantine(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+
+def resumed_source(spark: SparkSession, spec: TopicSpec, positions: DataFrame) -> DataFrame:
+    """The topic as a stream starting at ``positions`` (topic, partition, position),
+    one row per partition.
+
+    On Kafka the positions become ``startingOffsets``; they apply only when the
+    query has no checkpoint yet, so an existing checkpoint wins.  On a file
+    archive the positions filter the records.
+    """
+    if spec.transport == "kafka":
+        known = kafka_starting_positions(positions)
+        start = starting_offsets_json(known) if known else "earliest"
+        return topic_source(spark, spec, starting_offsets=start)
+    return resume_from_offsets(topic_source(spark, spec), positions)
+
+
+def relay_and_commit(
+    spark: SparkSession,
+    source: DataFrame,
+    topic: str,
+    output: str,
+    offsets_table: str,
+    group_id: str,
+    checkpoint: str,
+    select_sql: str = RELAY_SELECT,
+    source_name: str = "readings_source",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Relay each micro-batch of ``topic`` to ``output`` and only then append the
+    group's next offsets to ``offsets_table``.
+
+    The batch's rows go to a folder keyed by batch id (a replay rewrites its
+    own folder).  The commit is computed from what that folder holds and
+    appended afterwards; readers take the latest commit per partition, so a
+    commit appended again by a replay changes nothing.
+    """
+    named_tables(spark, {source_name: decode_raw(source)})
+    encoded = encode_json(spark.sql(select_sql.format(source=source_name)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output)
+        )
+        written = batch.sparkSession.read.parquet(f"{output}/batch_id={batch_id}").select("partition", "offset")
+        append_commits(commit_offsets(written, group_id, topic), offsets_table)
+
+    writer = encoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -121,3 +121,34 @@ def test_generate_stream_emits_every_id_once(spark, scratch):
     for r in sorted(rows, key=lambda r: (r.partition, r.offset)):
         assert r.timestamp >= by_part.get(r.partition, r.timestamp)
         by_part[r.partition] = r.timestamp
+
+
+def test_relay_and_commit_publishes_after_write(spark, scratch):
+    from streamrelay.operators.offsets import latest_commits
+    from streamrelay.streaming.relay import relay_and_commit
+
+    source = TopicSpec(name="ingest.readings", path=f"{scratch}/source")
+    for ids in (range(0, 25), range(25, 50)):
+        _rows(spark, ids).write.mode("append").parquet(source.path)
+        q = relay_and_commit(spark, topic_source(spark, source), "ingest.readings", f"{scratch}/out", f"{scratch}/offsets",
+                             "relay-test", f"{scratch}/cp", trigger=DRAIN)
+        await_drained(q)
+    written = Counter((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert written == Counter((i % 3, i // 3, brute.relayed(f"event-{i}:payload-{i}".encode())) for i in range(50))
+    latest = {r.partition: r.next_offset for r in latest_commits(spark.read.parquet(f"{scratch}/offsets")).collect()}
+    assert latest == {p: max(i // 3 for i in range(50) if i % 3 == p) + 1 for p in range(3)}
+
+
+def test_resumed_source_on_files(spark, scratch):
+    from streamrelay.streaming.relay import resumed_source
+
+    source = TopicSpec(name="ingest.readings", path=f"{scratch}/source")
+    _rows(spark, range(0, 30)).write.parquet(source.path)
+    positions = spark.createDataFrame([("ingest.readings", 0, 4), ("ingest.readings", 1, 9)], "topic string, partition int, position long")
+    sink = TopicSpec(name="sink", path=f"{scratch}/sink")
+    from streamrelay.streaming.relay import sql_insert_select
+
+    await_drained(sql_insert_select(spark, resumed_source(spark, source, positions), sink, f"{scratch}/cp", trigger=DRAIN))
+    got = sorted((r.partition, r.offset) for r in read_sink(spark, sink, SINK_SCHEMA).collect())
+    want = sorted((i % 3, i // 3) for i in range(30) if (i % 3 == 0 and i // 3 >= 4) or (i % 3 == 1 and i // 3 >= 9) or i % 3 == 2)
+    assert got == want
