@@ -65,3 +65,17 @@ def delivery_latency_quantiles(receipts: DataFrame, accuracy: int = 10_000) -> D
         F.count(F.lit(1)).alias("receipts"), q.alias("_q")
     )
     return out.select("client_id", "receipts", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"))
+
+
+def retry_chains(receipts: DataFrame) -> DataFrame:
+    """Messages (client_id, msg_seq) with more than one receipt: attempts, failures,
+    the first send, the first delivery and the time spent getting there."""
+    ok = F.col("error").isNull()
+    chains = receipts.groupBy("client_id", "msg_seq").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        count_if(~ok).alias("failures"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.min(F.when(ok, F.col("reported_at"))).alias("delivered_at"),
+    )
+    retry_ms = F.floor((F.unix_micros("delivered_at") - F.unix_micros("first_sent_at")) / F.lit(1000)).cast("long")
+    return chains.where(F.col("receipts") > 1).withColumn("retry_ms", retry_ms)

@@ -62,3 +62,16 @@ FROM delivery_receipts WHERE error IS NOT NULL GROUP BY ALL
 
 def delivery_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return dl.delivery_latency_quantiles(_receipts(spark, folder))
+
+
+def producer_retry_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages sent more than once: attempts, failures and time until delivered."""
+    return dl.retry_chains(_receipts(spark, folder))
+
+
+RETRY_CHAINS_SQL = """
+SELECT client_id, msg_seq, count(*) AS receipts, count(*) FILTER (WHERE error IS NOT NULL) AS failures,
+       min(sent_at) AS first_sent_at, min(reported_at) FILTER (WHERE error IS NULL) AS delivered_at,
+       floor((epoch_us(min(reported_at) FILTER (WHERE error IS NULL)) - epoch_us(min(sent_at))) / 1000)::BIGINT AS retry_ms
+FROM delivery_receipts GROUP BY ALL HAVING count(*) > 1
+"""

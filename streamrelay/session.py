@@ -36,9 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            context = spark.sparkContext
+        except Exception:
+            # Remote (Spark Connect) sessions have no local context; the
+            # setting must then come from the server's configuration.
+            context = None
+        if context is not None:
+            root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"

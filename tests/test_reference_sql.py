@@ -57,6 +57,7 @@ CASES = [
     (delivery.lost_after_ack, delivery.LOST_AFTER_ACK_SQL),
     (delivery.ambiguous_deliveries, delivery.AMBIGUOUS_SQL),
     (delivery.producer_error_summary, delivery.ERROR_SUMMARY_SQL),
+    (delivery.producer_retry_chains, delivery.RETRY_CHAINS_SQL),
 ]
 
 
