@@ -129,8 +129,10 @@ def consumer_lag_stream(
         )
         bounds_t.write(new_bounds, batch_id)
         latest_t.write(new_latest, batch_id)
-        lag = lag_from(positions_from(latest_t.read_exact(batch_id), bounds_t.read_exact(batch_id)))
-        lag_t.write(lag, batch_id)
+        bounds, latest = bounds_t.read_exact(batch_id), latest_t.read_exact(batch_id)
+        # Until both streams have delivered rows there is no lag to report.
+        if bounds is not None and latest is not None:
+            lag_t.write(lag_from(positions_from(latest, bounds)), batch_id)
 
     writer = r.unionByName(c).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:

@@ -73,3 +73,22 @@ def test_relay_plan_is_one_stage_without_python(spark, sf001):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     columns = scan.split("[", 1)[1].split("]", 1)[0]
     assert "value" in columns and "key" not in columns and "timestamp" not in columns
+
+
+def test_consumer_lag_stream_with_commits_first(spark, sf001, scratch):
+    records = read_table(spark, sf001, "topic_records")
+    commits = read_table(spark, sf001, "group_offsets")
+    # Commits arrive in the first run, records only in the second.
+    commits.write.parquet(f"{scratch}/in/group_offsets.parquet")
+    spark.createDataFrame([], records.schema).write.parquet(f"{scratch}/in/topic_records.parquet")
+
+    def run():
+        r = stream_table(spark, f"{scratch}/in", "topic_records")
+        c = stream_table(spark, f"{scratch}/in", "group_offsets")
+        await_drained(consumer_lag_stream(r, c, f"{scratch}/state", f"{scratch}/cp", DRAIN))
+
+    run()
+    records.write.mode("append").parquet(f"{scratch}/in/topic_records.parquet")
+    run()
+    got = Counter(tuple(x) for x in VersionedTable(spark, f"{scratch}/state/lag").read().select(*consumer_lag(commits, records).columns).collect())
+    assert got == Counter(tuple(x) for x in consumer_lag(commits, records).collect())
