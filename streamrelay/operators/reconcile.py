@@ -99,30 +99,9 @@ def validate_sink_json(sink: DataFrame, field: str = "value_string") -> DataFram
     """
     text = F.col("value").cast("string")
     shaped = F.col("value").isNotNull() & is_utf8(F.col("value")) & text.rlike(ONE_MEMBER_OBJECT)
-    parsed = F.when(shaped, F.try_parse_json(text))
-    schema = F.schema_of_variant(parsed)
+    # Parse once per row in its own projection; both outputs read the parsed value.
+    parsed = sink.select("partition", "offset", F.when(shaped, F.try_parse_json(text)).alias("_p"))
+    schema = F.schema_of_variant(F.col("_p"))
     valid = F.coalesce(schema.isin(f"OBJECT<{field}: STRING>", f"OBJECT<{field}: VOID>"), F.lit(False))
-    value = F.when(valid, F.variant_get(parsed, f"$.{field}", "string"))
-    return sink.select("partition", "offset", valid.alias("valid"), value.cast(T.StringType()).alias(field))
-
-
-def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
-    """Runs of sink records, per partition in offset order, whose text was already
-    written at a lower offset of the same partition: blocks written again after
-    a restart.  ``replayed_from`` is the lowest offset where the block's texts
-    first appeared.
-
-    First appearances come from an aggregation per (partition, digest) joined
-    back, not from a window over each digest, so a text repeated millions of
-    times is spread by the join's skew handling instead of landing in one task.
-    """
-    first = actual.groupBy("partition", "d").agg(F.min("offset").alias("_first"))
-    flagged = actual.join(first, ["partition", "d"]).withColumn("_again", F.col("offset") > F.col("_first"))
-    chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
-    ran = runs(flagged.select("partition", "offset", "_first", "_again"), ["partition"], ["offset"], chunk, "_again")
-    return ran.groupBy("partition", "_run").agg(
-        F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"),
-        F.count(F.lit(1)).alias("records"),
-        F.min("_first").alias("replayed_from"),
-    ).drop("_run")
+    value = F.when(valid, F.variant_get(F.col("_p"), f"$.{field}", "string"))
+    return parsed.select("partition", "offset", valid.alias("valid"), value.cast(T.StringType()).alias(field))

@@ -58,19 +58,31 @@ def write_size_guard(guarded: DataFrame, path: str) -> tuple[str, str]:
 
 
 def value_quality(records: DataFrame, limit: int = REQUEST_LIMIT_BYTES) -> DataFrame:
-    """Per topic partition: counts of values the relay may mishandle."""
+    """Per topic partition: counts of values the relay may mishandle.
+
+    Validity, byte and character lengths are computed once per row in a
+    projection; the aggregation only counts flags (partial aggregation map-side).
+    """
     value = F.col("value")
-    valid = is_utf8(value)
-    text = value.cast("string")
-    return records.groupBy("topic", "partition").agg(
+    flags = records.select(
+        "topic",
+        "partition",
+        F.col("key").isNull().alias("null_key"),
+        value.isNull().alias("null_value"),
+        is_utf8(value).alias("valid"),
+        F.octet_length(value).alias("n"),
+        F.char_length(value.cast("string")).alias("chars"),
+    )
+    valid = F.col("valid")
+    return flags.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        count_if(F.col("key").isNull()).alias("null_keys"),
-        count_if(value.isNull()).alias("null_values"),
-        count_if(value.isNotNull() & ~valid).alias("invalid_utf8"),
-        count_if(valid & (F.octet_length(value) != F.char_length(text))).alias("non_ascii"),
-        count_if(valid & (F.char_length(text) < 7)).alias("short_values"),
-        count_if(F.octet_length(value) > F.lit(limit)).alias("oversize"),
-        F.sum(byte_length(value)).cast("long").alias("bytes"),
+        count_if(F.col("null_key")).alias("null_keys"),
+        count_if(F.col("null_value")).alias("null_values"),
+        count_if(~F.col("null_value") & ~valid).alias("invalid_utf8"),
+        count_if(valid & (F.col("n") != F.col("chars"))).alias("non_ascii"),
+        count_if(valid & (F.col("chars") < 7)).alias("short_values"),
+        count_if(F.col("n") > F.lit(limit)).alias("oversize"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("bytes"),
     )
 
 
