@@ -96,3 +96,27 @@ def test_histogram_buckets_at_powers_of_two(spark):
         want[b] = (c + 1, min(lo, n), max(hi, n))
     want[None] = (1, None, None)
     assert got == want
+
+
+def test_relay_transforms_one_by_one(spark):
+    from streamrelay.operators.relay import decode_raw, encode_json, project_alias, substring_bounded, substring_from
+    from streamrelay.sources.topics import named_tables
+
+    raw = spark.createDataFrame(
+        [(0, 0, b"event-" + "é".encode() * 120), (0, 1, None), (1, 0, b"event-\xffA"), (1, 1, b"abc")],
+        "partition int, offset long, value binary",
+    )
+    decoded = decode_raw(raw)
+    assert decoded.columns == ["partition", "offset", "value_string"]
+    texts = [r.value_string for r in decoded.orderBy("partition", "offset").collect()]
+    assert texts == ["event-" + "é" * 120, None, "event-�A", "abc"]
+    cut = [r.value_string for r in substring_from(decoded).orderBy("partition", "offset").collect()]
+    assert cut == ["é" * 120, None, "�A", ""]
+    bounded = [r.value_string for r in substring_bounded(decoded).orderBy("partition", "offset").collect()]
+    assert bounded == ["é" * 100, None, "�A", ""]
+    named_tables(spark, {"decoded_records": decoded})
+    aliased = project_alias(spark.table("decoded_records"), partition="partition", offset="offset", value_string="upper(value_string)")
+    assert aliased.columns == ["partition", "offset", "value_string"]
+    encoded = encode_json(substring_from(decoded)).orderBy("partition", "offset").collect()
+    assert [r.value for r in encoded][1:] == ['{"value_string":null}', '{"value_string":"�A"}', '{"value_string":""}']
+    assert encoded[0].partition == 0 and encoded[0].offset == 0
