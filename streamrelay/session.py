@@ -8,9 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package assumes: UTC session time, adaptive query
 # execution (runtime coalescing, skew-join splitting and broadcast conversion),
-# no Spark UI, and Parquet reader batches small enough for values of megabytes
-# (4,096 rows of 1 MiB would be a 4 GiB batch).
+# no Spark UI, Parquet reader batches small enough for values of megabytes
+# (4,096 rows of 1 MiB would be a 4 GiB batch), and streaming state in RocksDB
+# (off the JVM heap, checkpointed incrementally).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
