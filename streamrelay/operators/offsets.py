@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamrelay.functions.time import MICROS_PER_SECOND, bucket_index
 from streamrelay.operators.common import broadcast_if_small, distinct_records
-from streamrelay.operators.sequence import previous_row, running_count, running_max
+from streamrelay.operators.sequence import CHUNK, previous_row, running_count, running_max, with_chunk_partitioning
 
 KEY = ["group_id", "topic", "partition"]
 COMMIT_COLUMNS = KEY + ["next_offset", "committed_at"]
@@ -160,19 +160,25 @@ def lag_over_time(commits: DataFrame, records: DataFrame, chunk_seconds: int = 6
     """For every distinct commit: ``end_at`` = largest offset + 1 among records of the
     partition stamped at or before the commit time, and the lag behind it.
 
-    Records are first reduced to the largest offset per partition and timestamp
-    (map-side), then merged with the commit times into one timeline per
-    partition; a running max of offsets (records sort before commits at equal
-    times) gives each commit its log end without pairing commits with records.
+    Records and commit times form one timeline per partition.  It is shuffled
+    once, by (topic, partition, time chunk); inside that partitioning records
+    collapse to the largest offset per timestamp and a running max of offsets
+    (records sort before commits at equal times) gives each commit its log end,
+    without pairing commits with records.  Per-chunk maxima come from the scan.
     """
     distinct = distinct_commits(commits)
     probes = distinct.select("topic", "partition", F.col("committed_at").alias("t")).distinct()
-    stamped = records.groupBy("topic", "partition", F.col("timestamp").alias("t")).agg(F.max("offset").alias("offset"))
-    timeline = stamped.select("topic", "partition", "t", F.lit(0).alias("kind"), "offset").unionByName(
-        probes.select("topic", "partition", "t", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("offset"))
-    )
+    timeline = records.select(
+        "topic", "partition", F.col("timestamp").alias("t"), F.lit(0).alias("kind"), "offset"
+    ).unionByName(probes.select("topic", "partition", "t", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("offset")))
+    keys = ["topic", "partition"]
     chunk = bucket_index(F.col("t"), chunk_seconds)
-    ran = running_max(timeline, ["topic", "partition"], ["t", "kind"], chunk, "offset", inclusive=True, out="_max")
+    staged = with_chunk_partitioning(timeline, keys, chunk)
+    stamped = staged.groupBy(*keys, CHUNK, "t", "kind").agg(F.max("offset").alias("offset"))
+    ran = running_max(
+        stamped, keys, ["t", "kind"], CHUNK, "offset", inclusive=True, out="_max",
+        summary_from=timeline.withColumn(CHUNK, chunk),
+    )
     ends = ran.where(F.col("kind") == 1).select(
         "topic", "partition", F.col("t").alias("committed_at"), (F.col("_max") + 1).alias("end_at")
     )
@@ -205,14 +211,16 @@ def stalled_consumers(
     )
     # Records at or after each position: count records before it on one offset
     # timeline per partition (probes sort before records at equal offsets).
-    recs = distinct_records(records, []).select("topic", "partition", "offset")
-    totals = recs.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("_total"))
     probes = state.select("topic", "partition", F.col("last_offset").alias("offset")).distinct()
-    timeline = recs.select("topic", "partition", "offset", F.lit(1).alias("kind"), F.lit(1).alias("w")).unionByName(
+    timeline = records.select("topic", "partition", "offset", F.lit(1).alias("kind"), F.lit(1).alias("w")).unionByName(
         probes.select("topic", "partition", "offset", F.lit(0).alias("kind"), F.lit(0).alias("w"))
     )
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
-    counted = running_count(timeline, ["topic", "partition"], ["offset", "kind"], chunk, "w", out="_before")
+    # One shuffle by (topic, partition, offset chunk) removes repeated records and
+    # feeds the chunk windows.
+    staged = with_chunk_partitioning(timeline, ["topic", "partition"], chunk, dedup=["offset", "kind"])
+    totals = staged.groupBy("topic", "partition").agg(F.sum("w").alias("_total"))
+    counted = running_count(staged, ["topic", "partition"], ["offset", "kind"], CHUNK, "w", out="_before")
     before = counted.where(F.col("kind") == 0).select("topic", "partition", F.col("offset").alias("last_offset"), "_before")
     out = state.join(before, ["topic", "partition", "last_offset"], "left").join(totals, ["topic", "partition"], "left")
     pending = F.coalesce(F.col("_total") - F.col("_before"), F.lit(0)).cast("long")

@@ -14,7 +14,7 @@ from streamrelay.functions.text import (
 )
 from streamrelay.functions.time import MICROS_PER_SECOND, bucket_index, utc_date
 from streamrelay.operators.common import broadcast_if_small, count_if, distinct_records
-from streamrelay.operators.sequence import running_max
+from streamrelay.operators.sequence import CHUNK, running_max, with_chunk_partitioning
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
 DEFAULT_RETENTION_HOURS = 168
@@ -154,12 +154,22 @@ def timestamp_anomalies(records: DataFrame, as_of, future_slack_hours: int = 1)
 
 def late_records(records: DataFrame, threshold_s: int = 60, chunk_offsets: int = 1 << 20) -> DataFrame:
     """Per partition: producer-time records stamped more than ``threshold_s`` below
-    the latest timestamp at lower offsets, and the worst lateness in ms."""
-    distinct = distinct_records(records, ["timestamp", "timestamp_type"]).where(
-        (F.col("timestamp_type") == 0) & (F.col("timestamp") >= _epoch())
-    ).select("topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"))
+    the latest timestamp at lower offsets, and the worst lateness in ms.
+
+    One shuffle by (topic, partition, offset chunk) serves both the removal of
+    repeated records (copies share a chunk) and the chunk windows; the per-chunk
+    maxima come from the scan, since repeats cannot change a maximum.
+    """
+    considered = records.where((F.col("timestamp_type") == 0) & (F.col("timestamp") >= _epoch())).select(
+        "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us")
+    )
+    keys = ["topic", "partition"]
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
-    with_max = running_max(distinct, ["topic", "partition"], ["offset"], chunk, "ts_us", inclusive=False, out="prev_max")
+    distinct = with_chunk_partitioning(considered, keys, chunk, dedup=["offset"])
+    with_max = running_max(
+        distinct, keys, ["offset"], CHUNK, "ts_us", inclusive=False, out="prev_max",
+        summary_from=considered.withColumn(CHUNK, chunk),
+    )
     behind = F.col("prev_max") - F.col("ts_us")
     late = behind > F.lit(threshold_s * MICROS_PER_SECOND)
     return with_max.groupBy("topic", "partition").agg(

@@ -6,9 +6,11 @@ into chunks of its ordering column (``chunk`` must never decrease along the
 order), compute within each chunk with a window, and stitch chunks together with
 a per-chunk summary that is tiny (one row per chunk).
 
-The summary is aggregated from the chunk windows' own output, which is already
-partitioned by (keys, chunk): the input is scanned and shuffled once, the
-summary needs no shuffle of its own, and only the small summary moves again.
+The summary is aggregated from the operator's input with map-side partial
+aggregation, so it costs a scan and a shuffle of one row per chunk and task;
+only the chunk windows shuffle whole rows.  ``chunk`` is a column expression,
+or the name of a column the input already holds (for input already partitioned
+by keys and chunk, which the windows then reuse without another shuffle).
 
 The order columns must be unique within ``keys``.
 """
@@ -21,45 +23,61 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
-def _chunk_window(keys: list[str], order: list[str]):
-    return Window.partitionBy(*keys, CHUNK).orderBy(*order)
+def _chunked(df: DataFrame, chunk: Column | str) -> tuple[DataFrame, str]:
+    if isinstance(chunk, str):
+        return df, chunk
+    return df.withColumn(CHUNK, chunk), CHUNK
 
 
-def _before(keys: list[str]):
+def _before(keys: list[str], ck: str):
     """Earlier chunks of the same key, in the small per-chunk summary."""
-    return Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_chunk_partitioning(df: DataFrame, keys: list[str], chunk: Column, dedup: list[str] | None = None) -> DataFrame:
+    """Add ``_chunk`` and shuffle once by (keys, chunk); with ``dedup``, drop rows
+    repeating (keys, dedup) inside that same shuffle.
+
+    ``chunk`` must be a function of the ``dedup`` columns, so copies of a row
+    always share a chunk; the de-duplication then needs no shuffle of its own
+    and the chunk windows reuse the partitioning.
+    """
+    staged = df.withColumn(CHUNK, chunk).repartition(*keys, CHUNK)
+    if dedup:
+        staged = staged.dropDuplicates([*keys, CHUNK, *dedup])
+    return staged
 
 
 def positions(
-    df: DataFrame, keys: list[str], order: list[str], chunk: Column, flag: str | None = None
+    df: DataFrame, keys: list[str], order: list[str], chunk: Column | str, flag: str | None = None
 ) -> DataFrame:
     """Add ``_pos``: the 0-based rank of each row within ``keys`` by ``order``.
 
     With ``flag`` (a boolean column) also add ``_flag_pos``: for flagged rows,
     the 0-based rank among the flagged rows of the key.
     """
-    w = _chunk_window(keys, order)
-    local = df.withColumn(CHUNK, chunk).withColumn("_rn", F.row_number().over(w))
-    aggs = [F.max("_rn").alias("_n")]
+    df, ck = _chunked(df, chunk)
+    w = Window.partitionBy(*keys, ck).orderBy(*order)
+    local = df.withColumn("_rn", F.row_number().over(w))
+    aggs = [F.count(F.lit(1)).alias("_n")]
     if flag:
-        local = local.withColumn(
-            "_frn", F.sum(F.col(flag).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-        aggs.append(F.max("_frn").alias("_fn"))
-    summary = local.groupBy(*keys, CHUNK).agg(*aggs)
-    cols = [F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias("_before")]
+        flag_long = F.col(flag).cast("long")
+        local = local.withColumn("_frn", F.sum(flag_long).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        aggs.append(F.sum(flag_long).alias("_fn"))
+    summary = df.groupBy(*keys, ck).agg(*aggs)
+    cols = [F.coalesce(F.sum("_n").over(_before(keys, ck)), F.lit(0)).alias("_before")]
     if flag:
-        cols.append(F.coalesce(F.sum("_fn").over(_before(keys)), F.lit(0)).alias("_fbefore"))
-    summary = summary.select(*keys, CHUNK, *cols)
-    out = local.join(summary, [*keys, CHUNK]).withColumn("_pos", F.col("_before") + F.col("_rn") - 1)
-    drop = ["_rn", "_before", CHUNK]
+        cols.append(F.coalesce(F.sum("_fn").over(_before(keys, ck)), F.lit(0)).alias("_fbefore"))
+    summary = summary.select(*keys, ck, *cols)
+    out = local.join(summary, [*keys, ck]).withColumn("_pos", F.col("_before") + F.col("_rn") - 1)
+    drop = ["_rn", "_before", ck]
     if flag:
         out = out.withColumn("_flag_pos", F.col("_fbefore") + F.col("_frn") - 1)
         drop += ["_frn", "_fbefore"]
     return out.drop(*drop)
 
 
-def runs(df: DataFrame, keys: list[str], order: list[str], chunk: Column, flag: str) -> DataFrame:
+def runs(df: DataFrame, keys: list[str], order: list[str], chunk: Column | str, flag: str) -> DataFrame:
     """Flagged rows with ``_run``: an id shared by each maximal run of consecutive
     flagged rows within ``keys`` (rank of the row minus its rank among flagged rows)."""
     ranked = positions(df, keys, order, chunk, flag)
@@ -71,66 +89,63 @@ def runs(df: DataFrame, keys: list[str], order: list[str], chunk: Column, flag:
 
 
 def previous_row(
-    df: DataFrame, keys: list[str], order: list[str], chunk: Column, columns: list[str]
+    df: DataFrame, keys: list[str], order: list[str], chunk: Column | str, columns: list[str]
 ) -> DataFrame:
     """Add ``_prev``: a struct of ``columns`` of the previous row within ``keys``
     (NULL for the first row)."""
-    w = _chunk_window(keys, order)
+    df, ck = _chunked(df, chunk)
+    w = Window.partitionBy(*keys, ck).orderBy(*order)
     payload = F.struct(*[F.col(c) for c in columns])
-    local = (
-        df.withColumn(CHUNK, chunk)
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_lag", F.lag(payload).over(w))
-        .withColumn("_self", payload)
-    )
-    last = local.groupBy(*keys, CHUNK).agg(F.max_by("_self", "_rn").alias("_last"))
-    carry = last.select(*keys, CHUNK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(CHUNK)).alias("_carry"))
-    out = local.join(carry, [*keys, CHUNK])
+    local = df.withColumn("_rn", F.row_number().over(w)).withColumn("_lag", F.lag(payload).over(w))
+    last = df.groupBy(*keys, ck).agg(F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last"))
+    carry = last.select(*keys, ck, F.lag("_last").over(Window.partitionBy(*keys).orderBy(ck)).alias("_carry"))
+    out = local.join(carry, [*keys, ck])
     return out.withColumn(
         "_prev", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
-    ).drop("_rn", "_lag", "_self", "_carry", CHUNK)
+    ).drop("_rn", "_lag", "_carry", ck)
 
 
 def running_max(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | str,
     column: str,
     inclusive: bool = True,
     out: str = "_running_max",
+    summary_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: max of ``column`` over the rows before (and with ``inclusive``,
-    at) each row within ``keys``; NULL values are skipped."""
-    w = _chunk_window(keys, order)
+    at) each row within ``keys``; NULL values are skipped.
+
+    A maximum ignores repeated rows, so ``summary_from`` may name the input
+    before its de-duplication (with the same keys, ``chunk`` column and
+    ``column``): the per-chunk maxima then come straight from the scan.
+    """
+    df, ck = _chunked(df, chunk)
     upper = Window.currentRow if inclusive else -1
-    local = (
-        df.withColumn(CHUNK, chunk)
-        .withColumn("_local_max", F.max(column).over(w.rowsBetween(Window.unboundedPreceding, upper)))
-        .withColumn("_chunk_max", F.max(column).over(Window.partitionBy(*keys, CHUNK)))
-    )
-    summary = local.groupBy(*keys, CHUNK).agg(F.max("_chunk_max").alias("_chunk_max"))
-    carry = summary.select(*keys, CHUNK, F.max("_chunk_max").over(_before(keys)).alias("_carry"))
-    joined = local.join(carry, [*keys, CHUNK])
-    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_chunk_max", "_carry", CHUNK)
+    w = Window.partitionBy(*keys, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
+    local = df.withColumn("_local_max", F.max(column).over(w))
+    source = df if summary_from is None else _chunked(summary_from, chunk)[0]
+    summary = source.groupBy(*keys, ck).agg(F.max(column).alias("_chunk_max"))
+    carry = summary.select(*keys, ck, F.max("_chunk_max").over(_before(keys, ck)).alias("_carry"))
+    joined = local.join(carry, [*keys, ck])
+    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry", ck)
 
 
 def running_count(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | str,
     column: str,
     out: str = "_running_count",
 ) -> DataFrame:
     """Add ``out``: sum of the numeric ``column`` over rows up to and including each row."""
-    w = _chunk_window(keys, order)
-    local = (
-        df.withColumn(CHUNK, chunk)
-        .withColumn("_local_sum", F.sum(column).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("_chunk_sum", F.sum(column).over(Window.partitionBy(*keys, CHUNK)))
-    )
-    summary = local.groupBy(*keys, CHUNK).agg(F.max("_chunk_sum").alias("_chunk_sum"))
-    carry = summary.select(*keys, CHUNK, F.coalesce(F.sum("_chunk_sum").over(_before(keys)), F.lit(0)).alias("_carry"))
-    joined = local.join(carry, [*keys, CHUNK])
-    return joined.withColumn(out, F.col("_local_sum") + F.col("_carry")).drop("_local_sum", "_chunk_sum", "_carry", CHUNK)
+    df, ck = _chunked(df, chunk)
+    w = Window.partitionBy(*keys, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumn("_local_sum", F.sum(column).over(w))
+    summary = df.groupBy(*keys, ck).agg(F.sum(column).alias("_chunk_sum"))
+    carry = summary.select(*keys, ck, F.coalesce(F.sum("_chunk_sum").over(_before(keys, ck)), F.lit(0)).alias("_carry"))
+    joined = local.join(carry, [*keys, ck])
+    return joined.withColumn(out, F.col("_local_sum") + F.col("_carry")).drop("_local_sum", "_carry", ck)
