@@ -89,7 +89,7 @@ _STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 ONE_MEMBER_OBJECT = f"^{_WS}\\{{{_WS}{_STRING}{_WS}:{_WS}(?:null|{_STRING}){_WS}\\}}{_WS}$"
 
 
-def validate_sink_json(sink: DataFrame, field: str = "value_string") -> DataFrame:
+def validate_sink_json(sink: DataFrame, field: str = "value_string", keep_raw: bool = False) -> DataFrame:
     """Flag sink records that are not a JSON object whose only member is ``field``
     holding a string or null; return the parsed string of valid ones.
 
@@ -100,11 +100,15 @@ def validate_sink_json(sink: DataFrame, field: str = "value_string") -> DataFram
     text = F.col("value").cast("string")
     shaped = F.col("value").isNotNull() & is_utf8(F.col("value")) & text.rlike(ONE_MEMBER_OBJECT)
     # Parse once per row in its own projection; both outputs read the parsed value.
-    parsed = sink.select("partition", "offset", F.when(shaped, F.try_parse_json(text)).alias("_p"))
+    raw = [F.col("value").alias("raw_value")] if keep_raw else []
+    parsed = sink.select("partition", "offset", F.when(shaped, F.try_parse_json(text)).alias("_p"), *raw)
     schema = F.schema_of_variant(F.col("_p"))
     valid = F.coalesce(schema.isin(f"OBJECT<{field}: STRING>", f"OBJECT<{field}: VOID>"), F.lit(False))
     value = F.when(valid, F.variant_get(F.col("_p"), f"$.{field}", "string"))
-    return parsed.select("partition", "offset", valid.alias("valid"), value.cast(T.StringType()).alias(field))
+    # With ``keep_raw`` the original bytes ride along for records that fail, so a
+    # quarantine output can be inspected and replayed.
+    raw_out = [F.when(~valid, F.col("raw_value")).alias("raw_value")] if keep_raw else []
+    return parsed.select("partition", "offset", valid.alias("valid"), value.cast(T.StringType()).alias(field), *raw_out)
 
 
 def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:

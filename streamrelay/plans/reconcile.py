@@ -32,9 +32,9 @@ def unrelayed_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_json_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every sink record; write the invalid ones to a quarantine folder."""
+    """Validate every sink record; invalid ones land in a quarantine folder with their raw bytes."""
     out = work_dir(spark, "sink_validation")
-    checked = rc.validate_sink_json(read_table(spark, folder, "sink_records"))
+    checked = rc.validate_sink_json(read_table(spark, folder, "sink_records"), keep_raw=True)
     route = F.when(F.col("valid"), "valid").otherwise("quarantine")
     checked.withColumn("route", route).write.partitionBy("route").parquet(out)
     return spark.read.parquet(out).select("partition", "offset", "valid", "value_string")

@@ -96,8 +96,9 @@ def upgrade_projection(
 
 
 def quarantine_columns(records: DataFrame, limit: int = REQUEST_LIMIT_BYTES) -> DataFrame:
-    """``partition, offset, status, value``: relayed JSON, or NULL with the reason
-    (``invalid_utf8``, ``oversize``) the record cannot be delivered."""
+    """``partition, offset, status, value, raw_value``: relayed JSON, or for a record
+    that cannot be delivered the reason (``invalid_utf8``, ``oversize``) and its raw
+    bytes, kept for the dead-letter output."""
     value = F.col("value")
     encoded = relay_json(cut_prefix(decode_utf8(value)))
     status = (
@@ -105,8 +106,13 @@ def quarantine_columns(records: DataFrame, limit: int = REQUEST_LIMIT_BYTES) ->
         .when(F.octet_length(encoded) > F.lit(limit), "oversize")
         .otherwise("relayed")
     )
-    staged = records.select("partition", "offset", status.alias("status"), encoded.alias("_json"))
-    return staged.select("partition", "offset", "status", F.when(F.col("status") == "relayed", F.col("_json")).alias("value"))
+    staged = records.select("partition", "offset", status.alias("status"), encoded.alias("_json"), F.col("value").alias("_raw"))
+    relayed = F.col("status") == "relayed"
+    return staged.select(
+        "partition", "offset", "status",
+        F.when(relayed, F.col("_json")).alias("value"),
+        F.when(~relayed, F.col("_raw")).alias("raw_value"),
+    )
 
 
 def relay_with_quarantine(

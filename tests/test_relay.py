@@ -155,3 +155,20 @@ def test_relay_resume_from_group(spark, data_root, folder_name):
     expected = Counter((r.partition, r.offset, brute.relayed(r.value)) for r in records if r.offset >= pos[r.partition])
     got = Counter(tuple(r) for r in relay.relay_resume_from_group(spark, folder).collect())
     assert got == expected
+
+
+def test_dead_letter_keeps_raw_bytes(spark, scratch):
+    from streamrelay.sources.tables import ENVELOPE
+    from streamrelay.sources.topics import TopicSpec, topic_source
+    from streamrelay.streaming.relay import relay_with_quarantine
+    from streamrelay.streaming.runner import DRAIN, await_drained
+
+    # Made-up records: one deliverable, one with broken bytes.
+    rows = [(None, b"event-ok", "ingest.readings", 0, 0, None, 0), (None, b"event-\xc3(", "ingest.readings", 0, 1, None, 0)]
+    spark.createDataFrame(rows, ENVELOPE).withColumn("timestamp", F.current_timestamp()).write.parquet(f"{scratch}/src")
+    source = topic_source(spark, TopicSpec(name="ingest.readings", path=f"{scratch}/src"))
+    await_drained(relay_with_quarantine(source, f"{scratch}/out", f"{scratch}/cp", trigger=DRAIN))
+    dead = spark.read.parquet(f"{scratch}/out/route=dead_letter").collect()
+    assert [(r.offset, r.status, bytes(r.raw_value)) for r in dead] == [(1, "invalid_utf8", b"event-\xc3(")]
+    good = spark.read.parquet(f"{scratch}/out/route=relayed").collect()
+    assert [(r.offset, r.value, r.raw_value) for r in good] == [(0, '{"value_string":"ok"}', None)]
