@@ -23,3 +23,24 @@ def test_forecast_of_steady_traffic_is_steady(spark):
     assert {round(r.records_forecast, 9) for r in out} == {2.0}
     assert {round(r.bytes_forecast, 9) for r in out} == {20.0}
     assert min(r.hour_start for r in out) == dt.datetime(2026, 3, 16)
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_day(spark, data_root):
+    from streamrelay.sources.tables import read_table
+
+    records = read_table(spark, f"{data_root}/sf0.1", "topic_records")
+    forecast = throughput_forecast(records, "2026-03-02 00:00:00", "2026-03-15 00:00:00")
+    actual = {}
+    history = {}
+    for r in records.select("topic", "timestamp").collect():
+        if dt.datetime(2026, 3, 15) <= r.timestamp < dt.datetime(2026, 3, 16):
+            key = (r.topic, r.timestamp.replace(minute=0, second=0, microsecond=0))
+            actual[key] = actual.get(key, 0) + 1
+        elif dt.datetime(2026, 3, 2) <= r.timestamp < dt.datetime(2026, 3, 15):
+            history[r.topic] = history.get(r.topic, 0) + 1
+    model_err, flat_err = 0.0, 0.0
+    for row in forecast.collect():
+        truth = actual.get((row.topic, row.hour_start), 0)
+        model_err += abs(row.records_forecast - truth)
+        flat_err += abs(history[row.topic] / (13 * 24) - truth)
+    assert model_err < flat_err
