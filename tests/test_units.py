@@ -120,3 +120,11 @@ def test_relay_transforms_one_by_one(spark):
     encoded = encode_json(substring_from(decoded)).orderBy("partition", "offset").collect()
     assert [r.value for r in encoded][1:] == ['{"value_string":null}', '{"value_string":"�A"}', '{"value_string":""}']
     assert encoded[0].partition == 0 and encoded[0].offset == 0
+
+
+def test_kafka_options_keep_data_loss_check_unless_asked():
+    spec = TopicSpec(name="t", transport="kafka", bootstrap_servers="b:9092")
+    assert "failOnDataLoss" not in kafka_source_options(spec)
+    relaxed = TopicSpec(name="t", transport="kafka", bootstrap_servers="b:9092", options={"failOnDataLoss": "false", "maxOffsetsPerTrigger": "100000"})
+    opts = kafka_source_options(relaxed)
+    assert opts["failOnDataLoss"] == "false" and opts["maxOffsetsPerTrigger"] == "100000"
