@@ -66,7 +66,7 @@ def _expected(spark, folder, bounded=False, where=None):
     return Counter((r.partition, r.offset, brute.relayed(r.value, bounded)) for r in rows.collect())
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1", "odd"])
 def test_relay_topic_to_json(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     got = Counter(tuple(r) for r in relay.relay_topic_to_json(spark, folder).collect())
