@@ -138,3 +138,25 @@ def consumer_lag_stream(
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def size_guard_stream(records: DataFrame, path: str, checkpoint: str, limit: int | None = None, trigger=None) -> StreamingQuery:
+    """Route a record stream by size: ``path/route=accepted`` for records within the
+    request limit, ``path/route=quarantine`` for the rest, each with ``size_bytes``.
+
+    One file-sink query writes both routes, so its commit log makes them
+    exactly-once together.
+    """
+    from streamrelay.operators.records import size_guard
+
+    guarded = size_guard(records) if limit is None else size_guard(records, limit)
+    routed = guarded.withColumn("route", F.when(F.col("accepted"), "accepted").otherwise("quarantine"))
+    writer = (
+        routed.writeStream.format("parquet")
+        .partitionBy("route")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -92,3 +92,17 @@ def test_consumer_lag_stream_with_commits_first(spark, sf001, scratch):
     run()
     got = Counter(tuple(x) for x in VersionedTable(spark, f"{scratch}/state/lag").read().select(*consumer_lag(commits, records).columns).collect())
     assert got == Counter(tuple(x) for x in consumer_lag(commits, records).collect())
+
+
+def test_size_guard_stream_equals_batch(spark, odd, scratch):
+    from streamrelay.operators.records import size_guard
+    from streamrelay.streaming.reports import size_guard_stream
+
+    stream = stream_table(spark, odd, "topic_records")
+    await_drained(size_guard_stream(stream, f"{scratch}/out", f"{scratch}/cp", limit=4096, trigger=DRAIN))
+    cols = ["topic", "partition", "offset", "size_bytes", "accepted"]
+    got = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*cols).collect())
+    want = Counter(tuple(r) for r in size_guard(read_table(spark, odd, "topic_records"), 4096).select(*cols).collect())
+    assert got == want and any(not a for (*_, a) in want)
+    routes = {r.route for r in spark.read.parquet(f"{scratch}/out").select("route").distinct().collect()}
+    assert routes == {"accepted", "quarantine"}
