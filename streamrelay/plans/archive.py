@@ -47,6 +47,7 @@ FROM topic_records
 
 
 def value_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: NULL, short, non-UTF-8, non-ASCII and oversize values."""
     return rec.value_quality(_records(spark, folder))
 
 
@@ -64,10 +65,12 @@ FROM topic_records GROUP BY ALL
 
 
 def prefix_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Values not starting with 'event-', grouped by their first six characters."""
     return rec.prefix_mismatch(_records(spark, folder))
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Values stored at more than one position of a topic."""
     return rec.repeated_payloads(_records(spark, folder))
 
 
@@ -79,6 +82,7 @@ FROM d GROUP BY topic, value HAVING count(*) >= 2
 
 
 def retention_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Records still inside their topic's retention at a given time."""
     return rec.retention_filter(_records(spark, folder), read_table(spark, folder, "topic_configs"), utc_timestamp(AS_OF))
 
 
@@ -90,6 +94,7 @@ WHERE r."timestamp" >= TIMESTAMPTZ '2026-03-16 00:00:00+00' - to_hours(coalesce(
 
 
 def retention_expiry_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: records retention would remove and the new log start."""
     return rec.retention_expiry(_records(spark, folder), read_table(spark, folder, "topic_configs"), utc_timestamp(AS_OF))
 
 
@@ -104,6 +109,7 @@ FROM f GROUP BY ALL
 
 
 def timestamp_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Records without a timestamp or stamped in the future."""
     return rec.timestamp_anomalies(_records(spark, folder), utc_timestamp(AS_OF))
 
 
@@ -117,6 +123,7 @@ SELECT * FROM (
 
 
 def late_records_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: records stamped over 60 s behind earlier-appended ones."""
     return rec.late_records(_records(spark, folder))
 
 
@@ -133,6 +140,7 @@ FROM m GROUP BY ALL
 
 
 def traffic_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences over 30 minutes within a partition."""
     return rec.traffic_gaps(_records(spark, folder), utc_timestamp(SPAN_START), utc_timestamp(SPAN_END))
 
 
@@ -147,6 +155,7 @@ FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) >
 
 
 def daily_topic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, bytes, keys, NULL values and offsets per topic and day."""
     return rec.daily_topic_summary(_records(spark, folder))
 
 
@@ -160,10 +169,12 @@ FROM d GROUP BY ALL
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct keys and values per topic and day (sketch, exact for small groups)."""
     return rec.approx_distinct_keys(_records(spark, folder))
 
 
 def hot_keys_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest keys of each topic."""
     return rec.hot_keys_topk(_records(spark, folder))
 
 
@@ -178,6 +189,7 @@ FROM r JOIN t USING (topic) WHERE r.rank <= 10
 
 
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, bytes, share and skew per partition of source and sink topics."""
     return rec.partition_skew(_records(spark, folder), read_table(spark, folder, "sink_records"))
 
 
@@ -191,6 +203,7 @@ FROM p
 
 
 def message_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes in power-of-two buckets per topic."""
     return thr.size_histogram(_records(spark, folder))
 
 
@@ -203,10 +216,12 @@ FROM topic_records GROUP BY ALL
 
 
 def approx_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and tail value sizes per partition."""
     return thr.size_quantiles(_records(spark, folder))
 
 
 def throughput_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and bytes per topic in 15-second windows, with rates."""
     return thr.throughput_windows(_records(spark, folder))
 
 
@@ -219,6 +234,7 @@ FROM topic_records GROUP BY ALL
 
 
 def throughput_sliding_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and bytes per topic in 5-minute windows sliding every 15 s."""
     return thr.throughput_sliding(_records(spark, folder))
 
 
@@ -232,6 +248,7 @@ FROM f GROUP BY ALL
 
 
 def throughput_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose count lies over three deviations from the same hour of day."""
     return thr.throughput_anomalies(_records(spark, folder), SPAN_START, SPAN_END)
 
 

@@ -27,6 +27,7 @@ final AS (SELECT job_id, checkpoint_id, f.trigger_ts AS trigger_ts, f.status AS
 
 
 def checkpoint_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals, failures, last completed checkpoint and failures in a row against the tolerance."""
     return cp.checkpoint_health(_history(spark, folder))
 
 
@@ -47,6 +48,7 @@ FROM s LEFT JOIN runs USING (job_id)
 
 
 def checkpoint_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of consecutive failed checkpoints."""
     return cp.failure_streaks(_history(spark, folder))
 
 
@@ -62,6 +64,7 @@ FROM g WHERE status = 'FAILED' GROUP BY job_id, grp
 
 
 def checkpoint_timing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkpoints over the timeout, overlapping, or after too short a pause."""
     return cp.timing_audit(_history(spark, folder))
 
 
@@ -78,6 +81,7 @@ FROM d GROUP BY job_id
 
 
 def checkpoint_size_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily last and largest checkpoint size and growth."""
     return cp.size_trend(_history(spark, folder))
 
 
@@ -91,10 +95,12 @@ SELECT *, last_size_bytes - lag(last_size_bytes) OVER (PARTITION BY job_id ORDER
 
 
 def checkpoint_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and tail durations of completed checkpoints."""
     return cp.duration_quantiles(_history(spark, folder))
 
 
 def checkpoint_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares fit of duration against size."""
     return cp.duration_model(_history(spark, folder))
 
 
@@ -111,6 +117,7 @@ FROM a
 
 
 def failure_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed checkpoints per normalised reason."""
     return cp.failure_reasons(_history(spark, folder))
 
 
@@ -123,10 +130,12 @@ FROM final WHERE status = 'FAILED' GROUP BY ALL
 
 
 def restore_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Root checkpoint and number of restores behind each restored checkpoint."""
     return cp.restore_lineage(spark, _history(spark, folder))
 
 
 def restore_point_as_of(spark: SparkSession, folder: str, as_of: str = RESTORE_AS_OF) -> DataFrame:
+    """The checkpoint a restart at a given time would resume from."""
     return cp.restore_point(_history(spark, folder), utc_timestamp(as_of))
 
 

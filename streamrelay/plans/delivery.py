@@ -13,6 +13,7 @@ def _receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered and failed sends and delivered offset range per partition."""
     return dl.delivery_report(_receipts(spark, folder))
 
 
@@ -24,6 +25,7 @@ FROM delivery_receipts GROUP BY ALL
 
 
 def lost_after_ack(spark: SparkSession, folder: str) -> DataFrame:
+    """Acknowledged records missing from the archive."""
     return dl.lost_after_ack(_receipts(spark, folder), read_table(spark, folder, "topic_records"))
 
 
@@ -35,6 +37,7 @@ WHERE error IS NULL AND topic IS NOT NULL AND "partition" IS NOT NULL AND "offse
 
 
 def ambiguous_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages with both a failed and a delivered receipt."""
     return dl.ambiguous_deliveries(_receipts(spark, folder))
 
 
@@ -49,6 +52,7 @@ HAVING count(*) FILTER (WHERE error IS NOT NULL) > 0 AND count(*) FILTER (WHERE
 
 
 def producer_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per hour and normalised error kind."""
     return dl.producer_error_summary(_receipts(spark, folder))
 
 
@@ -61,6 +65,7 @@ FROM delivery_receipts WHERE error IS NOT NULL GROUP BY ALL
 
 
 def delivery_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and tail acknowledgement latency per client."""
     return dl.delivery_latency_quantiles(_receipts(spark, folder))
 
 

@@ -16,6 +16,7 @@ from streamrelay.streaming.runner import DRAIN, await_drained
 
 
 def delivery_report_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report kept current as receipts stream in."""
     out = work_dir(spark, "delivery_stream")
     table = VersionedTable(spark, f"{out}/report")
     await_drained(rp.delivery_report_stream(stream_table(spark, folder, "delivery_receipts"), table, f"{out}/checkpoint", DRAIN))
@@ -23,12 +24,14 @@ def delivery_report_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The same filter on the metric stream, appended to a metrics folder."""
     out = work_dir(spark, "metric_stream")
     await_drained(rp.metric_filter_stream(stream_table(spark, folder, "metric_samples"), f"{out}/metrics", f"{out}/checkpoint", DRAIN))
     return spark.read.parquet(f"{out}/metrics").select("ts", "scope", "name", "labels", "value")
 
 
 def consumer_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lag kept current as records and commits stream in."""
     out = work_dir(spark, "lag_stream")
     records = stream_table(spark, folder, "topic_records")
     commits = stream_table(spark, folder, "group_offsets")
@@ -38,6 +41,7 @@ def consumer_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utilization_bands_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The same bands kept current from streaming samples, late ones included."""
     out = work_dir(spark, "bands_stream")
     table = VersionedTable(spark, f"{out}/bands")
     await_drained(rp.utilization_bands_stream(stream_table(spark, folder, "task_utilization"), table, f"{out}/checkpoint", DRAIN))

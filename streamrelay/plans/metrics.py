@@ -22,14 +22,17 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples kept by the reporter's include and exclude rules."""
     return mt.metric_filter(_samples(spark, folder))
 
 
 def metric_filter_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples each rule matches on its own."""
     return mt.rule_hits(_samples(spark, folder))
 
 
 def metric_rollup_5m(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute count, NaN count, min, max and mean per series."""
     return mt.rollup(_samples(spark, folder))
 
 
@@ -43,6 +46,7 @@ FROM metric_samples GROUP BY ALL
 
 
 def counter_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-second rates of cumulative counters, resets handled."""
     return mt.counter_rates(_samples(spark, folder))
 
 
@@ -57,6 +61,7 @@ FROM p WHERE pts IS NOT NULL
 
 
 def latest_metric_values(spark: SparkSession, folder: str, as_of: str = LATEST_AS_OF) -> DataFrame:
+    """Latest value of every series at a given time."""
     return mt.latest_values(_samples(spark, folder), utc_timestamp(as_of))
 
 
@@ -67,6 +72,7 @@ WHERE value::VARCHAR <> 'nan' AND ts <= TIMESTAMPTZ '2026-03-16 00:00:00+00' GRO
 
 
 def metric_series_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Series and hosts reporting each metric name."""
     return mt.series_cardinality(_samples(spark, folder))
 
 
@@ -77,6 +83,7 @@ FROM metric_samples GROUP BY name
 
 
 def restart_count_from_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Restarts per uptime series, from drops of the gauge."""
     return mt.restarts_from_uptime(_samples(spark, folder))
 
 

@@ -20,6 +20,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Offsets between each group's usable position and the log end."""
     return off.consumer_lag(*_inputs(spark, folder))
 
 
@@ -40,6 +41,7 @@ SELECT group_id, topic, "partition", hi AS end_offset, pos AS next_offset, great
 
 
 def starting_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a restarted reader begins, and why."""
     return off.starting_positions(*_inputs(spark, folder)).select(
         "group_id", "topic", "partition", "start_offset", "reason"
     )
@@ -56,6 +58,7 @@ FROM base
 
 
 def catch_up_requirement(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate a group needs to clear its lag in five minutes while keeping up."""
     commits, records = _inputs(spark, folder)
     return off.catch_up_requirement(commits, records, utc_timestamp(RATE_FROM), utc_timestamp(RATE_TO))
 
@@ -72,6 +75,7 @@ FROM l LEFT JOIN r ON l.topic = r.topic
 
 
 def lag_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For every commit, how far the group trailed the records stamped by then."""
     return off.lag_over_time(*_inputs(spark, folder))
 
 
@@ -85,6 +89,7 @@ SELECT *, CASE WHEN end_at IS NULL THEN 0 ELSE greatest(0, end_at - next_offset)
 
 
 def stalled_consumers(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups whose position stopped moving while records wait."""
     return off.stalled_consumers(*_inputs(spark, folder))
 
 
@@ -106,6 +111,7 @@ FROM last l JOIN since s USING (group_id, topic, "partition") JOIN pend p USING
 
 
 def offset_commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits that moved a position backwards."""
     return off.commit_regressions(read_table(spark, folder, "group_offsets"))
 
 
@@ -117,6 +123,7 @@ SELECT * FROM p WHERE next_offset < previous_next_offset
 
 
 def commit_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits in range, before the log start, beyond its end or on unknown partitions."""
     return off.commit_validity(*_inputs(spark, folder))
 
 
@@ -130,6 +137,7 @@ FROM c LEFT JOIN b ON c.topic = b.topic AND c."partition" = b."partition" GROUP
 
 
 def positions_as_of(spark: SparkSession, folder: str, as_of: str = POSITIONS_AS_OF) -> DataFrame:
+    """Every group's positions as they stood at a given time."""
     latest = off.latest_commits(read_table(spark, folder, "group_offsets"), utc_timestamp(as_of))
     return latest.select("group_id", "topic", "partition", "next_offset", "committed_at")
 

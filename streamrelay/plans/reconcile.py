@@ -24,10 +24,12 @@ def reconcile_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relay_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Milliseconds from the first source record of a text to each sink record with it."""
     return rc.relay_latency(*_sides(spark, folder))
 
 
 def unrelayed_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset runs of source records whose relayed text never reached the sink."""
     return rc.unrelayed_ranges(*_sides(spark, folder))
 
 

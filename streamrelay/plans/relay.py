@@ -141,6 +141,7 @@ BACKFILL_SCHEMA = T.StructType(
 
 
 def backfill_relay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch relay of the archive into JSON folders per UTC day; reruns replace only their days."""
     out = work_dir(spark, "backfill")
     records = read_table(spark, folder, "topic_records").where(F.col("topic") == SOURCE_TOPIC)
     backfill_by_day(records, f"{out}/sink")

@@ -13,6 +13,7 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utilization_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute busy share per operator and its band around 0.6 ± 0.2."""
     return ut.utilization_bands(_samples(spark, folder))
 
 
@@ -27,6 +28,7 @@ FROM w
 
 
 def scaling_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """Parallelism that brings each window back to 0.6, within 1 and 36."""
     return ut.scaling_recommendation(_samples(spark, folder), read_table(spark, folder, "relay_jobs"))
 
 
@@ -43,6 +45,7 @@ FROM b JOIN relay_jobs j ON b.job_id = j.job_id
 
 
 def true_processing_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per busy second against per wall second, per operator and hour."""
     return ut.true_processing_rate(_samples(spark, folder))
 
 
@@ -55,6 +58,7 @@ FROM task_utilization WHERE busy_ms_per_s IS NOT NULL GROUP BY ALL
 
 
 def backpressure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of time each operator was back-pressured."""
     return ut.backpressure_report(_samples(spark, folder))
 
 
@@ -67,6 +71,7 @@ FROM task_utilization WHERE backpressured_ms_per_s IS NOT NULL GROUP BY ALL
 
 
 def job_health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily checkpoint outcomes next to load and back-pressure per job."""
     return ut.job_health(read_table(spark, folder, "checkpoint_history"), _samples(spark, folder))
 
 
