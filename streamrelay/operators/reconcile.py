@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamrelay.functions.text import decode_utf8, is_utf8, relayed_value, sha256_hex
-from streamrelay.operators.sequence import runs
+from streamrelay.operators.sequence import CHUNK, runs, with_chunk_partitioning
 
 # A NULL text groups under this digest placeholder, which no SHA-256 hex can equal.
 NULL_DIGEST = "null"
@@ -76,7 +76,10 @@ def unrelayed_ranges(expected: DataFrame, actual: DataFrame, chunk_offsets: int
     seen = actual.select("d").distinct().withColumn("_seen", F.lit(True))
     flagged = expected.join(seen, "d", "left").withColumn("_missing", F.col("_seen").isNull())
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
-    ran = runs(flagged.select("partition", "offset", "_missing"), ["partition"], ["offset"], chunk, "_missing")
+    # Partitioned once by (partition, chunk); the run windows and their per-chunk
+    # counts both read that one exchange.
+    staged = with_chunk_partitioning(flagged.select("partition", "offset", "_missing"), ["partition"], chunk)
+    ran = runs(staged, ["partition"], ["offset"], CHUNK, "_missing")
     return ran.groupBy("partition", "_run").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("records")
     ).drop("_run")
@@ -124,7 +127,8 @@ def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     first = actual.groupBy("partition", "d").agg(F.min("offset").alias("_first"))
     flagged = actual.join(first, ["partition", "d"]).withColumn("_again", F.col("offset") > F.col("_first"))
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
-    ran = runs(flagged.select("partition", "offset", "_first", "_again"), ["partition"], ["offset"], chunk, "_again")
+    staged = with_chunk_partitioning(flagged.select("partition", "offset", "_first", "_again"), ["partition"], chunk)
+    ran = runs(staged, ["partition"], ["offset"], CHUNK, "_again")
     return ran.groupBy("partition", "_run").agg(
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),

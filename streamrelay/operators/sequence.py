@@ -12,7 +12,7 @@ only the chunk windows shuffle whole rows.  ``chunk`` is a column expression,
 or the name of a column the input already holds (for input already partitioned
 by keys and chunk, which the windows then reuse without another shuffle).
 
-The order columns must be unique within ``keys``.
+The order columns must be unique within ``keys`` and never NULL.
 """
 
 from __future__ import annotations
@@ -29,6 +29,23 @@ def _chunked(df: DataFrame, chunk: Column | str) -> tuple[DataFrame, str]:
     return df.withColumn(CHUNK, chunk), CHUNK
 
 
+def _attach(local: DataFrame, summary: DataFrame, keys: list[str], ck: str) -> DataFrame:
+    """Join the per-chunk summary back to the rows of each chunk.
+
+    The match is null-safe: an inner equality join would make Spark infer
+    not-null filters and push them differently into the two branches, which
+    stops it from reusing the input's scan and shuffle for both.
+    """
+    cols = [*keys, ck]
+    renamed = summary.select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(cols)],
+                             *[c for c in summary.columns if c not in cols])
+    cond = None
+    for i, c in enumerate(cols):
+        term = F.col(c).eqNullSafe(F.col(f"_s{i}"))
+        cond = term if cond is None else cond & term
+    return local.join(renamed, cond).drop(*[f"_s{i}" for i in range(len(cols))])
+
+
 def _before(keys: list[str], ck: str):
     """Earlier chunks of the same key, in the small per-chunk summary."""
     return Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
@@ -59,7 +76,9 @@ def positions(
     df, ck = _chunked(df, chunk)
     w = Window.partitionBy(*keys, ck).orderBy(*order)
     local = df.withColumn("_rn", F.row_number().over(w))
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    # Counting the (non-NULL) order column keeps it in the summary branch, so both
+    # branches read the same columns and Spark can reuse one shuffle for both.
+    aggs = [F.count(F.col(order[0])).alias("_n")]
     if flag:
         flag_long = F.col(flag).cast("long")
         local = local.withColumn("_frn", F.sum(flag_long).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -69,7 +88,7 @@ def positions(
     if flag:
         cols.append(F.coalesce(F.sum("_fn").over(_before(keys, ck)), F.lit(0)).alias("_fbefore"))
     summary = summary.select(*keys, ck, *cols)
-    out = local.join(summary, [*keys, ck]).withColumn("_pos", F.col("_before") + F.col("_rn") - 1)
+    out = _attach(local, summary, keys, ck).withColumn("_pos", F.col("_before") + F.col("_rn") - 1)
     drop = ["_rn", "_before", ck]
     if flag:
         out = out.withColumn("_flag_pos", F.col("_fbefore") + F.col("_frn") - 1)
@@ -99,7 +118,7 @@ def previous_row(
     local = df.withColumn("_rn", F.row_number().over(w)).withColumn("_lag", F.lag(payload).over(w))
     last = df.groupBy(*keys, ck).agg(F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last"))
     carry = last.select(*keys, ck, F.lag("_last").over(Window.partitionBy(*keys).orderBy(ck)).alias("_carry"))
-    out = local.join(carry, [*keys, ck])
+    out = _attach(local, carry, keys, ck)
     return out.withColumn(
         "_prev", F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_lag"))
     ).drop("_rn", "_lag", "_carry", ck)
@@ -129,7 +148,7 @@ def running_max(
     source = df if summary_from is None else _chunked(summary_from, chunk)[0]
     summary = source.groupBy(*keys, ck).agg(F.max(column).alias("_chunk_max"))
     carry = summary.select(*keys, ck, F.max("_chunk_max").over(_before(keys, ck)).alias("_carry"))
-    joined = local.join(carry, [*keys, ck])
+    joined = _attach(local, carry, keys, ck)
     return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry", ck)
 
 
@@ -147,5 +166,5 @@ def running_count(
     local = df.withColumn("_local_sum", F.sum(column).over(w))
     summary = df.groupBy(*keys, ck).agg(F.sum(column).alias("_chunk_sum"))
     carry = summary.select(*keys, ck, F.coalesce(F.sum("_chunk_sum").over(_before(keys, ck)), F.lit(0)).alias("_carry"))
-    joined = local.join(carry, [*keys, ck])
+    joined = _attach(local, carry, keys, ck)
     return joined.withColumn(out, F.col("_local_sum") + F.col("_carry")).drop("_local_sum", "_carry", ck)
