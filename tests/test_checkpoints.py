@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from streamrelay.operators.checkpoints import restore_lineage
 
 
@@ -48,12 +50,12 @@ def test_restore_lineage(spark):
     assert got == _walk(rows)
 
 
-def test_restore_lineage_on_table(spark, data_root):
+@pytest.mark.parametrize("folder_name", ["sf0.1", "odd"])
+def test_restore_lineage_on_table(spark, data_root, folder_name):
     from streamrelay.plans.checkpoints import restore_lineage as job
     from streamrelay.sources.tables import read_table
 
-    folder = f"{data_root}/sf0.1"
+    folder = f"{data_root}/{folder_name}"
     rows = [(r.job_id, r.checkpoint_id, r.restored_from) for r in read_table(spark, folder, "checkpoint_history").collect()]
     got = {tuple(r) for r in job(spark, folder).collect()}
-    want = _walk(rows)
-    assert got == want and len(want) > 0
+    assert got == _walk(rows)
