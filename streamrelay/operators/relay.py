@@ -71,3 +71,44 @@ def relay_records(records: DataFrame, bounded: bool = False) -> DataFrame:
     text = decode_utf8(F.col("value"))
     cut = cut_prefix_bounded(text) if bounded else cut_prefix(text)
     return records.select("partition", "offset", relay_json(cut).alias("value"))
+
+
+def source_view_name(topic: str) -> str:
+    """Name under which a relay projection reads its source: the topic's last
+    dotted segment plus ``_source`` (``ingest.readings`` -> ``readings_source``)."""
+    return topic.rsplit(".", 1)[-1] + "_source"
+
+
+def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFrame:
+    """Apply each job's projection SQL to the archive of its source topic and
+    measure what it would send: records, NULL outputs, output bytes and outputs
+    over ``limit`` bytes.  ``jobs`` holds job_id, job_name, source_topic and
+    projection for each job (the job catalogue is configuration-sized).
+    """
+    results = []
+    for job in jobs:
+        view = source_view_name(job["source_topic"])
+        source = records.where(F.col("topic") == job["source_topic"])
+        decoded = source.select(decode_utf8(F.col("value")).alias("value_string"))
+        decoded.createOrReplaceTempView(view)
+        projected = spark.sql(job["projection"])
+        encoded = F.to_json(F.struct(*[F.col(c) for c in projected.columns]), {"ignoreNullFields": "false"})
+        size = F.octet_length(encoded)
+        first = F.col(projected.columns[0])
+        results.append(
+            projected.agg(
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(first.isNull()).cast("long").alias("null_values"),
+                F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("output_bytes"),
+                F.count_if(size > F.lit(limit)).cast("long").alias("oversize"),
+            ).select(
+                F.lit(job["job_id"]).cast("long").alias("job_id"),
+                F.lit(job["job_name"]).alias("job_name"),
+                F.lit(job["source_topic"]).alias("source_topic"),
+                "records", "null_values", "output_bytes", "oversize",
+            )
+        )
+    out = results[0]
+    for df in results[1:]:
+        out = out.unionByName(df)
+    return out

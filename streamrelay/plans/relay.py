@@ -168,3 +168,15 @@ COMMIT_GROUP_OFFSETS_SQL = """
 SELECT 'relay-sql' AS group_id, topic, "partition", max("offset") + 1 AS next_offset
 FROM topic_records WHERE topic = 'ingest.readings' GROUP BY topic, "partition"
 """
+
+
+def relay_job_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every catalogued relay job's projection over its source topic's archive:
+    records, NULL outputs, output bytes and outputs over the sink's request limit."""
+    from streamrelay.functions.text import REQUEST_LIMIT_BYTES
+    from streamrelay.operators.relay import dry_run
+
+    catalogue = read_table(spark, folder, "relay_jobs").select("job_id", "job_name", "source_topic", "projection")
+    # One row per deployed job: the catalogue is configuration, not data.
+    jobs = [row.asDict() for row in catalogue.collect()]
+    return dry_run(spark, jobs, read_table(spark, folder, "topic_records"), REQUEST_LIMIT_BYTES)

@@ -172,3 +172,25 @@ def test_dead_letter_keeps_raw_bytes(spark, scratch):
     assert [(r.offset, r.status, bytes(r.raw_value)) for r in dead] == [(1, "invalid_utf8", b"event-\xc3(")]
     good = spark.read.parquet(f"{scratch}/out/route=relayed").collect()
     assert [(r.offset, r.value, r.raw_value) for r in good] == [(0, '{"value_string":"ok"}', None)]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_relay_job_dry_run(spark, data_root, folder_name):
+    import re
+
+    folder = f"{data_root}/{folder_name}"
+    records = read_table(spark, folder, "topic_records").select("topic", "value").collect()
+    want = {}
+    for job in read_table(spark, folder, "relay_jobs").collect():
+        # The catalogue's projections: the whole text, or a SUBSTRING from 7 with an optional length.
+        m = re.search(r"SUBSTRING\(value_string, 7(?:, (\d+))?\)", job.projection)
+        rows = [brute.decode(r.value) for r in records if r.topic == job.source_topic]
+        outs = []
+        for s in rows:
+            if s is not None and m:
+                s = s[6:6 + int(m.group(1))] if m.group(1) else s[6:]
+            outs.append(s)
+        sizes = [len(brute.json_field(t).encode()) for t in outs]
+        want[job.job_id] = (len(outs), sum(t is None for t in outs), sum(sizes), sum(n > 1_572_864 for n in sizes))
+    got = {r.job_id: (r.records, r.null_values, r.output_bytes, r.oversize) for r in relay.relay_job_dry_run(spark, folder).collect()}
+    assert got == want
