@@ -19,7 +19,7 @@ from streamrelay.operators import offsets as off
 from streamrelay.operators.relay import RELAY_SELECT, relay_records
 from streamrelay.session import work_dir
 from streamrelay.sources.tables import read_table, table_path
-from streamrelay.sources.topics import TopicSpec, read_sink, topic_source
+from streamrelay.sources.topics import TopicSpec, named_tables, read_sink, topic_source
 from streamrelay.streaming.relay import (
     bounded_projection,
     dataframe_insert,
@@ -56,12 +56,17 @@ def folder_sink(root: str, topic: str = SINK_TOPIC) -> TopicSpec:
 
 
 def relay_topic_to_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the source topic through the SQL relay into a folder sink and read it back."""
+    """Stream the source topic through the SQL relay into a folder sink and read it back.
+
+    The source is declared as the named table ``readings_source`` for the
+    SELECT; the sink folder is then declared as ``readings_sink`` and read by name.
+    """
     out = work_dir(spark, "relay")
     sink = folder_sink(out)
     source = topic_source(spark, archive_topic(folder))
     await_drained(sql_insert_select(spark, source, sink, f"{out}/checkpoint", RELAY_SELECT, trigger=DRAIN))
-    return read_sink(spark, sink, SINK_SCHEMA)
+    named_tables(spark, {"readings_sink": read_sink(spark, sink, SINK_SCHEMA)})
+    return spark.table("readings_sink")
 
 
 def relay_bounded_projection(spark: SparkSession, folder: str) -> DataFrame:
