@@ -84,6 +84,9 @@ def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFram
     measure what it would send: records, NULL outputs, output bytes and outputs
     over ``limit`` bytes.  ``jobs`` holds job_id, job_name, source_topic and
     projection for each job (the job catalogue is configuration-sized).
+
+    Each job is one aggregation over its topic's records (the topic filter
+    reaches the scan), so the cost is one pass over a topic per job deployed on it.
     """
     results = []
     for job in jobs:
