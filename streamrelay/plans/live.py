@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamrelay.session import work_dir
 from streamrelay.sources.tables import stream_table
+from streamrelay.sources.changelog import ChangeLogTable
 from streamrelay.sources.versioned import VersionedTable
 from streamrelay.streaming import reports as rp
 from streamrelay.streaming.runner import DRAIN, await_drained
@@ -18,7 +19,7 @@ from streamrelay.streaming.runner import DRAIN, await_drained
 def delivery_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The same report kept current as receipts stream in."""
     out = work_dir(spark, "delivery_stream")
-    table = VersionedTable(spark, f"{out}/report")
+    table = ChangeLogTable(spark, f"{out}/report", ["topic", "partition"])
     await_drained(rp.delivery_report_stream(stream_table(spark, folder, "delivery_receipts"), table, f"{out}/checkpoint", DRAIN))
     return table.read().select("topic", "partition", "delivered", "failed", "first_offset", "last_offset")
 
@@ -43,7 +44,7 @@ def consumer_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
 def utilization_bands_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The same bands kept current from streaming samples, late ones included."""
     out = work_dir(spark, "bands_stream")
-    table = VersionedTable(spark, f"{out}/bands")
+    table = ChangeLogTable(spark, f"{out}/bands", ["job_id", "vertex", "window_start"])
     await_drained(rp.utilization_bands_stream(stream_table(spark, folder, "task_utilization"), table, f"{out}/checkpoint", DRAIN))
     return table.read().select("job_id", "vertex", "window_start", "samples", "utilization", "band")
 

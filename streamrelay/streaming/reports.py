@@ -2,7 +2,8 @@
 
 Stateful aggregations keep their running totals in Spark's state store (restored
 from the checkpoint after a restart, so nothing is counted twice); each
-micro-batch upserts the rows it changed into a versioned report table.
+micro-batch logs the rows it changed (``ChangeLogTable``), and the report is the
+newest row per key.
 """
 
 from __future__ import annotations
@@ -16,13 +17,13 @@ from streamrelay.operators.delivery import delivery_report
 from streamrelay.operators.metrics import metric_filter
 from streamrelay.operators.offsets import KEY, lag_from, positions_from
 from streamrelay.operators.utilization import window_load, with_band
+from streamrelay.sources.changelog import ChangeLogTable
 from streamrelay.sources.versioned import VersionedTable
 
 
-def _upsert_each_batch(agg: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str, trigger, finish=None):
+def _log_each_batch(agg: DataFrame, table: ChangeLogTable, checkpoint: str, trigger, finish=None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = finish(batch) if finish else batch
-        table.upsert(changes, keys, batch_id)
+        table.append(finish(batch) if finish else batch, batch_id)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
@@ -30,21 +31,22 @@ def _upsert_each_batch(agg: DataFrame, table: VersionedTable, keys: list[str], c
     return writer.start()
 
 
-def delivery_report_stream(receipts: DataFrame, table: VersionedTable, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Per-partition delivery report, updated after each micro-batch of receipts."""
-    return _upsert_each_batch(delivery_report(receipts), table, ["topic", "partition"], checkpoint, trigger)
+def delivery_report_stream(receipts: DataFrame, table: ChangeLogTable, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Per-partition delivery report; each micro-batch logs the partitions it changed."""
+    return _log_each_batch(delivery_report(receipts), table, checkpoint, trigger)
 
 
-def utilization_bands_stream(samples: DataFrame, table: VersionedTable, checkpoint: str, trigger=None) -> StreamingQuery:
+def utilization_bands_stream(samples: DataFrame, table: ChangeLogTable, checkpoint: str, trigger=None) -> StreamingQuery:
     """Five-minute utilization bands, revised whenever late samples reach a window.
 
-    No watermark: a late sample still updates its window, as the batch report would.
+    No watermark: a late sample still updates its window, as the batch report
+    would.  Each micro-batch logs only the windows it changed.
     """
 
     def finish(batch: DataFrame) -> DataFrame:
         return with_band(batch).select("job_id", "vertex", "window_start", "samples", "utilization", "band")
 
-    return _upsert_each_batch(window_load(samples), table, ["job_id", "vertex", "window_start"], checkpoint, trigger, finish)
+    return _log_each_batch(window_load(samples), table, checkpoint, trigger, finish)
 
 
 def metric_filter_stream(samples: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:

@@ -9,6 +9,7 @@ from streamrelay.operators.offsets import consumer_lag
 from streamrelay.operators.relay import relay_records
 from streamrelay.operators.utilization import utilization_bands
 from streamrelay.sources.tables import read_table, stream_table
+from streamrelay.sources.changelog import ChangeLogTable
 from streamrelay.sources.versioned import VersionedTable
 from streamrelay.streaming.reports import consumer_lag_stream, throughput_stream, utilization_bands_stream
 from streamrelay.streaming.runner import DRAIN, await_drained
@@ -38,7 +39,7 @@ def test_utilization_bands_stream_revises_late_windows(spark, sf001, scratch):
     samples = read_table(spark, sf001, "task_utilization")
     # Files in descending time order: every later micro-batch brings samples of older windows.
     _split(samples, f"{scratch}/in", "task_utilization", 5, F.col("ts").desc())
-    table = VersionedTable(spark, f"{scratch}/bands")
+    table = ChangeLogTable(spark, f"{scratch}/bands", ["job_id", "vertex", "window_start"])
     stream = stream_table(spark, f"{scratch}/in", "task_utilization", max_files_per_trigger=1)
     await_drained(utilization_bands_stream(stream, table, f"{scratch}/cp", DRAIN))
     got = Counter(tuple(x) for x in table.read().select(*utilization_bands(samples).columns).collect())

@@ -83,10 +83,10 @@ def test_stream_reports_equal_batch_over_many_batches(spark, sf001, scratch):
     receipts.repartition(5).write.parquet(f"{scratch}/in/delivery_receipts.parquet")
     from streamrelay.operators.delivery import delivery_report
     from streamrelay.sources.tables import stream_table
-    from streamrelay.sources.versioned import VersionedTable
+    from streamrelay.sources.changelog import ChangeLogTable
     from streamrelay.streaming.reports import delivery_report_stream
 
-    table = VersionedTable(spark, f"{scratch}/report")
+    table = ChangeLogTable(spark, f"{scratch}/report", ["topic", "partition"])
     stream = stream_table(spark, f"{scratch}/in", "delivery_receipts", max_files_per_trigger=1)
     await_drained(delivery_report_stream(stream, table, f"{scratch}/cp", DRAIN))
     # Restart on the same checkpoint with nothing new: nothing is counted twice.
