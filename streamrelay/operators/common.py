@@ -2,29 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating NULL as a value; key columns appear once."""
-    l_alias, r_alias = left.alias("_l"), right.alias("_r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys])
-    joined = l_alias.join(r_alias, cond, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    key_cols = [
-        (F.coalesce(F.col(f"_l.{k}"), F.col(f"_r.{k}")) if how in ("full", "full_outer", "outer", "right", "right_outer")
-         else F.col(f"_l.{k}")).alias(k)
-        for k in keys
-    ]
-    others = [F.col(f"_l.{c}") for c in left.columns if c not in keys]
-    others += [F.col(f"_r.{c}") for c in right.columns if c not in keys]
-    return joined.select(*key_cols, *others)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a dimension only after checking its size; otherwise shuffle-join it.
 

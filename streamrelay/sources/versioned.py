@@ -2,8 +2,8 @@
 
 Writes go through Spark's file commit protocol with dynamic partition overwrite,
 so rewriting version N (a replayed micro-batch) replaces only that version and a
-failed write leaves no visible rows.  Used for upserted state such as current
-consumer positions and live reports.
+failed write leaves no visible rows.  Used for small merged state such as current
+consumer positions and the lag stream's partition bounds and latest commits.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from streamrelay.operators.common import join_null_safe
 
 
 class VersionedTable:
@@ -58,21 +57,3 @@ class VersionedTable:
             return self.spark.read.parquet(f"{self.root}/version={version}")
         except AnalysisException:
             return None
-
-    def upsert(self, changes: DataFrame, keys: list[str], version: int) -> None:
-        """New version = previous version with the rows of ``changes`` replacing
-        (or adding) rows of the same keys.  Rerunning a version is harmless.
-
-        Micro-batch ids are consecutive, so the previous version is read by its
-        folder; only when it is missing are all versions scanned for the latest.
-        """
-        previous = self.read_exact(version - 1) if version > 0 else None
-        if previous is None:
-            previous = self.read(below=version)
-        if previous is None:
-            merged = changes
-        else:
-            kept = join_null_safe(previous.select(*changes.columns), changes.select(*keys), keys, "left_anti")
-            kept = kept.select(*[F.col(f"_l.{c}").alias(c) for c in changes.columns])
-            merged = kept.unionByName(changes)
-        self.write(merged, version)
