@@ -135,3 +135,19 @@ def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.min("_first").alias("replayed_from"),
     ).drop("_run")
+
+
+def latency_by_hour(expected: DataFrame, actual: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Relay latency per sink partition and UTC hour of the sink record: matched
+    records, mean, approximate p50 and p95, and the largest latency in ms."""
+    first_seen = expected.groupBy("d").agg(F.min("timestamp").alias("_src_ts"))
+    matched = actual.join(first_seen, "d").select(
+        "partition",
+        F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)).cast("long") * F.lit(3_600_000_000)).alias("hour_start"),
+        F.floor((F.unix_micros("timestamp") - F.unix_micros("_src_ts")) / F.lit(1000)).cast("long").alias("ms"),
+    )
+    q = F.percentile_approx("ms", [0.5, 0.95], accuracy)
+    out = matched.groupBy("partition", "hour_start").agg(
+        F.count(F.lit(1)).alias("records"), F.avg("ms").alias("mean_ms"), q.alias("_q"), F.max("ms").alias("max_ms")
+    )
+    return out.select("partition", "hour_start", "records", "mean_ms", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"), "max_ms")

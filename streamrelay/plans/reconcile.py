@@ -46,3 +46,8 @@ def sink_replay_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks of sink records that repeat text written earlier in the same partition."""
     return rc.replay_blocks(rc.actual_digests(read_table(spark, folder, "sink_records")))
 
+
+
+def relay_latency_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay latency per sink partition and hour: matched records, mean, p50, p95 and max ms."""
+    return rc.latency_by_hour(*_sides(spark, folder))
