@@ -235,10 +235,11 @@ def approx_distinct_keys(records: DataFrame, rsd: float = 0.01, exact_below: int
     small = sketch.where((F.col("approx_keys") < exact_below) | (F.col("approx_values") < exact_below)).select(
         "topic", "day", "approx_keys", "approx_values"
     )
+    # The recount compares values by SHA-256 digest, so it shuffles digests, not payloads.
     exact = (
         base.join(small, ["topic", "day"], "left_semi")
         .groupBy("topic", "day")
-        .agg(F.count_distinct("key").alias("exact_keys"), F.count_distinct("v").alias("exact_values"))
+        .agg(F.count_distinct("key").alias("exact_keys"), F.count_distinct(sha256_hex(F.col("v"))).alias("exact_values"))
     )
     out = sketch.join(exact, ["topic", "day"], "left")
     keys = F.when(F.col("approx_keys") < exact_below, F.col("exact_keys")).otherwise(F.col("approx_keys"))
