@@ -152,3 +152,22 @@ def test_resumed_source_on_files(spark, scratch):
     got = sorted((r.partition, r.offset) for r in read_sink(spark, sink, SINK_SCHEMA).collect())
     want = sorted((i % 3, i // 3) for i in range(30) if (i % 3 == 0 and i // 3 >= 4) or (i % 3 == 1 and i // 3 >= 9) or i % 3 == 2)
     assert got == want
+
+
+def test_progress_becomes_metric_samples(spark, scratch):
+    from streamrelay.operators.metrics import counter_rates, metric_filter
+    from streamrelay.streaming.progress import append_progress
+
+    source = TopicSpec(name="ingest.readings", path=f"{scratch}/source")
+    sink = TopicSpec(name="sink", path=f"{scratch}/sink")
+    for ids in (range(0, 40), range(40, 70)):
+        _rows(spark, ids).write.mode("append").parquet(source.path)
+        q = run_relay_once(spark, topic_source(spark, source), sink, f"{scratch}/cp")
+        append_progress(spark, q, f"{scratch}/metrics", "relay-test", {"cluster": "test", "env": "dev"})
+    samples = spark.read.parquet(f"{scratch}/metrics")
+    # Each run is a new query, so its counter starts again: 40 records, then 30.
+    values = {r.value for r in samples.where("name = 'numRecordsIn'").collect()}
+    assert {40.0, 30.0} <= values and max(values) == 40.0
+    kept = metric_filter(samples).select("name").distinct().collect()
+    assert {r.name for r in kept} >= {"numRecordsIn", "numRecordsInPerSecond"}
+    assert counter_rates(samples).count() >= 1
