@@ -156,7 +156,7 @@ def catch_up_requirement(
     )
 
 
-def lag_over_time(commits: DataFrame, records: DataFrame, chunk_seconds: int = 600) -> DataFrame:
+def lag_over_time(commits: DataFrame, records: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """For every distinct commit: ``end_at`` = largest offset + 1 among records of the
     partition stamped at or before the commit time, and the lag behind it.
 
