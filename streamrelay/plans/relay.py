@@ -43,12 +43,17 @@ SINK_SCHEMA = T.StructType(
 )
 
 
+# Files per micro-batch when an archive is read as a stream: a large archive is
+# relayed in many bounded, separately committed batches instead of one.
+ARCHIVE_FILES_PER_BATCH = 1024
+
+
 def archive_topic(folder: str, topic: str = SOURCE_TOPIC, table: str = "topic_records") -> TopicSpec:
     """A topic read from its archive table (a file, or a folder of files)."""
     path = table_path(folder, table)
     if os.path.isfile(path):
-        return TopicSpec(name=topic, path=folder, file_glob=f"{table}.parquet")
-    return TopicSpec(name=topic, path=path)
+        return TopicSpec(name=topic, path=folder, file_glob=f"{table}.parquet", max_files_per_trigger=ARCHIVE_FILES_PER_BATCH)
+    return TopicSpec(name=topic, path=path, max_files_per_trigger=ARCHIVE_FILES_PER_BATCH)
 
 
 def folder_sink(root: str, topic: str = SINK_TOPIC) -> TopicSpec:

@@ -126,13 +126,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1024
 ) -> DataFrame:
     """Streaming read of one table with its declared schema.
 
     A directory ``<name>.parquet/`` is streamed as it is.  A single file is
     streamed from its folder with a glob filter, since a file stream needs a
-    directory to watch.
+    directory to watch.  Micro-batches take at most ``max_files_per_trigger``
+    files, so a large table is processed in bounded, separately committed steps.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
