@@ -102,11 +102,15 @@ def resume_from_offsets(records: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def kafka_starting_positions(positions: DataFrame) -> list[tuple[str, int, int]]:
-    """Positions as (topic, partition, offset) for a Kafka ``startingOffsets`` option.
+    """Positions as (topic, partition, offset) for a Kafka ``startingOffsets`` option;
+    a partition without a position starts at the earliest offset (``-2``).
 
     One row per topic partition, so the list is bounded by the topic layout.
     """
-    return [(r["topic"], r["partition"], r["position"]) for r in positions.collect()]
+    return [
+        (r["topic"], r["partition"], EARLIEST if r["position"] is None else r["position"])
+        for r in positions.collect()
+    ]
 
 
 def commit_offsets(written: DataFrame, group_id: str, topic: str) -> DataFrame:

@@ -128,3 +128,11 @@ def test_kafka_options_keep_data_loss_check_unless_asked():
     relaxed = TopicSpec(name="t", transport="kafka", bootstrap_servers="b:9092", options={"failOnDataLoss": "false", "maxOffsetsPerTrigger": "100000"})
     opts = kafka_source_options(relaxed)
     assert opts["failOnDataLoss"] == "false" and opts["maxOffsetsPerTrigger"] == "100000"
+
+
+def test_kafka_starting_positions_default_to_earliest(spark):
+    from streamrelay.operators.offsets import kafka_starting_positions
+
+    positions = spark.createDataFrame([("t", 0, 7), ("t", 1, None)], "topic string, partition int, position long")
+    assert sorted(kafka_starting_positions(positions)) == [("t", 0, 7), ("t", 1, -2)]
+    assert json.loads(starting_offsets_json(kafka_starting_positions(positions))) == {"t": {"0": 7, "1": -2}}
