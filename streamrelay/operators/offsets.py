@@ -276,3 +276,27 @@ def relay_job_lag(jobs: DataFrame, commits: DataFrame, records: DataFrame) -> Da
         F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
         "lag", "max_partition_lag",
     )
+
+
+def commit_cadence(commits: DataFrame, accuracy: int = 10_000, chunk_seconds: int = 86_400) -> DataFrame:
+    """Per key: distinct commits, the approximate median and the longest gap between
+    consecutive commit times (seconds), and commits per hour over the key's span.
+
+    Several commits at one time count once for the gaps; ordering is chunked by day.
+    """
+    times = commits.select(*KEY, "committed_at").distinct()
+    prev = previous_row(times, KEY, ["committed_at"], bucket_index(F.col("committed_at"), chunk_seconds), ["committed_at"])
+    gap = (F.unix_micros("committed_at") - F.unix_micros("_prev.committed_at")) / F.lit(float(MICROS_PER_SECOND))
+    stats = prev.groupBy(*KEY).agg(
+        F.percentile_approx(gap, 0.5, accuracy).alias("median_gap_s"),
+        F.max(gap).alias("max_gap_s"),
+        F.min("committed_at").alias("first_commit_at"),
+        F.max("committed_at").alias("last_commit_at"),
+    )
+    counts = distinct_commits(commits).groupBy(*KEY).agg(F.count(F.lit(1)).alias("commits"))
+    span_h = (F.unix_micros("last_commit_at") - F.unix_micros("first_commit_at")) / F.lit(3600.0 * MICROS_PER_SECOND)
+    out = counts.join(stats, KEY)
+    return out.select(
+        *KEY, "commits", "first_commit_at", "last_commit_at", "median_gap_s", "max_gap_s",
+        F.when(span_h > 0, F.col("commits") / span_h).alias("commits_per_hour"),
+    )

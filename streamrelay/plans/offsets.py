@@ -183,3 +183,8 @@ SELECT j.job_id, j.job_name, j.group_id, j.source_topic, j.retired_at IS NULL AS
 FROM relay_jobs j LEFT JOIN g ON g.group_id = j.group_id AND g.topic = j.source_topic
 WHERE j.group_id IS NOT NULL
 """
+
+
+def commit_cadence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each group commits per partition: commits, median and longest gap, commits per hour."""
+    return off.commit_cadence(read_table(spark, folder, "group_offsets"))
