@@ -171,3 +171,26 @@ def test_progress_becomes_metric_samples(spark, scratch):
     kept = metric_filter(samples).select("name").distinct().collect()
     assert {r.name for r in kept} >= {"numRecordsIn", "numRecordsInPerSecond"}
     assert counter_rates(samples).count() >= 1
+
+
+def test_relay_and_commit_replay_changes_nothing(spark, scratch):
+    from streamrelay.operators.offsets import latest_commits
+    from streamrelay.streaming.relay import relay_and_commit
+
+    source = TopicSpec(name="ingest.readings", path=f"{scratch}/source")
+    _rows(spark, range(0, 36)).write.parquet(source.path)
+
+    def run():
+        q = relay_and_commit(spark, topic_source(spark, source), "ingest.readings", f"{scratch}/out", f"{scratch}/offsets",
+                             "relay-test", f"{scratch}/cp", trigger=DRAIN)
+        await_drained(q)
+
+    run()
+    _drop_last_commit(f"{scratch}/cp")  # the batch wrote its rows and commits but was not marked done
+    run()
+    written = Counter((r.partition, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert written == Counter((i % 3, i // 3) for i in range(36))
+    commits = spark.read.parquet(f"{scratch}/offsets")
+    assert commits.count() == 6  # three partitions, committed twice
+    latest = {r.partition: r.next_offset for r in latest_commits(commits).collect()}
+    assert latest == {0: 12, 1: 12, 2: 12}
