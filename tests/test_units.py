@@ -2,7 +2,6 @@
 
 import fnmatch
 import json
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,14 +32,6 @@ def test_rule_counts(spark):
     assert glob_to_like("a_b%*") == "a\\_b\\%%"
 
 
-def _py_rule(rule, scope, name):
-    s, sep, names = rule.partition(":")
-    ok = re.fullmatch(fnmatch.translate(s).replace("(?s:", "(?s:", 1), scope) is not None
-    if sep:
-        ok = ok and any(fnmatch.fnmatchcase(name, n) for n in names.split(","))
-    return ok
-
-
 def test_rules_match_like_globs(spark, odd):
     samples = read_table(spark, odd, "metric_samples").select("scope", "name").distinct().collect()
     rows = [(r.scope, r.name) for r in samples] + [("a_b.JVM.x", "n"), ("x%y:z", "uptime"), ("pod.job.task", "numRecordsIn")]
