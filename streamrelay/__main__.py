@@ -29,6 +29,7 @@ def _topic(args, side: str):
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="streamrelay")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -21,17 +21,20 @@ def glob_to_like(glob: str) -> str:
 
 
 def glob_match(column: Column, glob: str) -> Column:
+    """Whole-string, case-sensitive match of ``column`` against one glob."""
     if "*" not in glob:
         return column == F.lit(glob)
     return column.like(glob_to_like(glob))
 
 
 def parse_rule(rule: str) -> tuple[str, list[str]]:
+    """Split a rule into its scope glob and its name globs (none: any name)."""
     scope, sep, names = rule.partition(":")
     return scope, (names.split(",") if sep else [])
 
 
 def rule_predicate(rule: str, scope: Column, name: Column) -> Column:
+    """True where a sample's scope and name match the rule."""
     scope_glob, name_globs = parse_rule(rule)
     predicate = glob_match(scope, scope_glob)
     if name_globs:
@@ -40,6 +43,7 @@ def rule_predicate(rule: str, scope: Column, name: Column) -> Column:
 
 
 def any_rule(rules: list[str], scope: Column, name: Column) -> Column:
+    """True where some rule of ``rules`` matches (False for no rules)."""
     if not rules:
         return F.lit(False)
     return reduce(lambda a, b: a | b, [rule_predicate(r, scope, name) for r in rules])

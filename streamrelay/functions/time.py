@@ -36,7 +36,3 @@ def bucket_index(ts: Column, seconds: int) -> Column:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp (before 1970 included)."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
-
-
-def micros_between(later: Column, earlier: Column) -> Column:
-    return F.unix_micros(later) - F.unix_micros(earlier)

@@ -17,6 +17,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 
 def count_if(cond: Column) -> Column:
+    """Number of rows where ``cond`` holds, as BIGINT."""
     return F.count_if(cond).cast("long")
 
 

@@ -32,6 +32,7 @@ COUNTER_NAMES = ["numRecordsIn", "numRecordsOut", "numBytesIn", "record-error-to
 
 
 def parse_rules(text: str) -> list[str]:
+    """The rules of a ';'-separated reporter setting, in order."""
     return [r.strip() for r in text.split(";") if r.strip()]
 
 
@@ -40,6 +41,7 @@ EXCLUDE_RULES = parse_rules(REPORTER_EXCLUDES)
 
 
 def with_series(samples: DataFrame) -> DataFrame:
+    """Add ``series``, the identity of each sample's metric series."""
     return samples.withColumn("series", series_key(F.col("scope"), F.col("name"), F.col("labels")))
 
 

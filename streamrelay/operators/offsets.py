@@ -70,6 +70,7 @@ def starting_positions(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def lag_from(positions: DataFrame) -> DataFrame:
+    """Lag rows (end offset, start offset, lag) from starting positions."""
     return positions.select(
         *KEY,
         F.col("hi").alias("end_offset"),

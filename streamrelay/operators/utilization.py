@@ -35,6 +35,7 @@ def window_load(samples: DataFrame, seconds: int = WINDOW_SECONDS, time_col: str
 
 
 def with_band(load: DataFrame) -> DataFrame:
+    """Add utilization and its band to per-window busy sums."""
     return load.withColumn("utilization", F.col("busy") / (F.lit(1000.0) * F.col("samples"))).withColumn(
         "band", _bands(F.col("busy"), F.col("samples"))
     )

@@ -57,6 +57,7 @@ def archive_topic(folder: str, topic: str = SOURCE_TOPIC, table: str = "topic_re
 
 
 def folder_sink(root: str, topic: str = SINK_TOPIC) -> TopicSpec:
+    """A fresh folder sink for a relay run below ``root``."""
     return TopicSpec(name=topic, path=f"{root}/sink")
 
 

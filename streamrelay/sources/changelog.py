@@ -15,6 +15,8 @@ from pyspark.sql.utils import AnalysisException
 
 
 class ChangeLogTable:
+    """Log of changed report rows under ``root``, keyed by ``keys``."""
+
     def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")

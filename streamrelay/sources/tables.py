@@ -114,6 +114,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -15,6 +15,8 @@ from pyspark.sql.utils import AnalysisException
 
 
 class VersionedTable:
+    """Numbered full versions of a small table under ``root``."""
+
     def __init__(self, spark: SparkSession, root: str, schema=None):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamTimeout(RuntimeError):
-    pass
+    """An ``availableNow`` query did not finish in time."""
 
 
 def await_drained(query: StreamingQuery, timeout_s: float = 600) -> StreamingQuery:
