@@ -157,55 +157,64 @@ def restore_point(history: DataFrame, as_of) -> DataFrame:
     return best.select("job_id", "_b.checkpoint_id", "_b.trigger_ts", "_b.completed_at", "_b.size_bytes")
 
 
-def restore_lineage(spark: SparkSession, history: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def _follow(hops: DataFrame) -> DataFrame:
+    """Follow chains of (job_id, start, cur, depth, ended) until they end, or longer than any chain can be.
+
+    Each pass doubles the hops taken, so passes grow with the logarithm of the number of rows.  Rows that have not
+    ended then run in circles.
+    """
+    hops = hops.checkpoint()
+    rows, taken = hops.count(), 1
+    while taken <= rows and not hops.where("not ended").isEmpty():
+        ahead = hops.select(
+            "job_id", F.col("start").alias("cur"), F.col("cur").alias("_cur"), F.col("depth").alias("_depth"), F.col("ended").alias("_ended")
+        )
+        hops = hops.join(ahead, ["job_id", "cur"], "left").select(
+            "job_id",
+            "start",
+            F.coalesce("_cur", "cur").alias("cur"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.coalesce("_ended", F.lit(True)).alias("ended"),
+        ).checkpoint()
+        taken *= 2
+    return hops
+
+
+def _circle_lengths(hops: DataFrame, circles: DataFrame) -> DataFrame:
+    """For each id on a circle (job_id, cur), how many ids its circle has, as ``round``."""
+    ring = hops.join(circles.withColumnRenamed("cur", "start"), ["job_id", "start"], "left_semi")
+    ring = ring.select("job_id", "start", "cur", F.least("start", "cur").alias("least")).checkpoint()
+    rows, seen = ring.count(), 1
+    while seen < rows:
+        ahead = ring.select("job_id", F.col("start").alias("cur"), F.col("cur").alias("_cur"), F.col("least").alias("_least"))
+        ring = ring.join(ahead, ["job_id", "cur"]).select(
+            "job_id", "start", F.col("_cur").alias("cur"), F.least("least", "_least").alias("least")
+        ).checkpoint()
+        seen *= 2
+    lengths = ring.groupBy("job_id", "least").agg(F.count(F.lit(1)).alias("round"))
+    return ring.join(lengths, ["job_id", "least"]).select("job_id", F.col("start").alias("cur"), "round")
+
+
+def restore_lineage(history: DataFrame) -> DataFrame:
     """For each checkpoint restored from another, the root of its restore chain and
     the number of hops to it.
 
     A chain stops at a NULL ``restored_from``, at an id with no row in the job, or
-    at an id already visited.  Every checkpoint of one run shares the restore
-    point it came from, so the chains are walked only from the distinct restore
-    points (one per restart, a small set), hop by hop with joins; each
-    checkpoint then takes its restore point's result plus one hop.
+    at an id already visited; the hop onto that id counts.  So a chain that runs into
+    a circle goes round it once and ends where it entered.
     """
-    parents = history.groupBy("job_id", "checkpoint_id").agg(F.min("restored_from").alias("r"))
-    restored = parents.where(F.col("r").isNotNull())
-    points = restored.select("job_id", F.col("r").alias("start")).distinct()
-    # The walk only ever reaches restore points, so its lookup table is small.
-    lookup = parents.join(
-        points.select("job_id", F.col("start").alias("checkpoint_id")), ["job_id", "checkpoint_id"], "left_semi"
-    ).select("job_id", F.col("checkpoint_id").alias("cur"), F.lit(True).alias("exists"), F.col("r").alias("next"))
-    state = points.select(
-        "job_id", "start", F.col("start").alias("cur"), F.lit(0).cast("long").alias("depth"),
-        F.array(F.col("start")).alias("seen"), F.lit(False).alias("done"),
-    )
-    for hop in range(max_hops):
-        step = state.join(lookup, ["job_id", "cur"], "left")
-        can_hop = (~F.col("done")) & F.col("exists").isNotNull() & F.col("next").isNotNull()
-        revisit = can_hop & F.array_contains(F.col("seen"), F.col("next"))
-        # A hop is counted even when it lands on an id without a row or on one
-        # already visited; the walk stops there.
-        state = step.select(
-            "job_id", "start",
-            F.when(can_hop, F.col("next")).otherwise(F.col("cur")).alias("cur"),
-            (F.col("depth") + can_hop.cast("long")).alias("depth"),
-            F.when(can_hop, F.array_append(F.col("seen"), F.col("next"))).otherwise(F.col("seen")).alias("seen"),
-            (F.col("done") | ~can_hop | revisit).alias("done"),
-        )
-        if hop % 8 == 7:
-            state = state.checkpoint()
-        if state.where(~F.col("done")).limit(1).count() == 0:
-            break
-    resolved = state.select("job_id", "start", F.col("cur").alias("root"), "depth")
-    # A checkpoint that is itself a restore point walks its own chain (it may be
-    # revisited); any other checkpoint follows its restore point's chain.
-    own = resolved.where(F.col("depth") >= 1).select(
-        "job_id", F.col("start").alias("checkpoint_id"), F.col("root").alias("root_checkpoint_id"), "depth"
-    )
-    via = restored.join(own.select("job_id", "checkpoint_id"), ["job_id", "checkpoint_id"], "left_anti").join(
-        resolved.select("job_id", F.col("start").alias("r"), "root", F.col("depth").alias("_d")), ["job_id", "r"], "left"
-    ).select(
-        "job_id", "checkpoint_id",
-        F.coalesce(F.col("root"), F.col("r")).alias("root_checkpoint_id"),
-        (F.coalesce(F.col("_d"), F.lit(0)) + 1).cast("long").alias("depth"),
-    )
-    return own.join(restored.select("job_id", "checkpoint_id"), ["job_id", "checkpoint_id"], "left_semi").unionByName(via)
+    parents = history.groupBy("job_id", "checkpoint_id").agg(F.min("restored_from").alias("r")).where("r is not null")
+    hops = parents.select(
+        "job_id", F.col("checkpoint_id").alias("start"), F.col("r").alias("cur"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("ended")
+    ).checkpoint()
+    ends = _follow(hops)
+    endless = ends.where("not ended")
+    # All endless chains have entered their circle by now, and together they stand on all of it.
+    circles = endless.select("job_id", "cur").distinct().checkpoint()
+    on_circle = circles.select("job_id", F.col("cur").alias("start"))
+    inward = hops.join(endless, ["job_id", "start"], "left_semi").join(on_circle, ["job_id", "start"], "left_anti")
+    resting = on_circle.select("job_id", "start", F.col("start").alias("cur"), F.lit(0).cast("long").alias("depth"), F.lit(True).alias("ended"))
+    entered = _follow(inward.unionByName(resting)).join(_circle_lengths(hops, circles), ["job_id", "cur"])
+    around = entered.select("job_id", "start", "cur", (F.col("depth") + F.col("round")).alias("depth"))
+    found = ends.where("ended").select("job_id", "start", "cur", "depth").unionByName(around)
+    return found.select("job_id", F.col("start").alias("checkpoint_id"), F.col("cur").alias("root_checkpoint_id"), "depth")

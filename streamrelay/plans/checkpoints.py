@@ -131,7 +131,7 @@ FROM final WHERE status = 'FAILED' GROUP BY ALL
 
 def restore_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Root checkpoint and number of restores behind each restored checkpoint."""
-    return cp.restore_lineage(spark, _history(spark, folder))
+    return cp.restore_lineage(_history(spark, folder))
 
 
 def restore_point_as_of(spark: SparkSession, folder: str, as_of: str = RESTORE_AS_OF) -> DataFrame:

@@ -46,10 +46,19 @@ def test_restore_lineage(spark):
         [(j, c, ts, "COMPLETED", 1, 1, None, r) for j, c, r in rows],
         "job_id long, checkpoint_id long, trigger_ts timestamp, status string, duration_ms long, size_bytes long, failure_reason string, restored_from long",
     )
-    got = {tuple(r) for r in restore_lineage(spark, df).collect()}
+    got = {tuple(r) for r in restore_lineage(df).collect()}
     assert got == _walk(rows)
 
 
+def test_restore_lineage_follows_long_chains_and_circles(spark):
+    # Made-up histories: a chain of 12,000 restores, and one of 40 that runs into a circle of 7.
+    long = [(1, i, i - 1 if i > 1 else None) for i in range(1, 12_001)]
+    circle = [(2, i, i % 7 + 1) for i in range(1, 8)] + [(2, i, i - 1 if i > 8 else 3) for i in range(8, 48)]
+    df = spark.createDataFrame(long + circle, "job_id long, checkpoint_id long, restored_from long")
+    got = {tuple(r) for r in restore_lineage(df).collect()}
+    assert got == {(1, i, 1, i - 1) for i in range(2, 12_001)} | _walk(circle)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.1", "odd"])
 def test_restore_lineage_on_table(spark, data_root, folder_name):
     from streamrelay.plans.checkpoints import restore_lineage as job
