@@ -133,22 +133,25 @@ def append_commits(commits: DataFrame, table: str, committed_at=None) -> None:
 def merge_positions(current: DataFrame | None, commits: DataFrame) -> DataFrame:
     """Upsert the latest position of each key in ``commits`` into ``current``.
 
-    Keys only in ``current`` are kept; keys in ``commits`` take the latest
-    commit found there, so merging the same log again changes nothing.
+    Each key keeps the latest commit of either side, so merging a log again, or an
+    older part of it, changes nothing.
     """
     latest = latest_commits(commits)
     if current is None:
         return latest
-    kept = current.select(*latest.columns).join(latest.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(latest)
+    newest = F.max(F.struct("committed_at", "next_offset", "commits")).alias("_last")
+    both = current.select(*latest.columns).unionByName(latest).groupBy(*KEY).agg(newest)
+    return both.select(*KEY, *[F.col(f"_last.{c}").alias(c) for c in latest.columns if c not in KEY])
 
 
 def catch_up_requirement(
     commits: DataFrame, records: DataFrame, rate_start, rate_end, target_s: int = 300
 ) -> DataFrame:
     """Per group and topic: total lag and the rate needed to clear it within
-    ``target_s`` seconds while keeping up with the input rate of [rate_start, rate_end)."""
+    ``target_s`` seconds while keeping up with the input rate of [rate_start, rate_end).
+    A topic without records has no lag."""
     lag = consumer_lag(commits, records).groupBy("group_id", "topic").agg(F.sum("lag").cast("long").alias("lag"))
+    lag = commits.select("group_id", "topic").distinct().join(lag, ["group_id", "topic"], "left").fillna(0, ["lag"])
     seconds = (F.unix_micros(rate_end) - F.unix_micros(rate_start)) / F.lit(float(MICROS_PER_SECOND))
     recent = distinct_records(
         records.where((F.col("timestamp") >= rate_start) & (F.col("timestamp") < rate_end)), []

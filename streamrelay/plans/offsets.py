@@ -149,14 +149,11 @@ FROM group_offsets WHERE committed_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00' GR
 
 
 def merge_group_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the commit log into a current-positions table and read the new version.
-
-    The merge runs twice on the same log to show that a rerun changes nothing.
-    """
+    """Upsert the commit log into a current-positions table and read the new version."""
     table = VersionedTable(spark, work_dir(spark, "positions"))
     commits = read_table(spark, folder, "group_offsets")
-    for version in (1, 2):
-        table.write(off.merge_positions(table.read(below=version), commits), version)
+    version = (table.latest_version() or 0) + 1
+    table.write(off.merge_positions(table.read(below=version), commits), version)
     return table.read().select("group_id", "topic", "partition", "next_offset", "committed_at", "commits")
 
 
