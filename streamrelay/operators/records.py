@@ -26,7 +26,9 @@ def _epoch():
 
 def archive_dedup(records: DataFrame) -> DataFrame:
     """Exactly one row per (topic, partition, offset), all envelope columns."""
-    return records.select(*ENVELOPE_COLUMNS).dropDuplicates(["topic", "partition", "offset"])
+    key = ["topic", "partition", "offset"]
+    # Ranges keep a folder's rows in few tasks when the result is written by topic and day.
+    return records.select(*ENVELOPE_COLUMNS).repartitionByRange(*key).dropDuplicates(key)
 
 
 def write_archive_by_day(deduped: DataFrame, path: str) -> None:
@@ -125,8 +127,16 @@ def _with_retention(records: DataFrame, configs: DataFrame, as_of, default_hours
 
 
 def retention_filter(records: DataFrame, configs: DataFrame, as_of, default_hours: int = DEFAULT_RETENTION_HOURS) -> DataFrame:
-    """Records young enough to still be in their topic at ``as_of`` (per-row cut-off)."""
-    return _with_retention(records, configs, as_of, default_hours).where("_retained").select(*ENVELOPE_COLUMNS)
+    """Records young enough to still be in their topic at ``as_of`` (per-row cut-off).
+
+    The longest retention bounds what is read at all, so old files are skipped.
+    """
+    longest = configs.agg(F.max("retention_hours")).first()[0]  # one row per topic
+    oldest = F.timestamp_micros(
+        F.unix_micros(as_of) - F.lit(max(longest or 0, default_hours) * 3600 * MICROS_PER_SECOND)
+    )
+    recent = records.where(F.col("timestamp") >= oldest)
+    return _with_retention(recent, configs, as_of, default_hours).where("_retained").select(*ENVELOPE_COLUMNS)
 
 
 def retention_expiry(records: DataFrame, configs: DataFrame, as_of, default_hours: int = DEFAULT_RETENTION_HOURS) -> DataFrame:
@@ -142,12 +152,12 @@ def retention_expiry(records: DataFrame, configs: DataFrame, as_of, default_hour
 
 def timestamp_anomalies(records: DataFrame, as_of, future_slack_hours: int = 1) -> DataFrame:
     """Records with the 'no timestamp' marker (before 1970) or stamped in the future."""
-    distinct = distinct_records(records, ["timestamp"])
     future = F.timestamp_micros(F.unix_micros(as_of) + F.lit(future_slack_hours * 3600 * MICROS_PER_SECOND))
     kind = F.when(F.col("timestamp") < _epoch(), "missing").when(F.col("timestamp") > future, "future")
+    odd = records.where((F.col("timestamp") < _epoch()) | (F.col("timestamp") > future))
     return (
-        distinct.withColumn("kind", kind)
-        .where(F.col("kind").isNotNull())
+        distinct_records(odd, ["timestamp"])
+        .withColumn("kind", kind)
         .select("topic", "partition", "offset", "timestamp", "kind")
     )
 
@@ -217,34 +227,20 @@ def daily_topic_summary(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_keys(records: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_keys(records: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Per topic and UTC day: records, and distinct keys and values.
 
-    Large groups use a HyperLogLog++ sketch (relative error ``rsd``), merged
-    map-side so no key or value is shuffled (the sketch hashes values itself);
-    groups whose sketch reports fewer than ``exact_below`` distinct items are
-    recounted exactly, which only shuffles their (few) distinct items, deduplicated
-    map-side first.
+    One theta sketch per group and column, merged map-side.  A sketch is exact up to
+    2**lg_entries distinct items and has a relative error near 2**(-lg_entries / 2) beyond.
     """
-    base = records.select("topic", utc_date(F.col("timestamp")).alias("day"), "key", F.col("value").alias("v"))
-    sketch = base.groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("key", rsd).alias("approx_keys"),
-        F.approx_count_distinct("v", rsd).alias("approx_values"),
-    )
-    small = sketch.where((F.col("approx_keys") < exact_below) | (F.col("approx_values") < exact_below)).select(
-        "topic", "day", "approx_keys", "approx_values"
-    )
-    # The recount compares values by SHA-256 digest, so it shuffles digests, not payloads.
-    exact = (
-        base.join(small, ["topic", "day"], "left_semi")
-        .groupBy("topic", "day")
-        .agg(F.count_distinct("key").alias("exact_keys"), F.count_distinct(sha256_hex(F.col("v"))).alias("exact_values"))
+
+    def distinct(item: str):
+        hashed = F.when(F.col(item).isNotNull(), F.xxhash64(item))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, lg_entries)).cast("long")
+
+    return records.groupBy("topic", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), distinct("key").alias("keys"), distinct("value").alias("values")
     )
-    out = sketch.join(exact, ["topic", "day"], "left")
-    keys = F.when(F.col("approx_keys") < exact_below, F.col("exact_keys")).otherwise(F.col("approx_keys"))
-    values = F.when(F.col("approx_values") < exact_below, F.col("exact_values")).otherwise(F.col("approx_values"))
-    return out.select("topic", "day", "records", keys.cast("long").alias("keys"), values.cast("long").alias("values"))
 
 
 def hot_keys_topk(records: DataFrame, k: int = 10, salt_buckets: int = 1024) -> DataFrame:

@@ -90,6 +90,8 @@ def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFram
     """
     results = []
     for job in jobs:
+        if not job["projection"].lstrip().upper().startswith("SELECT"):
+            raise ValueError(f"job {job['job_name']}: a projection must be a SELECT")
         view = source_view_name(job["source_topic"])
         source = records.where(F.col("topic") == job["source_topic"])
         decoded = source.select(decode_utf8(F.col("value")).alias("value_string"))

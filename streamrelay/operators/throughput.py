@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamrelay.functions.text import byte_length
-from streamrelay.functions.time import MICROS_PER_SECOND, bucket_index, utc_micros
+from streamrelay.functions.time import MICROS_PER_SECOND, bucket_index, utc_micros, utc_timestamp
 
 HOUR_US = 3600 * MICROS_PER_SECOND
 
@@ -92,7 +92,7 @@ def hourly_counts(records: DataFrame, start: str, end: str) -> DataFrame:
     """
     lo, hi = utc_micros(start), utc_micros(end)
     in_range = records.where(
-        (F.unix_micros("timestamp") >= F.lit(lo)) & (F.unix_micros("timestamp") < F.lit(hi))
+        (F.col("timestamp") >= utc_timestamp(start)) & (F.col("timestamp") < utc_timestamp(end))
     )
     counts = in_range.groupBy("topic", bucket_index(F.col("timestamp"), 3600).alias("_h")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(byte_length(F.col("value"))).cast("long").alias("bytes")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streamrelay.functions.time import utc_timestamp
+from streamrelay.plans.archive import SPAN_END
 from streamrelay.session import work_dir
 from streamrelay.sources.tables import stream_table
 from streamrelay.sources.changelog import ChangeLogTable
@@ -49,16 +51,21 @@ def utilization_bands_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table.read().select("job_id", "vertex", "window_start", "samples", "utilization", "band")
 
 
-def throughput_stream_watermarked(spark: SparkSession, folder: str, delay: str = "1 minute") -> DataFrame:
+def throughput_stream_watermarked(spark: SparkSession, folder: str, delay: str = "4 hours") -> DataFrame:
     """15-second throughput windows over the archive read as a stream with a watermark.
 
+    Producers report up to three hours late, which the delay covers.  Records stamped after the
+    archive's end go to a folder beside the windows.
+
     Windows are emitted once the watermark passes them; windows still open when
     the stream ends are not written, as a running job would not have written
     them yet either.
     """
     out = work_dir(spark, "throughput_stream")
     records = stream_table(spark, folder, "topic_records")
-    await_drained(rp.throughput_stream(records, f"{out}/windows", f"{out}/checkpoint", delay=delay, trigger=DRAIN))
+    end = utc_timestamp(SPAN_END)
+    await_drained(rp.throughput_stream(records, f"{out}/windows", f"{out}/checkpoint", end, delay=delay, trigger=DRAIN))
+    await_drained(rp.misdated_stream(records, f"{out}/misdated", f"{out}/misdated-checkpoint", end, trigger=DRAIN))
     return spark.read.parquet(f"{out}/windows").select(
         "topic", "window_start", "records", "bytes", "records_per_s", "bytes_per_s"
     )

@@ -23,7 +23,10 @@ from streamrelay.sources.topics import TopicSpec, named_tables, read_sink, topic
 from streamrelay.streaming.relay import (
     bounded_projection,
     dataframe_insert,
+    pinned_positions,
+    relay_and_commit,
     relay_with_quarantine as start_quarantine,
+    resumed_source,
     sql_insert_select,
 )
 from streamrelay.streaming.runner import DRAIN, await_drained
@@ -96,11 +99,37 @@ def relay_resume_from_group(spark: SparkSession, folder: str, group_id: str = RE
     positions = off.resume_positions(
         read_table(spark, folder, "group_offsets"), read_table(spark, folder, "topic_records"), group_id, SOURCE_TOPIC
     ).checkpoint()
-    source = off.resume_from_offsets(topic_source(spark, archive_topic(folder)), positions)
+    source = resumed_source(spark, archive_topic(folder), positions, f"{out}/checkpoint")
     await_drained(sql_insert_select(spark, source, sink, f"{out}/checkpoint", RELAY_SELECT, trigger=DRAIN))
     return read_sink(spark, sink, SINK_SCHEMA)
 
 
+def relay_as_group(spark: SparkSession, folder: str, group_id: str = RELAY_GROUP) -> DataFrame:
+    """Relay the source topic as a consumer group: from its positions on, publishing new ones as it goes.
+
+    Returns per partition where the group started, how many rows it relayed and the position it then had.
+    """
+    out = work_dir(spark, "relay_group")
+    checkpoint, table = f"{out}/checkpoint", f"{out}/offsets"
+    commits, records = read_table(spark, folder, "group_offsets"), read_table(spark, folder, "topic_records")
+    start = off.resume_positions(commits, records, group_id, SOURCE_TOPIC)
+    source = resumed_source(spark, archive_topic(folder), start, checkpoint)
+    # The group stands at its start positions until rows are relayed.
+    opening = pinned_positions(spark, start, checkpoint)
+    off.append_commits(
+        opening.select(F.lit(group_id).alias("group_id"), "topic", "partition", F.col("position").alias("next_offset")), table
+    )
+    await_drained(relay_and_commit(spark, source, SOURCE_TOPIC, f"{out}/sink", table, group_id, checkpoint, trigger=DRAIN))
+    relayed = spark.read.parquet(f"{out}/sink").groupBy("partition").agg(F.count(F.lit(1)).alias("relayed"))
+    published = off.latest_commits(spark.read.parquet(table)).select("partition", "next_offset")
+    return (
+        opening.select("partition", F.col("position").alias("start_offset"))
+        .join(relayed, "partition", "left").fillna(0, ["relayed"])
+        .join(published, "partition")
+        .select("partition", "start_offset", "relayed", "next_offset")
+    )
+
+
 def relay_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Relay deliverable records; send bad UTF-8 and oversize ones to a dead-letter output."""
     out = work_dir(spark, "relay_quarantine")

@@ -35,7 +35,9 @@ class ChangeLogTable:
         """The current report: for each key (NULL is a key value), its row from the latest batch."""
         try:
             log = self.spark.read.parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a table that is there but cannot be read is not an empty one
             return None
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(

@@ -25,7 +25,9 @@ class VersionedTable:
     def _all(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a table that is there but cannot be read is not an empty one
             return None
 
     def latest_version(self, below: int | None = None) -> int | None:
@@ -57,5 +59,7 @@ class VersionedTable:
         """Rows of one version, found by its folder alone (no scan of other versions)."""
         try:
             return self.spark.read.parquet(f"{self.root}/version={version}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # a table that is there but cannot be read is not an empty one
             return None

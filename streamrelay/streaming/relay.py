@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamrelay.functions.text import REQUEST_LIMIT_BYTES, cut_prefix, decode_utf8, is_utf8, relay_json
 from streamrelay.operators.offsets import append_commits, commit_offsets, kafka_starting_positions, resume_from_offsets
 from streamrelay.operators.relay import RELAY_SELECT, decode_raw, encode_json, substring_bounded
+from streamrelay.sources.versioned import VersionedTable
 from streamrelay.sources.topics import TopicSpec, named_tables, starting_offsets_json, topic_sink, topic_source
 from streamrelay.streaming.runner import DRAIN, await_drained
 
@@ -67,7 +68,7 @@ def run_relay_once(
     sink: TopicSpec,
     checkpoint: str,
     select_sql: str = RELAY_SELECT,
-    timeout_s: float = 600,
+    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Process everything the source holds now, then stop (a restartable run)."""
     query = sql_insert_select(spark, source, sink, checkpoint, select_sql, trigger=DRAIN)
@@ -148,15 +149,26 @@ def relay_with_quarantine(
     return writer.start()
 
 
+def pinned_positions(spark: SparkSession, positions: DataFrame, checkpoint: str) -> DataFrame:
+    """The positions a checkpoint was first started with; ``positions`` if this is its first start.
 
-def resumed_source(spark: SparkSession, spec: TopicSpec, positions: DataFrame) -> DataFrame:
-    """The topic as a stream starting at ``positions`` (topic, partition, position),
-    one row per partition.
+    They are kept beside the checkpoint, so commits made since then do not move a restart.
+    """
+    kept = VersionedTable(spark, f"{checkpoint.rstrip('/')}-start")
+    if kept.read_exact(0) is None:
+        kept.write(positions.select("topic", "partition", "position"), 0)
+    return kept.read_exact(0)
+
+
+def resumed_source(spark: SparkSession, spec: TopicSpec, positions: DataFrame, checkpoint: str) -> DataFrame:
+    """The topic as a stream for a query on ``checkpoint``, starting at ``positions``
+    (topic, partition, position), one row per partition.
 
-    On Kafka the positions become ``startingOffsets``; they apply only when the
-    query has no checkpoint yet, so an existing checkpoint wins.  On a file
-    archive the positions filter the records.
+    An existing checkpoint wins over the positions.  On Kafka they become
+    ``startingOffsets``, which a query with a checkpoint ignores.  On a file archive
+    they filter the records, always by those of the checkpoint's first start.
     """
+    positions = pinned_positions(spark, positions, checkpoint)
     if spec.transport == "kafka":
         known = kafka_starting_positions(positions)
         start = starting_offsets_json(known) if known else "earliest"

@@ -8,7 +8,7 @@ newest row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,11 +60,15 @@ def metric_filter_stream(samples: DataFrame, path: str, checkpoint: str, trigger
 
 
 def throughput_stream(
-    records: DataFrame, path: str, checkpoint: str, seconds: int = 15, delay: str = "1 minute", trigger=None
+    records: DataFrame, path: str, checkpoint: str, not_after: Column, seconds: int = 15, delay: str = "4 hours", trigger=None
 ) -> StreamingQuery:
     """Records and bytes per topic in tumbling windows over a stream; a window is
     written once the watermark (``delay`` behind the latest event time) passes
-    its end, and records arriving after that are dropped."""
+    its end, and records arriving after that are dropped.
+
+    Records stamped after ``not_after`` are left to ``misdated_stream``: a single one
+    would move the watermark past everything that is still to come."""
+    records = records.where(F.col("timestamp") <= not_after)
     window = F.window("timestamp", f"{seconds} seconds")
     agg = (
         records.withWatermark("timestamp", delay)
@@ -87,6 +91,16 @@ def throughput_stream(
     return writer.start()
 
 
+def misdated_stream(records: DataFrame, path: str, checkpoint: str, not_after: Column, trigger=None) -> StreamingQuery:
+    """The records that ``throughput_stream`` leaves out for their timestamps."""
+    writer = records.where(F.col("timestamp") > not_after).writeStream.format("parquet").option("path", path).option(
+        "checkpointLocation", checkpoint
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def consumer_lag_stream(
     records: DataFrame, commits: DataFrame, state_root: str, checkpoint: str, trigger=None
 ) -> StreamingQuery:

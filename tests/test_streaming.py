@@ -4,6 +4,7 @@ import glob
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamrelay.operators.relay import RELAY_SELECT, RELAY_SELECT_BOUNDED
@@ -148,11 +149,52 @@ def test_resumed_source_on_files(spark, scratch):
     sink = TopicSpec(name="sink", path=f"{scratch}/sink")
     from streamrelay.streaming.relay import sql_insert_select
 
-    await_drained(sql_insert_select(spark, resumed_source(spark, source, positions), sink, f"{scratch}/cp", trigger=DRAIN))
+    def run(positions):
+        stream = resumed_source(spark, source, positions, f"{scratch}/cp")
+        await_drained(sql_insert_select(spark, stream, sink, f"{scratch}/cp", trigger=DRAIN))
+
+    run(positions)
     got = sorted((r.partition, r.offset) for r in read_sink(spark, sink, SINK_SCHEMA).collect())
     want = sorted((i % 3, i // 3) for i in range(30) if (i % 3 == 0 and i // 3 >= 4) or (i % 3 == 1 and i // 3 >= 9) or i % 3 == 2)
     assert got == want
 
+    # Commits made since do not move a restart: everything that arrived meanwhile is relayed.
+    _rows(spark, range(30, 60)).write.mode("append").parquet(source.path)
+    run(positions.withColumn("position", positions.position + 100))
+    got = sorted((r.partition, r.offset) for r in read_sink(spark, sink, SINK_SCHEMA).collect())
+    assert got == sorted(want + [(i % 3, i // 3) for i in range(30, 60)])
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_relay_as_group_ends_at_the_log_end(spark, data_root, folder_name):
+    from streamrelay.plans import relay
+    from streamrelay.sources.tables import read_table
+
+    folder = f"{data_root}/{folder_name}"
+    got = {r["partition"]: tuple(r)[1:] for r in relay.relay_as_group(spark, folder).collect()}
+    offsets = {}
+    for r in read_table(spark, folder, "topic_records").where("topic = 'ingest.readings'").select("partition", "offset").collect():
+        offsets.setdefault(r["partition"], []).append(r["offset"])
+    latest = {}
+    for c in read_table(spark, folder, "group_offsets").where("group_id = 'relay-sql' and topic = 'ingest.readings'").collect():
+        latest[c["partition"]] = max(latest.get(c["partition"], (c.committed_at, c.next_offset)), (c.committed_at, c.next_offset))
+    want = {}
+    for p, own in offsets.items():
+        low, high = min(own), max(own) + 1
+        start = latest[p][1] if p in latest and low <= latest[p][1] <= high else low
+        want[p] = (start, sum(o >= start for o in own), high)
+    assert got == want
+
+
+def test_unreadable_state_is_an_error(spark, scratch):
+    from streamrelay.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/state")
+    assert table.read() is None
+    spark.createDataFrame([("x",)], "value string").write.text(f"{scratch}/state/version=1")
+    with pytest.raises(Exception, match="(?i)parquet|schema"):
+        table.read()
+
 
 def test_progress_becomes_metric_samples(spark, scratch):
     from streamrelay.operators.metrics import counter_rates, metric_filter

@@ -44,3 +44,29 @@ def test_forecast_beats_a_flat_mean_on_a_held_out_day(spark, data_root):
         model_err += abs(row.records_forecast - truth)
         flat_err += abs(history[row.topic] / (13 * 24) - truth)
     assert model_err < flat_err
+
+
+def test_future_record_does_not_close_windows(spark, scratch):
+    """Batches in time order, the first with a record stamped a year ahead: nothing within the delay is lost."""
+    from pyspark.sql import functions as F
+
+    from streamrelay.streaming.reports import misdated_stream, throughput_stream
+    from streamrelay.streaming.runner import await_drained
+
+    start, schema = dt.datetime(2026, 3, 2), "topic string, value binary, timestamp timestamp"
+    for batch in range(4):
+        # Made-up traffic: a record a minute, and one that is two hours late in each batch but the first.
+        times = [start + dt.timedelta(hours=6 * batch, minutes=m) for m in range(360)]
+        times += [start + dt.timedelta(days=400)] if batch == 0 else [times[0] - dt.timedelta(hours=2)]
+        rows = [("t", b"x", t) for t in times]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    bound = F.lit(start + dt.timedelta(days=14))
+    drain = {"availableNow": True}
+    await_drained(throughput_stream(records, f"{scratch}/out", f"{scratch}/cp", bound, trigger=drain))
+    await_drained(misdated_stream(records, f"{scratch}/odd", f"{scratch}/cp-odd", bound, trigger=drain))
+    written = spark.read.parquet(f"{scratch}/out").agg(F.sum("records"), F.max("window_start")).first()
+    closed = start + dt.timedelta(hours=24, minutes=-1) - dt.timedelta(hours=4)
+    assert spark.read.parquet(f"{scratch}/odd").count() == 1
+    assert written[0] == 20 * 60 - 1 + 3  # every minute before the watermark, and the late records
+    assert written[1] < closed
