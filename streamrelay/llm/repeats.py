@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamrelay.llm.spans import prefix_sums, window_hash
+from streamrelay.llm.spans import mixed, prefix_sums, window_hash
 from streamrelay.llm.store import written
 
 LENGTH = 200  # bytes of a string that counts as a repeat
@@ -72,10 +72,25 @@ def _batch(columns: list, names: str) -> pa.RecordBatch:
 
 
 def first_digits(texts: DataFrame, length: int) -> DataFrame:
-    """One row per anchor: ``gram``, ``stretch``, and the text's hash and ``run``.
+    """One row per anchor: ``gram``, ``stretch``, the text's hash and ``run``, and ``proved``.
 
-    Two copies of a text prove that all of it repeats, so a task leaves out further ones.
+    Two copies of a text prove that all of it repeats, so a task leaves out further ones.  Likewise two equal
+    stretches prove each other and all further ones; those are marked as ``proved`` and get an anchor of
+    their own, so that however common a passage is, few rows of it meet in one group.
     """
+    names = "gram stretch text_hash n_bytes run proved"
+
+    def batch_of(parts: list) -> pa.RecordBatch:
+        columns = [np.concatenate(c).view(np.int64) for c in zip(*parts, strict=True)]
+        grams, stretches, texts, _, runs = columns
+        order = np.argsort(stretches, kind="stable")
+        ordered = stretches[order]
+        proved = np.zeros(len(order), bool)
+        proved[order[2:]] = ordered[2:] == ordered[:-2]
+        own = mixed((texts + runs * 3)[proved].view(np.uint64))
+        grams = grams.copy()
+        grams[proved] = own.view(np.int64)
+        return _batch([grams, *columns[1:], proved], names)
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copies: dict[int, int] = {}
@@ -91,12 +106,12 @@ def first_digits(texts: DataFrame, length: int) -> DataFrame:
                 parts.append([grams, stretches, np.full(len(runs), name, np.uint64), np.full(len(runs), len(raw)), runs])
                 size += len(runs)
                 if size > 1 << 16:
-                    yield _batch([np.concatenate(c).view(np.int64) for c in zip(*parts, strict=True)], "gram stretch text_hash n_bytes run")
+                    yield batch_of(parts)
                     parts, size = [], 0
             if parts:
-                yield _batch([np.concatenate(c).view(np.int64) for c in zip(*parts, strict=True)], "gram stretch text_hash n_bytes run")
+                yield batch_of(parts)
 
-    return texts.mapInArrow(order, "gram long, stretch long, text_hash long, n_bytes long, run long")
+    return texts.mapInArrow(order, "gram long, stretch long, text_hash long, n_bytes long, run long, proved boolean")
 
 
 def repeated_windows(stretches: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,11 +163,11 @@ def repeated_runs(docs: DataFrame, text_col: str = "text", length: int = LENGTH)
         digits.withColumn("turn", F.row_number().over(same.orderBy("text_hash", "run")))
         .withColumn("n_stretch", F.count("*").over(same))
         .withColumn("n_gram", F.count("*").over(Window.partitionBy("gram")))
-        .where("n_gram > 1")
+        .where("n_gram > 1 or proved")
     )
-    unsure = F.when((F.col("n_gram") > F.col("n_stretch")) & (F.col("turn") == 1), F.struct("gram", "run"))
+    unsure = F.when(~F.col("proved") & (F.col("n_gram") > F.col("n_stretch")) & (F.col("turn") == 1), F.struct("gram", "run"))
     found = digits.groupBy("text_hash", "n_bytes").agg(
-        F.collect_list(F.when(F.col("n_stretch") > 1, F.col("run"))).alias("runs"), F.collect_list(unsure).alias("unsure")
+        F.collect_list(F.when(F.col("proved") | (F.col("n_stretch") > 1), F.col("run"))).alias("runs"), F.collect_list(unsure).alias("unsure")
     )
     found = written(found, "anchors")
 
