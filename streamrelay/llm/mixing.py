@@ -62,7 +62,7 @@ def balanced_rates(histogram: DataFrame, targets: DataFrame) -> DataFrame:
 
     A Newton step that would leave the interval known to hold a tilt is replaced by its middle.
     """
-    scale = F.col("source_size") / F.col("docs")  # the mean size, so tilts are of order one
+    scale = F.greatest("source_size", F.lit(1)) / F.col("docs")  # the mean size, so tilts are of order one
     counts = histogram.groupBy("source").agg(F.sum("n").alias("docs"))
     full = F.col("target") >= F.col("source_size") * MAX_COPIES
     state = _by_source(targets, counts).select(

@@ -31,6 +31,7 @@ MIN_SHARE = 0.005  # and their share of all toxic ones
 EXPLAINED_BY = 3  # stems after which a toxic document asks for no further one
 CLEAN_COST = 5  # toxic documents a stem must explain for each clean one that has it
 MIN_ODDS = 30.0  # how much commoner a stem must be among toxic documents
+HELD_STEMS = 100_000  # stems a task counts before it passes the counts on
 MAX_STEMS = 5_000  # candidate stems weighed against each other
 
 # Closed word classes in English, German, French and Spanish.
@@ -143,15 +144,21 @@ class Model:
 def _stem_counts(rows: DataFrame) -> DataFrame:
     """In how many toxic and clean documents each stem occurs."""
 
+    def counted_so_far(toxic: Counter, clean: Counter) -> pa.RecordBatch:
+        known = list(toxic | clean)
+        columns = [pa.array(known, pa.binary()), *(pa.array([c[s] for s in known], pa.int64()) for c in (toxic, clean))]
+        return pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "clean"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1), strict=True):
                 words = set(WORD.findall((text.as_py() or "").encode().lower()))
                 (toxic if label.as_py() else clean).update({s for w in words for s in stems_of(w)})
-        known = list(toxic | clean)
-        columns = [pa.array(known, pa.binary()), *(pa.array([c[s] for s in known], pa.int64()) for c in (toxic, clean))]
-        yield pa.RecordBatch.from_arrays(columns, ["stem", "toxic", "clean"])
+                if len(toxic) + len(clean) > HELD_STEMS:
+                    yield counted_so_far(toxic, clean)
+                    toxic, clean = Counter(), Counter()
+        yield counted_so_far(toxic, clean)
 
     counted = rows.mapInArrow(count, "stem binary, toxic long, clean long")
     return counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
