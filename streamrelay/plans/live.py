@@ -64,7 +64,7 @@ def throughput_stream_watermarked(spark: SparkSession, folder: str, delay: str =
     out = work_dir(spark, "throughput_stream")
     records = stream_table(spark, folder, "topic_records")
     end = utc_timestamp(SPAN_END)
-    await_drained(rp.throughput_stream(records, f"{out}/windows", f"{out}/checkpoint", end, delay=delay, trigger=DRAIN))
+    await_drained(rp.throughput_stream(records, f"{out}/windows", f"{out}/checkpoint", delay=delay, not_after=end, trigger=DRAIN))
     await_drained(rp.misdated_stream(records, f"{out}/misdated", f"{out}/misdated-checkpoint", end, trigger=DRAIN))
     return spark.read.parquet(f"{out}/windows").select(
         "topic", "window_start", "records", "bytes", "records_per_s", "bytes_per_s"

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from streamrelay.sources.versioned import read_if_written
 
 
 class ChangeLogTable:
@@ -33,11 +34,8 @@ class ChangeLogTable:
 
     def read(self) -> DataFrame | None:
         """The current report: for each key (NULL is a key value), its row from the latest batch."""
-        try:
-            log = self.spark.read.parquet(self.root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # a table that is there but cannot be read is not an empty one
+        log = read_if_written(self.spark, self.root)
+        if log is None:
             return None
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(

@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files below ``path``; None where there is no folder or no file yet.
+
+    Files that are there but cannot be read are an error, never an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and files.isEmpty():
+            return None
+        raise
+
 
 class VersionedTable:
     """Numbered full versions of a small table under ``root``."""
@@ -23,12 +38,7 @@ class VersionedTable:
         self.schema = schema
 
     def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # a table that is there but cannot be read is not an empty one
-            return None
+        return read_if_written(self.spark, self.root)
 
     def latest_version(self, below: int | None = None) -> int | None:
         df = self._all()
@@ -57,9 +67,4 @@ class VersionedTable:
 
     def read_exact(self, version: int) -> DataFrame | None:
         """Rows of one version, found by its folder alone (no scan of other versions)."""
-        try:
-            return self.spark.read.parquet(f"{self.root}/version={version}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise  # a table that is there but cannot be read is not an empty one
-            return None
+        return read_if_written(self.spark, f"{self.root}/version={version}")

@@ -60,14 +60,17 @@ def metric_filter_stream(samples: DataFrame, path: str, checkpoint: str, trigger
 
 
 def throughput_stream(
-    records: DataFrame, path: str, checkpoint: str, not_after: Column, seconds: int = 15, delay: str = "4 hours", trigger=None
+    records: DataFrame, path: str, checkpoint: str, seconds: int = 15, delay: str = "4 hours",
+    not_after: Column | None = None, trigger=None,
 ) -> StreamingQuery:
     """Records and bytes per topic in tumbling windows over a stream; a window is
     written once the watermark (``delay`` behind the latest event time) passes
     its end, and records arriving after that are dropped.
 
-    Records stamped after ``not_after`` are left to ``misdated_stream``: a single one
+    Records stamped after ``not_after`` (an hour from now, unless given) are left to ``misdated_stream``: a single one
     would move the watermark past everything that is still to come."""
+    if not_after is None:
+        not_after = F.current_timestamp() + F.expr("INTERVAL 1 HOUR")
     records = records.where(F.col("timestamp") <= not_after)
     window = F.window("timestamp", f"{seconds} seconds")
     agg = (

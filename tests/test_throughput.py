@@ -63,7 +63,7 @@ def test_future_record_does_not_close_windows(spark, scratch):
     records = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
     bound = F.lit(start + dt.timedelta(days=14))
     drain = {"availableNow": True}
-    await_drained(throughput_stream(records, f"{scratch}/out", f"{scratch}/cp", bound, trigger=drain))
+    await_drained(throughput_stream(records, f"{scratch}/out", f"{scratch}/cp", not_after=bound, trigger=drain))
     await_drained(misdated_stream(records, f"{scratch}/odd", f"{scratch}/cp-odd", bound, trigger=drain))
     written = spark.read.parquet(f"{scratch}/out").agg(F.sum("records"), F.max("window_start")).first()
     closed = start + dt.timedelta(hours=24, minutes=-1) - dt.timedelta(hours=4)
