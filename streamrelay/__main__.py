@@ -48,7 +48,16 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     rel.add_argument("--checkpoint", required=True)
     rel.add_argument("--bounded", action="store_true", help="keep at most 100 characters after the prefix")
     rel.add_argument("--once", action="store_true", help="process what is there now, then stop")
+    rel.add_argument("--interval", default="10 seconds", help="time between micro-batches, each a checkpoint")
+    rel.add_argument("--group", help="consumer group: start at its positions and publish new ones after each batch")
+    rel.add_argument("--offsets", help="table (a folder) of the groups' positions; needed with --group")
+    rel.add_argument("--partitions", type=int, help="partitions of a Kafka source topic; needed there with --group")
     args = parser.parse_args(argv)
+    if args.command == "relay" and args.group:
+        if not args.offsets:
+            parser.error("--group needs --offsets")
+        if args.source_servers and not args.partitions:
+            parser.error("--group on a Kafka source needs --partitions")
 
     from streamrelay.plans.registry import jobs
 
@@ -72,14 +81,21 @@ def main(argv: list[str] | None = None, spark=None) -> int:
 
     from streamrelay.operators.relay import RELAY_SELECT, RELAY_SELECT_BOUNDED
     from streamrelay.sources.topics import topic_source
-    from streamrelay.streaming.relay import sql_insert_select
+    from streamrelay.streaming.relay import group_source, relay_and_commit, sql_insert_select
     from streamrelay.streaming.runner import DRAIN
 
     select = RELAY_SELECT_BOUNDED if args.bounded else RELAY_SELECT
-    query = sql_insert_select(
-        spark, topic_source(spark, _topic(args, "source")), _topic(args, "sink"), args.checkpoint, select,
-        trigger=DRAIN if args.once else None, query_name="relay",
-    )
+    trigger = DRAIN if args.once else {"processingTime": args.interval}
+    source, sink = _topic(args, "source"), _topic(args, "sink")
+    if args.group:
+        stream = group_source(spark, source, args.offsets, args.group, args.checkpoint, args.partitions)
+        query = relay_and_commit(
+            spark, stream, source.name, sink, args.offsets, args.group, args.checkpoint, select, trigger=trigger
+        )
+    else:
+        query = sql_insert_select(
+            spark, topic_source(spark, source), sink, args.checkpoint, select, trigger=trigger, query_name="relay"
+        )
     query.awaitTermination()
     return 0
 

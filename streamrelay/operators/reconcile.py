@@ -3,6 +3,10 @@
 Texts are compared through their SHA-256 digests, computed where the rows are
 read, so shuffles carry 64-character digests instead of payloads of up to
 megabytes.
+
+Joins of records with one row per digest write the latter out first.  Adaptive
+execution splits a very common text over many tasks only where both sides of a join
+come straight from a shuffle, which an aggregation in the same plan prevents.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import types as T
 
 from streamrelay.functions.text import decode_utf8, is_utf8, relayed_value, sha256_hex
 from streamrelay.operators.sequence import CHUNK, runs, with_chunk_partitioning
+from streamrelay.session import written
 
 # A NULL text groups under this digest placeholder, which no SHA-256 hex can equal.
 NULL_DIGEST = "null"
@@ -62,18 +67,22 @@ def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
+def _first_seen(expected: DataFrame) -> DataFrame:
+    """The earliest source timestamp of each text."""
+    return written(expected.groupBy("d").agg(F.min("timestamp").alias("_src_ts")), "first-seen")
+
+
 def relay_latency(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Per sink record whose text was expected: ms from the earliest source record
     with that text to the sink record."""
-    first_seen = expected.groupBy("d").agg(F.min("timestamp").alias("_src_ts"))
-    joined = actual.join(first_seen, "d")
+    joined = actual.join(_first_seen(expected), "d")
     latency = F.floor((F.unix_micros("timestamp") - F.unix_micros("_src_ts")) / F.lit(1000)).cast("long")
     return joined.select("partition", "offset", latency.alias("latency_ms"))
 
 
 def unrelayed_ranges(expected: DataFrame, actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     """Per partition, maximal offset runs of records whose relayed text never reached the sink."""
-    seen = actual.select("d").distinct().withColumn("_seen", F.lit(True))
+    seen = written(actual.select("d").distinct().withColumn("_seen", F.lit(True)), "seen")
     flagged = expected.join(seen, "d", "left").withColumn("_missing", F.col("_seen").isNull())
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
     # Partitioned once by (partition, chunk); the run windows and their per-chunk
@@ -124,7 +133,7 @@ def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
     back, not from a window over each digest, so a text repeated millions of
     times is spread by the join's skew handling instead of landing in one task.
     """
-    first = actual.groupBy("partition", "d").agg(F.min("offset").alias("_first"))
+    first = written(actual.groupBy("partition", "d").agg(F.min("offset").alias("_first")), "first-offsets")
     flagged = actual.join(first, ["partition", "d"]).withColumn("_again", F.col("offset") > F.col("_first"))
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
     staged = with_chunk_partitioning(flagged.select("partition", "offset", "_first", "_again"), ["partition"], chunk)
@@ -140,8 +149,7 @@ def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:
 def latency_by_hour(expected: DataFrame, actual: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Relay latency per sink partition and UTC hour of the sink record: matched
     records, mean, approximate p50 and p95, and the largest latency in ms."""
-    first_seen = expected.groupBy("d").agg(F.min("timestamp").alias("_src_ts"))
-    matched = actual.join(first_seen, "d").select(
+    matched = actual.join(_first_seen(expected), "d").select(
         "partition",
         F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)).cast("long") * F.lit(3_600_000_000)).alias("hour_start"),
         F.floor((F.unix_micros("timestamp") - F.unix_micros("_src_ts")) / F.lit(1000)).cast("long").alias("ms"),

@@ -85,11 +85,13 @@ def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFram
     over ``limit`` bytes.  ``jobs`` holds job_id, job_name, source_topic and
     projection for each job (the job catalogue is configuration-sized).
 
-    Each job is one aggregation over its topic's records (the topic filter
-    reaches the scan), so the cost is one pass over a topic per job deployed on it.
+    Each different projection of a topic is measured once, as a scalar subquery; the
+    optimizer merges those over one topic into a single scan.
     """
-    results = []
+    measures: dict[tuple[str, str], Column] = {}
     for job in jobs:
+        if (job["source_topic"], job["projection"]) in measures:
+            continue
         if not job["projection"].lstrip().upper().startswith("SELECT"):
             raise ValueError(f"job {job['job_name']}: a projection must be a SELECT")
         view = source_view_name(job["source_topic"])
@@ -100,20 +102,24 @@ def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFram
         encoded = F.to_json(F.struct(*[F.col(c) for c in projected.columns]), {"ignoreNullFields": "false"})
         size = F.octet_length(encoded)
         first = F.col(projected.columns[0])
-        results.append(
-            projected.agg(
+        measured = projected.agg(
+            F.struct(
                 F.count(F.lit(1)).alias("records"),
                 F.count_if(first.isNull()).cast("long").alias("null_values"),
                 F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("output_bytes"),
                 F.count_if(size > F.lit(limit)).cast("long").alias("oversize"),
-            ).select(
-                F.lit(job["job_id"]).cast("long").alias("job_id"),
-                F.lit(job["job_name"]).alias("job_name"),
-                F.lit(job["source_topic"]).alias("source_topic"),
-                "records", "null_values", "output_bytes", "oversize",
-            )
+            ).alias("measured")
         )
-    out = results[0]
-    for df in results[1:]:
-        out = out.unionByName(df)
-    return out
+        measures[job["source_topic"], job["projection"]] = measured.scalar()
+    names = {key: f"m{i}" for i, key in enumerate(measures)}
+    rows = [
+        F.struct(
+            F.lit(job["job_id"]).cast("long").alias("job_id"),
+            F.lit(job["job_name"]).alias("job_name"),
+            F.lit(job["source_topic"]).alias("source_topic"),
+            F.col(names[job["source_topic"], job["projection"]]).alias("measured"),
+        )
+        for job in jobs
+    ]
+    once = spark.range(1).select(*[measure.alias(names[key]) for key, measure in measures.items()])
+    return once.select(F.inline(F.array(*rows))).select("job_id", "job_name", "source_topic", "measured.*")

@@ -119,7 +119,7 @@ def relay_as_group(spark: SparkSession, folder: str, group_id: str = RELAY_GROUP
     off.append_commits(
         opening.select(F.lit(group_id).alias("group_id"), "topic", "partition", F.col("position").alias("next_offset")), table
     )
-    await_drained(relay_and_commit(spark, source, SOURCE_TOPIC, f"{out}/sink", table, group_id, checkpoint, trigger=DRAIN))
+    await_drained(relay_and_commit(spark, source, SOURCE_TOPIC, folder_sink(out), table, group_id, checkpoint, trigger=DRAIN))
     relayed = spark.read.parquet(f"{out}/sink").groupBy("partition").agg(F.count(F.lit(1)).alias("relayed"))
     published = off.latest_commits(spark.read.parquet(table)).select("partition", "next_offset")
     return (

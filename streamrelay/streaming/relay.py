@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamrelay.functions.text import REQUEST_LIMIT_BYTES, cut_prefix, decode_utf8, is_utf8, relay_json
-from streamrelay.operators.offsets import append_commits, commit_offsets, kafka_starting_positions, resume_from_offsets
+from streamrelay.operators.offsets import (
+    append_commits,
+    commit_offsets,
+    kafka_starting_positions,
+    latest_commits,
+    resume_from_offsets,
+    resume_positions,
+)
 from streamrelay.operators.relay import RELAY_SELECT, decode_raw, encode_json, substring_bounded
-from streamrelay.sources.versioned import VersionedTable
-from streamrelay.sources.topics import TopicSpec, named_tables, starting_offsets_json, topic_sink, topic_source
+from streamrelay.sources.tables import SCHEMAS
+from streamrelay.sources.versioned import VersionedTable, read_if_written
+from streamrelay.sources.topics import TopicSpec, kafka_sink_options, named_tables, starting_offsets_json, topic_sink, topic_source
 from streamrelay.streaming.runner import DRAIN, await_drained
 
 
@@ -176,11 +184,31 @@ def resumed_source(spark: SparkSession, spec: TopicSpec, positions: DataFrame, c
     return resume_from_offsets(topic_source(spark, spec), positions)
 
 
+def group_source(
+    spark: SparkSession, spec: TopicSpec, offsets_table: str, group_id: str, checkpoint: str, partitions: int | None = None
+) -> DataFrame:
+    """The topic as a stream that starts where ``group_id`` stands in ``offsets_table``.
+
+    A partition without a usable position starts at its earliest record.  On Kafka the
+    topic's number of ``partitions`` is needed, as every partition must be given a start.
+    """
+    commits = read_if_written(spark, offsets_table)
+    if commits is None:
+        commits = spark.createDataFrame([], SCHEMAS["group_offsets"])
+    if spec.transport == "kafka":
+        own = latest_commits(commits.where((F.col("group_id") == group_id) & (F.col("topic") == spec.name)))
+        layout = spark.range(partitions).select(F.lit(spec.name).alias("topic"), F.col("id").cast("int").alias("partition"))
+        positions = layout.join(own.select("partition", F.col("next_offset").alias("position")), "partition", "left")
+    else:
+        positions = resume_positions(commits, topic_source(spark, spec, streaming=False), group_id, spec.name)
+    return resumed_source(spark, spec, positions, checkpoint)
+
+
 def relay_and_commit(
     spark: SparkSession,
     source: DataFrame,
     topic: str,
-    output: str,
+    sink: TopicSpec,
     offsets_table: str,
     group_id: str,
     checkpoint: str,
@@ -188,29 +216,38 @@ def relay_and_commit(
     source_name: str = "readings_source",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Relay each micro-batch of ``topic`` to ``output`` and only then append the
+    """Relay each micro-batch of ``topic`` to ``sink`` and only then append the
     group's next offsets to ``offsets_table``.
 
-    The batch's rows go to a folder keyed by batch id (a replay rewrites its
-    own folder).  The commit is computed from what that folder holds and
-    appended afterwards; readers take the latest commit per partition, so a
-    commit appended again by a replay changes nothing.
+    In a folder sink the batch's rows go to a folder keyed by batch id (a replay
+    rewrites its own folder), and the commit is computed from what it holds.  A
+    batch for Kafka is kept until its commit is computed, so the source is read
+    once; a replay sends it again.  Readers take the latest commit per partition,
+    so a commit appended again changes nothing.
     """
     named_tables(spark, {source_name: decode_raw(source)})
     encoded = encode_json(spark.sql(select_sql.format(source=source_name)))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_folder(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(output)
+            .parquet(sink.path)
         )
-        written = batch.sparkSession.read.parquet(f"{output}/batch_id={batch_id}").select("partition", "offset")
+        written = batch.sparkSession.read.parquet(f"{sink.path}/batch_id={batch_id}").select("partition", "offset")
         append_commits(commit_offsets(written, group_id, topic), offsets_table)
 
-    writer = encoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    def send(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.select(F.col("value").cast("binary")).write.format("kafka").options(**kafka_sink_options(sink)).save()
+            append_commits(commit_offsets(batch, group_id, topic), offsets_table)
+        finally:
+            batch.unpersist()
+
+    writer = encoded.writeStream.foreachBatch(send if sink.transport == "kafka" else write_folder).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from streamrelay.operators.reconcile import validate_sink_json
+from streamrelay.operators.reconcile import relay_latency, replay_blocks, unrelayed_ranges, validate_sink_json
 from streamrelay.plans import archive, reconcile
 from streamrelay.sources.tables import read_table
 from tests import brute
@@ -145,3 +145,37 @@ def test_sink_replay_blocks(spark, data_root, folder_name):
             want.add((p, *run))
     got = {tuple(r) for r in reconcile.sink_replay_blocks(spark, folder).collect()}
     assert got == want and len(want) > 0
+
+
+@pytest.fixture()
+def small_tasks(spark):
+    """Settings under which a few hundred kilobytes count as a skewed partition."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+    }
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key in conf:
+        spark.conf.unset(key)
+
+
+def test_a_very_common_text_is_split_over_tasks(spark, small_tasks):
+    # 19 of 20 records share one text.
+    n = 200_000
+    text = F.when(F.col("id") % 20 == 0, F.sha2(F.col("id").cast("string"), 256)).otherwise(F.sha2(F.lit("same"), 256))
+    rows = spark.range(0, n, 1, 8).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), text.alias("d")
+    )
+    late = relay_latency(rows, rows)
+    missing, again = unrelayed_ranges(rows, rows.where("offset < 1000")), replay_blocks(rows)
+    # Text 1 is the common one's first; every twentieth text is its own first.
+    assert late.agg(F.count("*"), F.sum("latency_ms")).first() == (n, sum((i - 1) * 1000 for i in range(n) if i % 20))
+    assert missing.agg(F.count("*"), F.sum("records")).first() == (n // 20 - 50, n // 20 - 50)
+    assert again.agg(F.count("*"), F.sum("records")).first() == (n // 20, n - n // 20 - 1)
+    for result in (late, missing, again):
+        result.collect()
+        assert "SortMergeJoin(skew=true)" in result._jdf.queryExecution().executedPlan().toString()

@@ -194,3 +194,11 @@ def test_relay_job_dry_run(spark, data_root, folder_name):
         want[job.job_id] = (len(outs), sum(t is None for t in outs), sum(sizes), sum(n > 1_572_864 for n in sizes))
     got = {r.job_id: (r.records, r.null_values, r.output_bytes, r.oversize) for r in relay.relay_job_dry_run(spark, folder).collect()}
     assert got == want
+
+
+def test_dry_run_reads_a_topic_once(spark, sf001):
+    measured = relay.relay_job_dry_run(spark, sf001)
+    measured.collect()
+    plan = measured._jdf.queryExecution().optimizedPlan().toString()
+    scans = {line.split("Relation", 1)[1] for line in plan.splitlines() if "Relation" in line}
+    assert len(scans) == len({r.source_topic for r in measured.collect()})

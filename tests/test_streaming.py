@@ -131,7 +131,7 @@ def test_relay_and_commit_publishes_after_write(spark, scratch):
     source = TopicSpec(name="ingest.readings", path=f"{scratch}/source")
     for ids in (range(0, 25), range(25, 50)):
         _rows(spark, ids).write.mode("append").parquet(source.path)
-        q = relay_and_commit(spark, topic_source(spark, source), "ingest.readings", f"{scratch}/out", f"{scratch}/offsets",
+        q = relay_and_commit(spark, topic_source(spark, source), "ingest.readings", TopicSpec("out", path=f"{scratch}/out"), f"{scratch}/offsets",
                              "relay-test", f"{scratch}/cp", trigger=DRAIN)
         await_drained(q)
     written = Counter((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{scratch}/out").collect())
@@ -223,7 +223,7 @@ def test_relay_and_commit_replay_changes_nothing(spark, scratch):
     _rows(spark, range(0, 36)).write.parquet(source.path)
 
     def run():
-        q = relay_and_commit(spark, topic_source(spark, source), "ingest.readings", f"{scratch}/out", f"{scratch}/offsets",
+        q = relay_and_commit(spark, topic_source(spark, source), "ingest.readings", TopicSpec("out", path=f"{scratch}/out"), f"{scratch}/offsets",
                              "relay-test", f"{scratch}/cp", trigger=DRAIN)
         await_drained(q)
 
