@@ -5,6 +5,9 @@ certain remainder.  The cut depends on the lines around it alone, so a passage c
 another document, at whatever line, is cut in the same places.  Chunks that occur more than
 once are kept at their first place and removed everywhere else, after their bytes are
 compared.
+
+Repeated chunks grow with the corpus, so they are never broadcast: all joins are merge joins,
+whatever the size.
 """
 
 from __future__ import annotations
@@ -52,11 +55,11 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct(F.col("key.id"), F.col("key.text_hash"), F.col("at"))
     firsts = hashed.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     firsts = written(firsts.where("first <> last").select("hash", "first"), "firsts")
-    repeats = written(hashed.join(firsts, "hash").withColumn("is_first", place == F.col("first")), "repeats")
+    repeats = written(hashed.join(firsts.hint("merge"), "hash").withColumn("is_first", place == F.col("first")), "repeats")
     kept = repeats.where("is_first").select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
-    copies = repeats.where("not is_first").join(written(kept, "kept"), "hash").where("chunk = kept")
+    copies = repeats.where("not is_first").join(written(kept, "kept").hint("merge"), "hash").where("chunk = kept")
     removed = copies.groupBy("key.id", "key.text_hash").agg(F.collect_set("at").alias("removed"))
-    removed = written(removed, "removed").alias("r")
+    removed = written(removed, "removed").alias("r").hint("merge")
 
     text = F.col(f"d.{text_col}")
     same = F.col(f"d.{id_col}").eqNullSafe(F.col("r.id")) & (F.xxhash64(text) == F.col("r.text_hash"))
