@@ -202,16 +202,14 @@ def stalled_consumers(
 ) -> DataFrame:
     """Per key: the last committed position, since when it has not moved, how many
     records wait at or after it, and whether it is stalled."""
-    distinct = distinct_commits(commits)
-    order = F.struct("committed_at", "next_offset")
-    last = distinct.groupBy(*KEY).agg(F.max(order).alias("_last"))
-    with_last = distinct.join(last, KEY)
-    moved = with_last.where(F.col("next_offset") != F.col("_last.next_offset")).groupBy(*KEY).agg(
-        F.max(order).alias("_moved")
+    order = ["committed_at", "next_offset"]
+    day = bucket_index(F.col("committed_at"), 86_400)
+    commits_before = previous_row(distinct_commits(commits), KEY, order, day, ["next_offset"])
+    moved = ~F.col("next_offset").eqNullSafe(F.col("_prev.next_offset"))
+    state = commits_before.groupBy(*KEY).agg(
+        F.max(F.struct(*order)).alias("_last"), F.max(F.when(moved, F.col("committed_at"))).alias("unchanged_since")
     )
-    trailing = with_last.join(moved, KEY, "left").where(F.col("_moved").isNull() | (order > F.col("_moved")))
-    since = trailing.groupBy(*KEY).agg(F.min("committed_at").alias("unchanged_since"))
-    state = last.join(since, KEY).select(
+    state = state.select(
         *KEY,
         F.col("_last.next_offset").alias("last_offset"),
         "unchanged_since",
