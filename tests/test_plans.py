@@ -41,6 +41,11 @@ def exchange_inputs(df) -> list[list[str]]:
     ids=lambda f: f.__name__,
 )
 def test_no_payload_in_any_shuffle(spark, sf001, job):
-    shuffles = exchange_inputs(job(spark, sf001))
+    # Plan the joins as for tables too large to broadcast, so that their shuffles show.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = exchange_inputs(job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffles, "expected at least one shuffle"
     assert all("value" not in cols for cols in shuffles), shuffles
