@@ -1,12 +1,10 @@
-"""Removing multi-line chunks that repeat across documents.
+"""Removing passages of several lines that repeat across documents.
 
-A document's lines are cut into chunks where a rolling hash of the latest two lines has a
-certain remainder.  The cut depends on the lines around it alone, so a passage copied into
-another document, at whatever line, is cut in the same places.  Chunks that occur more than
-once are kept at their first place and removed everywhere else, after their bytes are
-compared.
+Any two lines in a row form a pair, and pairs overlap, so a passage of two or more lines is
+covered by its own pairs alone: it is found whole, wherever it stands and whatever is around it.
+Pairs that occur more than once are kept at their first place, and the lines of all other places go.
 
-Repeated chunks grow with the corpus, so they are never broadcast: all joins are merge joins,
+Repeated pairs grow with the corpus, so they are never broadcast: all joins are merge joins,
 whatever the size.
 """
 
@@ -17,53 +15,51 @@ from pyspark.sql import functions as F
 
 from streamrelay.session import written
 
-MEAN_LINES = 3  # average length of a chunk
 
-# While texts are in chunks each line has a mark before it, which tells where chunks start.
-START, INNER = "|", " "
+def text_lines(text: Column) -> Column:
+    """A text as an array of its lines, each with the blank lines after it; joined by line breaks it is the text again."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
-def marked_chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """A text as an array of its chunks, each line after a mark; ``unmarked`` of them joined is the text again."""
-    lines = F.split(text, "\n")
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    before = F.slice(F.concat(F.array(F.lit(0), F.lit(0)), hashes), 1, F.size(lines))
-    rolling = F.zip_with(before, F.slice(F.concat(F.array(F.lit(0)), hashes), 1, F.size(lines)), lambda a, b: F.xxhash64(a, b))
-    starts = F.zip_with(
-        lines, rolling, lambda line, h: F.concat(F.when(F.pmod(h, F.lit(mean_lines)) == 0, START).otherwise(INNER), line)
-    )
-    return F.split(F.array_join(starts, "\n"), rf"\n(?=\{START})")
+def pairs(text: Column) -> Column:
+    """The SHA-256 of each line and the next one, with the blank lines between them; null where the first is blank."""
+    lines = text_lines(text)
 
+    def pair(line: Column, after: Column) -> Column:
+        both = F.concat(line, F.lit("\n"), F.substring_index(after, "\n", 1))
+        return F.when(F.rlike(line, F.lit(r"\S")), F.unhex(F.sha2(both, 256)))
 
-def unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, rf"(^|\n)[{START}{INNER}]", "$1")
+    # The last line has no next one, so its pair is null as well.
+    return F.zip_with(lines, F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1))), pair)
 
 
-def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` with each repeated chunk of several lines removed from all but its first place.
+def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each repeated passage of two or more lines removed from all but its first place.
 
-    The first place is the one with the smallest id, then position.  Chunks of one line, and chunks
-    of white space only, always stay.  All columns stay as they are but for the text; a text that loses all its
-    chunks becomes empty, a null text stays null.  Rows that repeat both id and text count as one
-    document and are treated alike.
+    The first place is the one with the smallest id, then position.  Blank lines don't count as lines; those
+    after a removed line go with it.  A line that repeats without a neighbour always stays, however long it is.
+    All columns stay as they are but for the text; a text that loses all its lines becomes empty, a null text
+    stays null.  Rows that repeat both id and text count as one document and are treated alike.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-    places = docs.select(key.alias("key"), F.posexplode(marked_chunks(F.col(text_col), mean_lines)).alias("at", "chunk"))
-    body = F.substring("chunk", 2, 1 << 30)  # the first mark differs at the start of a text
-    places = places.select("key", "at", body.alias("chunk")).where(F.contains("chunk", F.lit("\n")) & F.rlike("chunk", F.lit(r"\n?[^\s]")))
-    hashed = places.select("key", "at", F.xxhash64("chunk").alias("hash"), "chunk")
-    place = F.struct(F.col("key.id"), F.col("key.text_hash"), F.col("at"))
-    firsts = hashed.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = written(firsts.where("first <> last").select("hash", "first"), "firsts")
-    repeats = written(hashed.join(firsts.hint("merge"), "hash").withColumn("is_first", place == F.col("first")), "repeats")
-    kept = repeats.where("is_first").select("hash", F.col("chunk").alias("kept")).dropDuplicates(["hash"])
-    copies = repeats.where("not is_first").join(written(kept, "kept").hint("merge"), "hash").where("chunk = kept")
-    removed = copies.groupBy("key.id", "key.text_hash").agg(F.collect_set("at").alias("removed"))
+    place = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col("at"))
+    places = docs.select(id_col, text_col, F.posexplode(pairs(F.col(text_col))).alias("at", "pair")).where("pair is not null")
+    places = places.select("pair", place.alias("place"))
+    firsts = places.groupBy("pair").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    firsts = written(firsts.where("first <> last").select("pair", "first"), "firsts")
+    copies = written(places.join(firsts.hint("merge"), "pair").where("place <> first").select("place.*"), "copies")
+    removed = copies.groupBy("id", "text_hash").agg(F.collect_set("at").alias("removed"))
     removed = written(removed, "removed").alias("r").hint("merge")
 
     text = F.col(f"d.{text_col}")
     same = F.col(f"d.{id_col}").eqNullSafe(F.col("r.id")) & (F.xxhash64(text) == F.col("r.text_hash"))
-    left = F.filter(marked_chunks(text, mean_lines), lambda _, i: ~F.array_contains("r.removed", i))
-    text = F.when(F.col("r.removed").isNull(), text).otherwise(unmarked(F.array_join(left, "\n")))
+
+    def left(lines: Column) -> Column:
+        gone = F.concat("r.removed", F.transform("r.removed", lambda at: at + 1))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
+
+    # As a lambda's argument the lines are split once, not once for each line.
+    cut = F.get(F.transform(F.array(text_lines(text)), left), F.lit(0))
+    text = F.when(F.col("r.removed").isNull(), text).otherwise(cut)
     columns = [text.alias(c) if c == text_col else F.col(f"d.`{c}`") for c in docs.columns]
     return docs.alias("d").join(removed, same, "left").select(columns)

@@ -97,10 +97,30 @@ def test_copied_passages_go_wherever_they_stand(spark):
     for i, text in got:
         if i and 1 < i < 6:
             lines = dict(texts)[i].split("\n")
-            assert sum(p in text.split("\n") for p in passage) < 12  # the ends may share a chunk with other lines
+            assert not set(passage) & set(text.split("\n"))
             assert [x for x in lines if x not in passage] == [x for x in text.split("\n") if x not in passage]
 
 
+def test_short_passages_match_brute_force(spark):
+    rng = random.Random(9)
+    # Made-up lines, few enough that many runs of two and more of them repeat.
+    texts = [(i, "\n".join(f"line {rng.randrange(25)}" for _ in range(rng.randint(1, 12)))) for i in range(60)]
+    seen, want = set(), {}
+    for i, text in texts:
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            gone |= {at, at + 1} if pair in seen else set()
+            seen.add(pair)
+        want[i] = "\n".join(x for at, x in enumerate(lines) if at not in gone)
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(corpus(spark, texts)).collect()} == want
+
+
+def test_blank_lines_are_no_lines_of_a_passage(spark):
+    texts = [(1, "a\n\n\n\nb\nc"), (2, "x\n\na\n\n\n\nb\n\ny"), (3, "a\n\nz"), (4, "q\na\n"), (5, "\n\nb\nc\n \n")]
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(corpus(spark, texts)).collect()}
+    assert got == {1: texts[0][1], 2: "x\n\ny", 3: texts[2][1], 4: texts[3][1], 5: "\n"}
+
+
 @pytest.mark.parametrize("job", [simhash.near_duplicates, simhash.one_per_group, line_chunks.drop_repeated_chunks, repeats.drop_repeats])
 def test_empty_table(spark, job):
     assert job(corpus(spark, []).where(F.lit(False))).count() == 0
