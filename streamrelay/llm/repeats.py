@@ -10,7 +10,8 @@ after each pass only groups that still have several members go on:
 2. The second digit is the whole stretch of text that an anchor's windows cover.  Where stretches are equal, all
    their windows repeat.
 3. What is left are stretches that share an anchor but differ somewhere, as at the ends of a
-   copied passage.  Their windows are ordered one by one.
+   copied passage.  Their windows are compared one by one: a task takes whole anchors with few stretches,
+   while windows around crowded anchors are counted as rows of their own, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from streamrelay.session import written
 LENGTH = 200  # bytes of a string that counts as a repeat
 GRAM = 24  # bytes of an anchor
 GROUP_BYTES = 1 << 20  # stretches ordered at once
+CROWDED = 1_000  # stretches of one anchor from which on no task takes them all
+BATCH_WINDOWS = 1 << 18  # windows around crowded anchors compared within a task
 
 # Windows that start side by side are one number, a "run": first start * RUN + number of starts.
 # A run has at most as many starts as a window has places for an anchor, so lengths up to RUN work.
@@ -128,6 +131,12 @@ def repeated_windows(stretches: list[bytes], length: int) -> tuple[np.ndarray, n
     return owner[twice], offset[twice]
 
 
+def _joined(owner: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in sorted (owner, offset) pairs a row of neighbours begins, and how many there are."""
+    fresh = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(offset) != 1)]) if len(owner) else owner
+    return fresh, np.diff(np.r_[fresh, len(owner)])
+
+
 def _order_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows, from stretches that come sorted by anchor."""
     held: dict[tuple, bytes] = {}
@@ -136,8 +145,7 @@ def _order_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     def found() -> pa.RecordBatch:
         places = list(held)
         owner, offset = repeated_windows(list(held.values()), length)
-        fresh = np.flatnonzero(np.r_[True, (np.diff(owner) != 0) | (np.diff(offset) != 1)]) if len(owner) else owner
-        counts = np.diff(np.r_[fresh, len(owner)])
+        fresh, counts = _joined(owner, offset)
         names = np.array([p[:2] for p in places], np.int64)[owner[fresh]]
         starts = np.array([p[2] // RUN for p in places], np.int64)[owner[fresh]] + offset[fresh]
         return _batch([names[:, 0], names[:, 1], starts * RUN + counts], "text_hash n_bytes run")
@@ -154,43 +162,98 @@ def _order_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         yield found()
 
 
+PIECES = "gram long, text_hash long, n_bytes long, run long, stretch binary, window long, times long"
+
+
+def _crowded_windows(stretches: list[tuple], length: int) -> pa.RecordBatch:
+    """The windows of (gram, text hash, size, run, bytes) as rows of PIECES.
+
+    Windows that several of these stretches have are known to repeat.  Their places are joined to runs with ``times`` 0,
+    and one row with ``times`` 2 stands for them all, so that few rows of a common window are left to count.
+    """
+    grams, names, sizes, runs, pieces = zip(*stretches, strict=True)
+    n = np.array([len(p) - length + 1 for p in pieces])
+    owner = np.repeat(np.arange(len(n)), n)
+    offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    hashes = []
+    for piece, count in zip(pieces, n, strict=True):
+        at = np.arange(count)
+        hashes.append(window_hash(prefix_sums(np.frombuffer(piece, np.uint8)), at, at + length))
+    windows, gram = np.concatenate(hashes).view(np.int64), np.array(grams, np.int64)[owner]
+    order = np.lexsort((windows, gram))
+    first = np.r_[True, (np.diff(windows[order]) != 0) | (np.diff(gram[order]) != 0)]
+    times = np.diff(np.r_[np.flatnonzero(first), len(order)])
+    single = order[first]
+    twice = np.sort(order[np.repeat(times, times) > 1])
+    fresh, counts = _joined(owner[twice], offset[twice])
+    rows = np.r_[single, twice[fresh]]
+    starts = np.array(runs, np.int64)[owner[rows]] // RUN + offset[rows]
+    found = starts * RUN + np.r_[np.ones(len(single), np.int64), counts]
+    times = np.r_[np.minimum(times, 2), np.zeros(len(fresh), np.int64)]
+    columns = [gram[rows], np.array(names, np.int64)[owner[rows]], np.array(sizes, np.int64)[owner[rows]], found]
+    return _batch([*columns, pa.nulls(len(rows), pa.binary()), windows[rows], times], "gram text_hash n_bytes run stretch window times")
+
+
+def _cut_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The unsure stretches of texts as rows of PIECES: whole, or as windows where their anchor is crowded."""
+    done, crowded, size = set(), [], 0
+    for batch in batches:
+        for text, name, n_bytes, places in zip(*batch.columns, strict=True):
+            if (key := (name.as_py(), n_bytes.as_py())) in done:
+                continue
+            done.add(key)
+            raw = text.as_py().encode()
+            few = []
+            for p in places.as_py():
+                start, count = divmod(p["run"], RUN)
+                row = (p["gram"], *key, p["run"], raw[start : start + count + length - 1])
+                if p["crowded"]:
+                    crowded.append(row)
+                    size += count
+                else:
+                    few.append(row)
+            if few:
+                none = pa.nulls(len(few), pa.int64())
+                yield _batch([*zip(*few, strict=True), none, none], "gram text_hash n_bytes run stretch window times")
+            if size > BATCH_WINDOWS:
+                yield _crowded_windows(crowded, length)
+                crowded, size = [], 0
+    if crowded:
+        yield _crowded_windows(crowded, length)
+
+
 def repeated_runs(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """For each distinct text with repeats, by ``text_hash`` and ``n_bytes``: the ``runs`` of windows that repeat."""
+    """For each distinct text with repeats, by ``text_hash`` and ``n_bytes``: the ``runs`` of windows that repeat.
+
+    However many rows share an anchor, a stretch or a window, they are only counted and joined to their count, which
+    Spark can spread over tasks; the joined tables grow with the corpus, so all these joins are merge joins.
+    """
+    name = ["text_hash", "n_bytes"]
     texts = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
-    digits = first_digits(texts, length).repartition("gram")
-    same = Window.partitionBy("gram", "stretch")
-    digits = (
-        digits.withColumn("turn", F.row_number().over(same.orderBy("text_hash", "run")))
-        .withColumn("n_stretch", F.count("*").over(same))
-        .withColumn("n_gram", F.count("*").over(Window.partitionBy("gram")))
-        .where("n_gram > 1 or proved")
-    )
-    unsure = F.when(~F.col("proved") & (F.col("n_gram") > F.col("n_stretch")) & (F.col("turn") == 1), F.struct("gram", "run"))
-    found = digits.groupBy("text_hash", "n_bytes").agg(
-        F.collect_list(F.when(F.col("proved") | (F.col("n_stretch") > 1), F.col("run"))).alias("runs"), F.collect_list(unsure).alias("unsure")
-    )
-    found = written(found, "anchors")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = set()
-        for batch in batches:
-            for text, name, n_bytes, places in zip(*batch.columns, strict=True):
-                if (key := (name.as_py(), n_bytes.as_py())) in done:
-                    continue
-                done.add(key)
-                raw = text.as_py().encode()
-                rows = [(p["gram"], *key, p["run"], p["run"] // RUN, p["run"] % RUN) for p in places.as_py()]
-                grams, names, sizes, runs, starts, counts = zip(*rows, strict=True)
-                pieces = [raw[a : a + n + length - 1] for a, n in zip(starts, counts, strict=True)]
-                yield _batch([grams, names, sizes, runs, pieces], "gram text_hash n_bytes run stretch")
+    digits = written(first_digits(texts, length), "anchors")
+    rest = digits.where("not proved").drop("proved")
+    shared = rest.groupBy("gram").agg(F.count("*").alias("n_gram"), (F.min("stretch") != F.max("stretch")).alias("differ"))
+    members = written(rest.join(written(shared.where("n_gram > 1"), "shared").hint("merge"), "gram"), "members")
+    place = F.struct(*name, "run")
+    equal = members.groupBy("gram", "stretch").agg(F.count("*").alias("n_stretch"), F.min(place).alias("first"))
+    members = members.join(written(equal, "stretches").hint("merge"), ["gram", "stretch"])
+    unsure = F.when(F.col("differ") & (place == F.col("first")), F.struct("gram", "run", (F.col("n_gram") > CROWDED).alias("crowded")))
+    members = members.select(*name, F.when(F.col("n_stretch") > 1, F.col("run")).alias("run"), unsure.alias("unsure"))
+    proved = digits.where("proved").select(*name, "run", F.lit(None).cast(members.schema["unsure"].dataType).alias("unsure"))
+    found = members.unionByName(proved).groupBy(name).agg(F.collect_list("run").alias("runs"), F.collect_set("unsure").alias("unsure"))
+    found = written(found, "found")
 
     named = texts.select("text", F.xxhash64("text").alias("text_hash"), F.octet_length("text").cast("long").alias("n_bytes"))
-    unsure = named.join(found.where("size(unsure) > 0").drop("runs"), ["text_hash", "n_bytes"]).select("text", "text_hash", "n_bytes", "unsure")
-    stretches = unsure.mapInArrow(cut, "gram long, text_hash long, n_bytes long, run long, stretch binary")
-    ordered = stretches.repartition("gram").sortWithinPartitions("gram")
-    windows = ordered.mapInArrow(lambda b: _order_windows(b, length), "text_hash long, n_bytes long, run long")
-    runs = found.select("text_hash", "n_bytes", F.explode("runs").alias("run")).unionByName(windows)
-    return written(runs.groupBy("text_hash", "n_bytes").agg(F.collect_list("run").alias("runs")), "repeats")
+    unsure = named.join(found.where("size(unsure) > 0").drop("runs"), name).select("text", *name, "unsure")
+    pieces = written(unsure.mapInArrow(lambda b: _cut_stretches(b, length), PIECES), "pieces")
+    few = pieces.where("times is null").select("gram", *name, "run", "stretch").repartition("gram").sortWithinPartitions("gram")
+    windows = few.mapInArrow(lambda b: _order_windows(b, length), "text_hash long, n_bytes long, run long")
+    counts = pieces.where("times > 0").groupBy("gram", "window").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+    crowded = pieces.where("times = 1").join(written(counts, "windows").hint("merge"), ["gram", "window"])
+    runs = found.select(*name, F.explode("runs").alias("run")).unionByName(windows)
+    for more in (pieces.where("times = 0"), crowded):
+        runs = runs.unionByName(more.select(*name, "run"))
+    return written(runs.groupBy(name).agg(F.collect_list("run").alias("runs")), "repeats")
 
 
 CUT_TYPE = "kept binary, n_bytes long, n_removed long, n_spans long"

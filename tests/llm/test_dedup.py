@@ -66,6 +66,27 @@ def test_long_chains_are_one_component(spark):
 
 
 def test_repeated_bytes_match_brute_force(spark, texts):
+    check_repeated_bytes(spark, texts)
+
+
+def test_no_task_takes_all_stretches_of_a_crowded_anchor(spark, texts, monkeypatch):
+    order, most = repeats._order_windows, 8
+
+    def bounded(batches, length):
+        batches = list(batches)
+        counts = Counter(gram for b in batches for gram in b.column(0).to_pylist())
+        assert max(counts.values(), default=0) <= most
+        yield from order(batches, length)
+
+    monkeypatch.setattr(repeats, "_order_windows", bounded)
+    monkeypatch.setattr(repeats, "CROWDED", most, raising=False)
+    rng = random.Random(7)
+    around = lambda: " ".join(f"{rng.randrange(10**6)}" for _ in range(30))
+    passage = around()
+    check_repeated_bytes(spark, [*texts, *((100 + i, f"{around()} {passage} {around()}") for i in range(40))])
+
+
+def check_repeated_bytes(spark, texts):
     length = 100
     docs = corpus(spark, [*texts, (None, texts[1][1])])
     got = Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeats.drop_repeats(docs, length=length).collect())
