@@ -23,7 +23,7 @@ HALF = 12  # words by which passages advance; a passage is two halves
 RANK = 256  # dimensions of the latent space
 POWER_STEPS = 2
 BLOCK_ITEMS = 2_000  # items searched for at once; bounds what every task holds
-MIN_KNOWN = 0.1  # share of a passage's weight that must lie on words of items
+BLOCK_PASSAGES = 1_000  # passages of a text compared at once
 MIN_COSINE = 0.3
 MIN_IN_ORDER = 0.6  # share of an item's words that a document must have in order
 MIN_ANSWER = 0.5  # and of its answer's words
@@ -108,9 +108,9 @@ def latent_space(rows: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.n
 class Index:
     """Items in the latent space, ready to be looked for in documents."""
 
-    def __init__(self, items: list[Item], vocabulary: Vocabulary, weights: np.ndarray, unknown: float, basis: np.ndarray):
-        self.items, self.vocabulary, self.unknown = items, vocabulary, unknown
-        self.weights = np.append(weights, 0.0)  # the last entry stands for words of no item
+    def __init__(self, items: list[Item], vocabulary: Vocabulary, weights: np.ndarray, basis: np.ndarray):
+        self.items, self.vocabulary = items, vocabulary
+        # The last vector stands for words of no item.
         self.vectors = np.vstack([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
         own = [(i, self.vectors[p].sum(axis=0)) for i, item in enumerate(items) for p in passages(np.array(item.words))]
         self.owner = np.array([i for i, _ in own])
@@ -141,17 +141,13 @@ class Index:
     def candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item, first word) of a text's passages that are close to one of the item's."""
         halves = np.arange(0, len(numbers), HALF)
-        energy = self.weights[numbers] ** 2
-        known = np.add.reduceat(energy, halves)
-        total = known + self.unknown**2 * np.add.reduceat((numbers < 0).astype(float), halves)
-        known, total = (x + np.append(x[1:], 0.0) for x in (known, total))
-        rich = np.flatnonzero(known >= MIN_KNOWN * total)
-        if not len(rich):
-            return
-        latent = np.stack([self.vectors[numbers[at : at + 2 * HALF]].sum(axis=0) for at in halves[rich]])
-        near = self._unit(latent) @ self.latent.T >= MIN_COSINE
-        for passage, known_passage in zip(*np.nonzero(near), strict=True):
-            yield int(self.owner[known_passage]), int(halves[rich[passage]])
+        known = np.add.reduceat((numbers >= 0).astype(int), halves)
+        known = np.flatnonzero(known + np.append(known[1:], 0))  # passages without any word of an item have no direction
+        for block in np.split(known, range(BLOCK_PASSAGES, len(known), BLOCK_PASSAGES)):
+            latent = np.array([self.vectors[numbers[at : at + 2 * HALF]].sum(axis=0) for at in halves[block]])
+            near = self._unit(latent) @ self.latent.T >= MIN_COSINE if len(block) else np.zeros((0, 0), bool)
+            for passage, known_passage in zip(*np.nonzero(near), strict=True):
+                yield int(self.owner[known_passage]), int(halves[block[passage]])
 
     def hits(self, numbers: np.ndarray) -> list[dict]:
         """The items a text holds, each with its best place."""
@@ -194,7 +190,7 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, id_col: str = "item_id"
             [(p.tolist(),) for item in found for p in passages(np.array(item.words))], "words array<long>"
         )
         basis = latent_space(rows, weights)
-        indexes.append(Index(found, vocabulary, weights, float(np.log(n_docs + 1)), basis))
+        indexes.append(Index(found, vocabulary, weights, basis))
     return indexes
 
 

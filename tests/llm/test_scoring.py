@@ -116,6 +116,16 @@ def test_interrupted_notice_is_recognised(spark):
     assert labels == [["gpl-3"], []]
 
 
+def test_benchmark_items_of_common_words_are_found_in_any_corpus():
+    # An item of words that most documents hold, in a corpus of ten million; every third word is another in the text.
+    words = [b"w%d" % i for i in range(24)]
+    weights = np.full(24, np.log(1 / 0.6))
+    item = decontamination.Item(1, list(range(24)), list(range(20, 24)))
+    index = decontamination.Index([item], decontamination.Vocabulary(words), weights, np.eye(24))
+    text = np.array([-1 if i % 3 == 2 else i for i in range(24)])
+    assert [h["item_id"] for h in index.hits(text)] == [1]
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(8)
     words = [f"term{i}" for i in range(5000)]
