@@ -154,23 +154,30 @@ class Scanner:
             state = own.link
         return found
 
-    def covered(self, matches: list[tuple[int, int, int]]) -> dict[int, float]:
-        """The largest share of each notice that one chain of matches covers."""
-        best: dict[int, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}  # notice: end in the text, end in the notice, words covered
+    def covered(self, matches: list[tuple[int, int, int]]) -> dict[int, tuple[float, int, int]]:
+        """The largest share of each notice that one chain of matches covers, and the chain's first word and end.
+
+        Each match may start a chain or go on with any chain near enough, at each of its places in the notice.
+        """
+        best: dict[int, tuple[float, int, int]] = {}
+        # By notice, then by end in the notice and in the text: most words covered, and minus the chain's first word.
+        chains: dict[int, dict[tuple[int, int], tuple[int, int]]] = {}
         for start, end, state in matches:
-            by_notice: dict[int, list[int]] = {}
-            for n, last in self.automaton.states[state].ends:
-                by_notice.setdefault(n, []).append(last + 1)
-            for n, stops in by_notice.items():
-                text_end, notice_end, words = chains.get(n, (-MAX_GAP - 1, 0, 0))
-                onward = [s for s in stops if s > notice_end]
-                if not onward or start - text_end > MAX_GAP:
-                    notice_end, words, onward = 0, 0, stops
-                stop = min(onward)
-                words += min(end - start, stop - notice_end)
-                chains[n] = (end, stop, words)
-                best[n] = max(best.get(n, 0.0), words / self.lengths[n])
+            places = self.automaton.states[state].ends
+            for n in {n for n, _ in places}:
+                near = {k: v for k, v in chains.get(n, {}).items() if start - k[1] <= MAX_GAP}
+                own = {}
+                for stop in (last + 1 for m, last in places if m == n):
+                    onward = [
+                        (words + min(end - max(start, text_end), stop - notice_end), first)
+                        for (notice_end, text_end), (words, first) in near.items()
+                        if notice_end < stop and text_end < end
+                    ]
+                    own[stop, end] = max([(min(end - start, stop), -start), *onward])
+                chains[n] = near | own
+                words, first = max(own.values())
+                if words / self.lengths[n] > best.get(n, (0.0,))[0]:
+                    best[n] = (words / self.lengths[n], -first, end)
         return best
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -189,23 +196,29 @@ class Scanner:
                 matches, places = found.get(text, ([], []))
                 shares = self.covered(matches)
                 names = {self.labels[n] for _, n in places}
-                notices = {self.labels[n] for n, share in shares.items() if share >= MIN_COVERED}
+                spans = sorted((first, end, self.labels[n]) for n, (share, first, end) in shares.items() if share >= MIN_COVERED)
+                notices = {label for _, _, label in spans}
                 rows.append(
                     {
                         "n_words": n_words,
                         "places": [{"word": word, "label": self.labels[n]} for word, n in sorted(places)],
+                        "spans": [{"word": first, "end": end, "label": label} for first, end, label in spans],
                         "labels": sorted(names | notices),
-                        "score": max(shares.values(), default=0.0) if not names else 1.0,
+                        "score": max((share for share, _, _ in shares.values()), default=0.0) if not names else 1.0,
                     }
                 )
         return pa.array(rows, SCAN_ARROW)
 
 
-SCAN_TYPE = "n_words long, places array<struct<word:long, label:string>>, labels array<string>, score double"
+SCAN_TYPE = (
+    "n_words long, places array<struct<word:long, label:string>>, spans array<struct<word:long, end:long, label:string>>, "
+    "labels array<string>, score double"
+)
 SCAN_ARROW = pa.struct(
     [
         ("n_words", pa.int64()),
         ("places", pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))),
+        ("spans", pa.list_(pa.struct([("word", pa.int64()), ("end", pa.int64()), ("label", pa.string())]))),
         ("labels", pa.list_(pa.string())),
         ("score", pa.float64()),
     ]
@@ -213,9 +226,9 @@ SCAN_ARROW = pa.struct(
 
 
 def license_scan(text: Column, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> Column:
-    """A struct for each text: its ``n_words``, the ``places`` of phrases, all ``labels`` and a ``score``.
+    """A struct for each text: its ``n_words``, the ``places`` of phrases, the ``spans`` of notices, all ``labels`` and a ``score``.
 
-    Each place has its first ``word`` (from 0) and its label.  ``score`` is 1 where a phrase
+    Each place has its first ``word`` (from 0) and its label; a span also has the ``end`` after its last word.  ``score`` is 1 where a phrase
     stands, else the largest share of a notice that is covered.  A null text counts as empty: no
     words, places or labels, score 0.  Texts are scanned whole, whatever their length.
     """

@@ -94,6 +94,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(places["label"])), ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"),
         "scan.score",
+        "scan.spans",
     )
 
 

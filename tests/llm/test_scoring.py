@@ -116,6 +116,12 @@ def test_interrupted_notice_is_recognised(spark):
     assert labels == [["gpl-3"], []]
 
 
+def test_whole_notice_after_a_part_of_it_is_recognised(spark):
+    whole = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    scan = frame(spark, ["without modification are permitted. " + whole]).select(licenses.license_scan(F.col("text")).alias("s")).first().s
+    assert (scan.labels, scan.score, [tuple(x) for x in scan.spans]) == (["bsd"], 1.0, [(4, 25, "bsd")])
+
+
 def test_benchmark_items_of_common_words_are_found_in_any_corpus():
     # An item of words that most documents hold, in a corpus of ten million; every third word is another in the text.
     words = [b"w%d" % i for i in range(24)]
