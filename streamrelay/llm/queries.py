@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamrelay.llm import decontamination, language, licenses, line_chunks, mixing, quality, repeats, simhash, toxicity, warc
+from streamrelay.llm import decontamination, language, licenses, line_chunks, mixing, quality, repeats, simhash, toxicity, url_filter, warc
 from streamrelay.session import work_dir
 
 TOXIC_FROM = 0.3  # score from which a document counts as toxic
 
+# Which pages to keep: host, path and verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -110,3 +119,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     trusted = quality.trusted_ids(table(spark, folder, "labels"))
     counts = quality.gram_counts(docs, trusted)
     return docs.select("doc_id", quality.quality(F.col("text"), counts).alias("report")).select("doc_id", "report.*")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL rules allow or block each page, and the rule that decides."""
+    rules = url_filter.broadcast_rules(spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    pages = table(spark, folder, "pages").select("page_id", url_filter.host_and_path(F.col("url")).alias("at"))
+    judged = url_filter.url_verdict(F.col("at.host"), F.col("at.path"), rules)
+    return pages.select("page_id", "at.*", judged.alias("judged")).select("page_id", "host", "path", "judged.*")
