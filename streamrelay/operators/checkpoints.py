@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamrelay.functions.text import normalise_text
-from streamrelay.functions.time import utc_date
-from streamrelay.operators.common import count_if
-from streamrelay.operators.sequence import previous_row, runs
+from streamrelay.functions.text import byte_length, normalise_text
+from streamrelay.functions.time import bucket_index, utc_date
+from streamrelay.operators.common import broadcast_if_small, count_if, distinct_records
+from streamrelay.operators.sequence import CHUNK, previous_row, running_sums, runs
+from streamrelay.session import written
 
 # Checkpoint settings of the relay jobs.
 TIMEOUT_MS = 600_000
@@ -218,3 +219,41 @@ def restore_lineage(history: DataFrame) -> DataFrame:
     around = entered.select("job_id", "start", "cur", (F.col("depth") + F.col("round")).alias("depth"))
     found = ends.where("ended").select("job_id", "start", "cur", "depth").unionByName(around)
     return found.select("job_id", F.col("start").alias("checkpoint_id"), F.col("cur").alias("root_checkpoint_id"), "depth")
+
+
+def restart_exposure(history: DataFrame, jobs: DataFrame, records: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Per restart of a job: when the restored checkpoint was taken, when the job went on, and the source
+    records (with their value bytes) stamped in between, which it may have relayed twice.
+
+    Spans of different restarts may overlap.  No record is paired with a restart: on one timeline per
+    topic, running totals are read off at both ends of each span.  Only hours that a span touches are read off
+    the timeline, and only their records are shuffled.
+    """
+    resumed = history.where("restored_from is not null").groupBy("job_id", "restored_from").agg(F.min("trigger_ts").alias("resumed_at"))
+    taken = history.groupBy("job_id", F.col("checkpoint_id").alias("restored_from")).agg(F.min("trigger_ts").alias("restored_at"))
+    topics = broadcast_if_small(jobs.select("job_id", F.col("source_topic").alias("topic")))
+    restarts = written(resumed.join(taken, ["job_id", "restored_from"]).join(topics, "job_id"), "restarts")
+
+    chunk = bucket_index(F.col("timestamp"), chunk_seconds)
+    spans = restarts.where("restored_at < resumed_at")
+    hours = F.sequence(bucket_index(F.col("restored_at"), chunk_seconds), bucket_index(F.col("resumed_at"), chunk_seconds))
+    touched = written(spans.select("topic", F.explode(hours).alias(CHUNK)).distinct(), "restart-hours")
+    sized = records.select("topic", "partition", "offset", "timestamp", byte_length(F.col("value")).alias("bytes"), chunk.alias(CHUNK))
+    exposed = distinct_records(sized.join(touched, ["topic", CHUNK], "left_semi"), ["timestamp", "bytes"])
+
+    ends = spans.select("job_id", "restored_from", "topic", F.explode(F.array(
+        F.struct(F.col("restored_at").alias("timestamp"), F.lit(-1).alias("sign")),
+        F.struct(F.col("resumed_at").alias("timestamp"), F.lit(1).alias("sign")),
+    )).alias("end")).select("job_id", "restored_from", "topic", "end.*")
+    # At equal times an end comes before the records: a span includes its start, not its end.
+    stamped = exposed.groupBy("topic", "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    zero = F.lit(0).cast("long")
+    timeline = stamped.withColumn("is_record", F.lit(1)).unionByName(
+        ends.select("topic", "timestamp", zero.alias("n"), zero.alias("bytes"), F.lit(0).alias("is_record")).distinct()
+    )
+    totals = running_sums(timeline, ["topic"], ["timestamp", "is_record"], chunk, {"n": "n_before", "bytes": "bytes_before"})
+    between = ends.join(totals.where("is_record = 0"), ["topic", "timestamp"]).groupBy("job_id", "restored_from").agg(
+        F.sum(F.col("sign") * F.col("n_before")).alias("records"), F.sum(F.col("sign") * F.col("bytes_before")).alias("bytes")
+    )
+    out = restarts.join(between, ["job_id", "restored_from"], "left").fillna(0, ["records", "bytes"])
+    return out.select("job_id", "restored_from", "restored_at", "resumed_at", "records", "bytes")

@@ -11,7 +11,7 @@ come straight from a shuffle, which an aggregation in the same plan prevents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,8 @@ from streamrelay.session import written
 NULL_DIGEST = "null"
 
 
-def _digest(text) -> F.Column:
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text, or ``NULL_DIGEST``."""
     return F.coalesce(sha256_hex(text), F.lit(NULL_DIGEST))
 
 
@@ -34,14 +35,14 @@ def expected_digests(records: DataFrame, topic: str) -> DataFrame:
     de-duplicating shuffle carries digests, not payloads.
     """
     digested = records.where(F.col("topic") == topic).select(
-        "partition", "offset", "timestamp", _digest(relayed_value(F.col("value"))).alias("d")
+        "partition", "offset", "timestamp", text_digest(relayed_value(F.col("value"))).alias("d")
     )
     return digested.dropDuplicates(["partition", "offset"])
 
 
 def actual_digests(sink: DataFrame) -> DataFrame:
     """Digest of every sink record's text, decoded like the source."""
-    return sink.select("partition", "offset", "timestamp", _digest(decode_utf8(F.col("value"))).alias("d"))
+    return sink.select("partition", "offset", "timestamp", text_digest(decode_utf8(F.col("value"))).alias("d"))
 
 
 def reconcile(expected: DataFrame, actual: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def unrelayed_ranges(expected: DataFrame, actual: DataFrame, chunk_offsets: int
 # optional JSON white space around every token and nothing after the object.
 _WS = r"[ \t\n\r]*"
 _STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
-ONE_MEMBER_OBJECT = f"^{_WS}\\{{{_WS}{_STRING}{_WS}:{_WS}(?:null|{_STRING}){_WS}\\}}{_WS}$"
+ONE_MEMBER_OBJECT = f"^{_WS}\\{{{_WS}{_STRING}{_WS}:{_WS}(?:null|{_STRING}){_WS}\\}}{_WS}\\z"
 
 
 def validate_sink_json(sink: DataFrame, field: str = "value_string", keep_raw: bool = False) -> DataFrame:

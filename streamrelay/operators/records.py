@@ -24,11 +24,14 @@ def _epoch():
     return F.timestamp_micros(F.lit(0))
 
 
-def archive_dedup(records: DataFrame) -> DataFrame:
-    """Exactly one row per (topic, partition, offset), all envelope columns."""
-    key = ["topic", "partition", "offset"]
-    # Ranges keep a folder's rows in few tasks when the result is written by topic and day.
-    return records.select(*ENVELOPE_COLUMNS).repartitionByRange(*key).dropDuplicates(key)
+def archive_dedup(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
+    """Exactly one row per (topic, partition, offset), all envelope columns.
+
+    Copies share a partition's chunk of ``chunk_offsets`` offsets, so one shuffle brings them
+    together.  Chunks also keep a folder's rows in few tasks when the result is written by topic and day.
+    """
+    chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
+    return with_chunk_partitioning(records.select(*ENVELOPE_COLUMNS), ["topic", "partition"], chunk, dedup=["offset"]).drop(CHUNK)
 
 
 def write_archive_by_day(deduped: DataFrame, path: str) -> None:

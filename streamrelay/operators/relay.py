@@ -79,6 +79,9 @@ def source_view_name(topic: str) -> str:
     return topic.rsplit(".", 1)[-1] + "_source"
 
 
+DRY_RUN = "job_id long, job_name string, source_topic string, records long, null_values long, output_bytes long, oversize long"
+
+
 def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFrame:
     """Apply each job's projection SQL to the archive of its source topic and
     measure what it would send: records, NULL outputs, output bytes and outputs
@@ -88,6 +91,8 @@ def dry_run(spark, jobs: list[dict], records: DataFrame, limit: int) -> DataFram
     Each different projection of a topic is measured once, as a scalar subquery; the
     optimizer merges those over one topic into a single scan.
     """
+    if not jobs:
+        return spark.createDataFrame([], DRY_RUN)
     measures: dict[tuple[str, str], Column] = {}
     for job in jobs:
         if (job["source_topic"], job["projection"]) in measures:

@@ -152,6 +152,18 @@ def running_max(
     return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_local_max", "_carry", ck)
 
 
+def running_sums(df: DataFrame, keys: list[str], order: list[str], chunk: Column | str, columns: dict[str, str]) -> DataFrame:
+    """For each numeric column, add the sum over rows up to and including each row, under the name it maps to."""
+    df, ck = _chunked(df, chunk)
+    w = Window.partitionBy(*keys, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.withColumns({f"_local_{c}": F.sum(c).over(w) for c in columns})
+    summary = df.groupBy(*keys, ck).agg(*[F.sum(c).alias(f"_chunk_{c}") for c in columns])
+    before = _before(keys, ck)
+    carry = summary.select(*keys, ck, *[F.coalesce(F.sum(f"_chunk_{c}").over(before), F.lit(0)).alias(f"_carry_{c}") for c in columns])
+    joined = _attach(local, carry, keys, ck).withColumns({out: F.col(f"_local_{c}") + F.col(f"_carry_{c}") for c, out in columns.items()})
+    return joined.drop(*[f"_{part}_{c}" for c in columns for part in ("local", "carry")], ck)
+
+
 def running_count(
     df: DataFrame,
     keys: list[str],
@@ -161,10 +173,4 @@ def running_count(
     out: str = "_running_count",
 ) -> DataFrame:
     """Add ``out``: sum of the numeric ``column`` over rows up to and including each row."""
-    df, ck = _chunked(df, chunk)
-    w = Window.partitionBy(*keys, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn("_local_sum", F.sum(column).over(w))
-    summary = df.groupBy(*keys, ck).agg(F.sum(column).alias("_chunk_sum"))
-    carry = summary.select(*keys, ck, F.coalesce(F.sum("_chunk_sum").over(_before(keys, ck)), F.lit(0)).alias("_carry"))
-    joined = _attach(local, carry, keys, ck)
-    return joined.withColumn(out, F.col("_local_sum") + F.col("_carry")).drop("_local_sum", "_carry", ck)
+    return running_sums(df, keys, order, chunk, {column: out})

@@ -8,7 +8,7 @@ from streamrelay.functions.time import utc_timestamp
 from streamrelay.operators import records as rec
 from streamrelay.operators import throughput as thr
 from streamrelay.session import work_dir
-from streamrelay.sources.tables import read_table
+from streamrelay.sources.tables import ENVELOPE, read_table
 
 # The fortnight the archive covers and the moment retention is judged at.
 SPAN_START = "2026-03-02 00:00:00"
@@ -24,7 +24,7 @@ def archive_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the archive with one row per log record, partitioned by topic and UTC day."""
     out = work_dir(spark, "archive_dedup")
     rec.write_archive_by_day(rec.archive_dedup(_records(spark, folder)), out)
-    return spark.read.parquet(out).select(*rec.ENVELOPE_COLUMNS)
+    return spark.read.schema(ENVELOPE).parquet(out).select(*rec.ENVELOPE_COLUMNS)
 
 
 ARCHIVE_DEDUP_SQL = """
@@ -36,7 +36,8 @@ def size_guard_split(spark: SparkSession, folder: str) -> DataFrame:
     """Split every record into accepted and oversize outputs with its byte size."""
     out = work_dir(spark, "size_guard")
     rec.write_size_guard(rec.size_guard(_records(spark, folder)), out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "size_bytes", "accepted")
+    guarded = "topic string, partition int, offset long, size_bytes long, accepted boolean"
+    return spark.read.schema(guarded).parquet(out).select("topic", "partition", "offset", "size_bytes", "accepted")
 
 
 SIZE_GUARD_SQL = """

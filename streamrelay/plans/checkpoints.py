@@ -147,3 +147,19 @@ SELECT job_id, max(checkpoint_id) AS checkpoint_id, arg_max(trigger_ts, checkpoi
        arg_max(completed_at, checkpoint_id) AS completed_at, arg_max(size_bytes, checkpoint_id) AS size_bytes
 FROM u WHERE completed_at <= TIMESTAMPTZ '2026-03-12 12:00:00+00' GROUP BY job_id
 """
+
+
+def restart_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per restart: source records that arrived after the restored checkpoint and may be relayed twice."""
+    return cp.restart_exposure(_history(spark, folder), read_table(spark, folder, "relay_jobs"), read_table(spark, folder, "topic_records"))
+
+
+RESTART_EXPOSURE_SQL = """
+WITH s AS (SELECT job_id, restored_from, min(trigger_ts) AS resumed_at FROM checkpoint_history WHERE restored_from IS NOT NULL GROUP BY ALL),
+t AS (SELECT job_id, checkpoint_id AS restored_from, min(trigger_ts) AS restored_at FROM checkpoint_history GROUP BY ALL),
+d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", coalesce(octet_length(value), 0) AS size FROM topic_records)
+SELECT s.job_id, s.restored_from, t.restored_at, s.resumed_at, count(d."offset") AS records, coalesce(sum(d.size), 0)::BIGINT AS bytes
+FROM s JOIN t USING (job_id, restored_from) JOIN relay_jobs j ON j.job_id = s.job_id
+LEFT JOIN d ON d.topic = j.source_topic AND d."timestamp" >= t.restored_at AND d."timestamp" < s.resumed_at
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamrelay.operators import delivery as dl
+from streamrelay.operators import tracing
 from streamrelay.sources.tables import read_table
 
 
@@ -80,3 +81,8 @@ SELECT client_id, msg_seq, count(*) AS receipts, count(*) FILTER (WHERE error IS
        floor((epoch_us(min(reported_at) FILTER (WHERE error IS NULL)) - epoch_us(min(sent_at))) / 1000)::BIGINT AS retry_ms
 FROM delivery_receipts GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def load_test_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per producer and day: messages sent, acknowledged, found in the source topic and found in the sink."""
+    return tracing.load_test_audit(_receipts(spark, folder), read_table(spark, folder, "topic_records"), read_table(spark, folder, "sink_records"))

@@ -13,15 +13,21 @@ from streamrelay.plans.archive import SPAN_END
 from streamrelay.session import work_dir
 from streamrelay.sources.tables import stream_table
 from streamrelay.sources.changelog import ChangeLogTable
+from streamrelay.sources.keyed import KeyedStateTable
 from streamrelay.sources.versioned import VersionedTable
 from streamrelay.streaming import reports as rp
 from streamrelay.streaming.runner import DRAIN, await_drained
 
+# Columns of the reports, for inputs without rows.
+DELIVERY_REPORT = "topic string, partition int, delivered long, failed long, first_offset long, last_offset long"
+LAG = "group_id string, topic string, partition int, end_offset long, next_offset long, lag long"
+BANDS = "job_id long, vertex string, window_start timestamp, samples long, utilization double, band string"
+
 
 def delivery_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The same report kept current as receipts stream in."""
     out = work_dir(spark, "delivery_stream")
-    table = ChangeLogTable(spark, f"{out}/report", ["topic", "partition"])
+    table = ChangeLogTable(spark, f"{out}/report", ["topic", "partition"], DELIVERY_REPORT)
     await_drained(rp.delivery_report_stream(stream_table(spark, folder, "delivery_receipts"), table, f"{out}/checkpoint", DRAIN))
     return table.read().select("topic", "partition", "delivered", "failed", "first_offset", "last_offset")
 
@@ -39,14 +45,14 @@ def consumer_lag_stream(spark: SparkSession, folder: str) -> DataFrame:
     records = stream_table(spark, folder, "topic_records")
     commits = stream_table(spark, folder, "group_offsets")
     await_drained(rp.consumer_lag_stream(records, commits, f"{out}/state", f"{out}/checkpoint", DRAIN))
-    lag = VersionedTable(spark, f"{out}/state/lag").read()
+    lag = VersionedTable(spark, f"{out}/state/lag", LAG).read()
     return lag.select("group_id", "topic", "partition", "end_offset", "next_offset", "lag")
 
 
 def utilization_bands_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The same bands kept current from streaming samples, late ones included."""
     out = work_dir(spark, "bands_stream")
-    table = ChangeLogTable(spark, f"{out}/bands", ["job_id", "vertex", "window_start"])
+    table = ChangeLogTable(spark, f"{out}/bands", ["job_id", "vertex", "window_start"], BANDS)
     await_drained(rp.utilization_bands_stream(stream_table(spark, folder, "task_utilization"), table, f"{out}/checkpoint", DRAIN))
     return table.read().select("job_id", "vertex", "window_start", "samples", "utilization", "band")
 
@@ -69,3 +75,18 @@ def throughput_stream_watermarked(spark: SparkSession, folder: str, delay: str =
     return spark.read.parquet(f"{out}/windows").select(
         "topic", "window_start", "records", "bytes", "records_per_s", "bytes_per_s"
     )
+
+
+def keyed_state_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest value of every key, without deleted keys, kept current as records stream in."""
+    out = work_dir(spark, "keyed_state")
+    table = KeyedStateTable(spark, f"{out}/state")
+    await_drained(rp.keyed_state_stream(stream_table(spark, folder, "topic_records"), table, f"{out}/checkpoint", DRAIN))
+    return table.read()
+
+
+KEYED_STATE_SQL = """
+SELECT topic, "partition", key, l.value AS value, l."offset" AS "offset", l."timestamp" AS "timestamp"
+FROM (SELECT topic, "partition", key, arg_max(struct_pack(value, "offset", "timestamp"), "offset") AS l
+      FROM topic_records WHERE key IS NOT NULL GROUP BY ALL) WHERE l.value IS NOT NULL
+"""

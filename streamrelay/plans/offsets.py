@@ -150,10 +150,12 @@ FROM group_offsets WHERE committed_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00' GR
 
 def merge_group_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the commit log into a current-positions table and read the new version."""
-    table = VersionedTable(spark, work_dir(spark, "positions"))
+    positions = "group_id string, topic string, partition int, next_offset long, committed_at timestamp, commits long"
+    table = VersionedTable(spark, work_dir(spark, "positions"), positions)
     commits = read_table(spark, folder, "group_offsets")
-    version = (table.latest_version() or 0) + 1
-    table.write(off.merge_positions(table.read(below=version), commits), version)
+    current = table.latest_version()
+    version = (current or 0) + 1
+    table.write(off.merge_positions(None if current is None else table.read(current), commits), version)
     return table.read().select("group_id", "topic", "partition", "next_offset", "committed_at", "commits")
 
 

@@ -10,6 +10,7 @@ from streamrelay.session import work_dir
 from streamrelay.sources.tables import read_table
 
 SOURCE_TOPIC = "ingest.readings"
+VALIDATED = "partition int, offset long, valid boolean, value_string string, raw_value binary"
 
 
 def _sides(spark: SparkSession, folder: str):
@@ -39,7 +40,7 @@ def sink_json_validation(spark: SparkSession, folder: str) -> DataFrame:
     checked = rc.validate_sink_json(read_table(spark, folder, "sink_records"), keep_raw=True)
     route = F.when(F.col("valid"), "valid").otherwise("quarantine")
     checked.withColumn("route", route).write.partitionBy("route").parquet(out)
-    return spark.read.parquet(out).select("partition", "offset", "valid", "value_string")
+    return spark.read.schema(VALIDATED).parquet(out).select("partition", "offset", "valid", "value_string")
 
 
 def sink_replay_blocks(spark: SparkSession, folder: str) -> DataFrame:

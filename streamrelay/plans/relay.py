@@ -18,8 +18,9 @@ from streamrelay.functions.time import utc_date, utc_timestamp
 from streamrelay.operators import offsets as off
 from streamrelay.operators.relay import RELAY_SELECT, relay_records
 from streamrelay.session import work_dir
-from streamrelay.sources.tables import read_table, table_path
+from streamrelay.sources.tables import SCHEMAS, read_table, table_path
 from streamrelay.sources.topics import TopicSpec, named_tables, read_sink, topic_source
+from streamrelay.sources.versioned import read_if_written
 from streamrelay.streaming.relay import (
     bounded_projection,
     dataframe_insert,
@@ -46,6 +47,8 @@ SINK_SCHEMA = T.StructType(
 )
 
 
+QUARANTINE_SCHEMA = "partition int, offset long, status string, value string, raw_value binary"
+
 # Files per micro-batch when an archive is read as a stream: a large archive is
 # relayed in many bounded, separately committed batches instead of one.
 ARCHIVE_FILES_PER_BATCH = 1024
@@ -120,8 +123,8 @@ def relay_as_group(spark: SparkSession, folder: str, group_id: str = RELAY_GROUP
         opening.select(F.lit(group_id).alias("group_id"), "topic", "partition", F.col("position").alias("next_offset")), table
     )
     await_drained(relay_and_commit(spark, source, SOURCE_TOPIC, folder_sink(out), table, group_id, checkpoint, trigger=DRAIN))
-    relayed = spark.read.parquet(f"{out}/sink").groupBy("partition").agg(F.count(F.lit(1)).alias("relayed"))
-    published = off.latest_commits(spark.read.parquet(table)).select("partition", "next_offset")
+    relayed = read_if_written(spark, f"{out}/sink", SINK_SCHEMA).groupBy("partition").agg(F.count(F.lit(1)).alias("relayed"))
+    published = off.latest_commits(read_if_written(spark, table, SCHEMAS["group_offsets"])).select("partition", "next_offset")
     return (
         opening.select("partition", F.col("position").alias("start_offset"))
         .join(relayed, "partition", "left").fillna(0, ["relayed"])
@@ -135,7 +138,8 @@ def relay_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "relay_quarantine")
     source = topic_source(spark, archive_topic(folder))
     await_drained(start_quarantine(source, f"{out}/output", f"{out}/checkpoint", trigger=DRAIN))
-    return spark.read.parquet(f"{out}/output").select("partition", "offset", "status", "value")
+    relayed = read_if_written(spark, f"{out}/output", QUARANTINE_SCHEMA)
+    return relayed.select("partition", "offset", "status", "value")
 
 
 def replay_time_range(

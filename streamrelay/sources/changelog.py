@@ -16,10 +16,14 @@ from streamrelay.sources.versioned import read_if_written
 
 
 class ChangeLogTable:
-    """Log of changed report rows under ``root``, keyed by ``keys``."""
+    """Log of changed report rows under ``root``, keyed by ``keys``.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    With ``schema``, a report without rows reads as an empty one instead of None.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str | None = None):
         self.spark = spark
+        self.schema = schema
         self.root = root.rstrip("/")
         self.keys = keys
 
@@ -36,7 +40,7 @@ class ChangeLogTable:
         """The current report: for each key (NULL is a key value), its row from the latest batch."""
         log = read_if_written(self.spark, self.root)
         if log is None:
-            return None
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_row")

@@ -10,19 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet files below ``path``; None where there is no folder or no file yet.
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet files below ``path``.  Where there is no folder or no file yet: an empty
+    table of ``schema``, or None if it isn't given.
 
     Files that are there but cannot be read are an error, never an empty table.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return None if schema is None else spark.createDataFrame([], schema)
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and files.isEmpty():
             return None
@@ -32,7 +34,8 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
 class VersionedTable:
     """Numbered full versions of a small table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema=None):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str | None = None):
+        """With ``schema``, a table without rows reads as an empty one instead of None."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -53,7 +56,7 @@ class VersionedTable:
         """Rows of ``version`` (default: the latest, or the latest below ``below``)."""
         v = self.latest_version(below) if version is None else version
         if v is None:
-            return None
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(f"{self.root}/version={v}")
 
     def write(self, df: DataFrame, version: int) -> None:

@@ -26,7 +26,7 @@ from streamrelay.operators.offsets import (
 )
 from streamrelay.operators.relay import RELAY_SELECT, decode_raw, encode_json, substring_bounded
 from streamrelay.sources.tables import SCHEMAS
-from streamrelay.sources.versioned import VersionedTable, read_if_written
+from streamrelay.sources.versioned import read_if_written
 from streamrelay.sources.topics import TopicSpec, kafka_sink_options, named_tables, starting_offsets_json, topic_sink, topic_source
 from streamrelay.streaming.runner import DRAIN, await_drained
 
@@ -162,10 +162,11 @@ def pinned_positions(spark: SparkSession, positions: DataFrame, checkpoint: str)
 
     They are kept beside the checkpoint, so commits made since then do not move a restart.
     """
-    kept = VersionedTable(spark, f"{checkpoint.rstrip('/')}-start")
-    if kept.read_exact(0) is None:
-        kept.write(positions.select("topic", "partition", "position"), 0)
-    return kept.read_exact(0)
+    kept = f"{checkpoint.rstrip('/')}-start/version=0"
+    if read_if_written(spark, kept) is None:
+        # A topic without records has no positions; that is kept, too.
+        positions.select("topic", "partition", "position").write.mode("overwrite").parquet(kept)
+    return spark.read.parquet(kept)
 
 
 def resumed_source(spark: SparkSession, spec: TopicSpec, positions: DataFrame, checkpoint: str) -> DataFrame:
@@ -229,15 +230,12 @@ def relay_and_commit(
     encoded = encode_json(spark.sql(select_sql.format(source=source_name)))
 
     def write_folder(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(sink.path)
-        )
-        written = batch.sparkSession.read.parquet(f"{sink.path}/batch_id={batch_id}").select("partition", "offset")
-        append_commits(commit_offsets(written, group_id, topic), offsets_table)
+        # A batch may have no row of this topic; its folder then holds an empty file.
+        own = f"{sink.path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(own)
+        commits = commit_offsets(batch.sparkSession.read.parquet(own), group_id, topic)
+        if not commits.isEmpty():
+            append_commits(commits, offsets_table)
 
     def send(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

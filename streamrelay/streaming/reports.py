@@ -18,6 +18,7 @@ from streamrelay.operators.metrics import metric_filter
 from streamrelay.operators.offsets import KEY, lag_from, positions_from
 from streamrelay.operators.utilization import window_load, with_band
 from streamrelay.sources.changelog import ChangeLogTable
+from streamrelay.sources.keyed import KeyedStateTable
 from streamrelay.sources.versioned import VersionedTable
 
 
@@ -159,6 +160,15 @@ def consumer_lag_stream(
     return writer.start()
 
 
+def keyed_state_stream(records: DataFrame, table: KeyedStateTable, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep the newest value of every key current; a record with a NULL value deletes its key, one without a key is left out."""
+    keyed = records.where("key is not null").select("topic", "partition", "key", "value", "offset", "timestamp")
+    writer = keyed.writeStream.foreachBatch(table.add).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def size_guard_stream(records: DataFrame, path: str, checkpoint: str, limit: int | None = None, trigger=None) -> StreamingQuery:
     """Route a record stream by size: ``path/route=accepted`` for records within the
     request limit, ``path/route=quarantine`` for the rest, each with ``size_bytes``.

@@ -97,7 +97,7 @@ def test_sink_json_validation_cases(spark):
              b'{"value_string":"a"} x', b'{"value_string":"a","value_string":"b"}', b'{"Value_string":"a"}',
              b'{"value_string":"a\x01"}', b"[1]", b'"x"', b'{"value_string":"\\u001f\\u001F"}', b'{"value_string":{"a":1}}',
              b"{}", b"NaN", b'{"value_string":"a",}', b"\xff", None, b'{"value\\u005fstring":"k"}', b'{"value_string":"x","b":1}',
-             b'\t{\n"value_string" :\r"\\ud83d\\ude00" }\n']
+             b'\t{\n"value_string" :\r"\\ud83d\\ude00" }\n', *[f'{{"value_string":"a"}}{end}'.encode() for end in "\x85\u2028\n"]]
     df = spark.createDataFrame([(0, i, c) for i, c in enumerate(cases)], "partition int, offset long, value binary")
     got = [(r.valid, r.value_string) for r in validate_sink_json(df).orderBy("offset").collect()]
     assert got == [_valid_py(c) for c in cases]

@@ -41,6 +41,8 @@ CASES = [
     (checkpoints.checkpoint_duration_model, checkpoints.DURATION_MODEL_SQL),
     (checkpoints.failure_reason_summary, checkpoints.FAILURE_REASONS_SQL),
     (checkpoints.restore_point_as_of, checkpoints.RESTORE_POINT_SQL),
+    (checkpoints.restart_exposure, checkpoints.RESTART_EXPOSURE_SQL),
+    (live.keyed_state_table, live.KEYED_STATE_SQL),
     (metrics.metric_rollup_5m, metrics.ROLLUP_SQL),
     (metrics.counter_rates, metrics.COUNTER_RATES_SQL),
     (metrics.latest_metric_values, metrics.LATEST_VALUES_SQL),

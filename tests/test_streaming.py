@@ -236,3 +236,30 @@ def test_relay_and_commit_replay_changes_nothing(spark, scratch):
     assert commits.count() == 6  # three partitions, committed twice
     latest = {r.partition: r.next_offset for r in latest_commits(commits).collect()}
     assert latest == {0: 12, 1: 12, 2: 12}
+
+
+def test_group_relay_survives_batches_without_rows(spark, scratch):
+    """A topic without records, files of other topics only, and a group at the log's end."""
+    from streamrelay.operators.offsets import latest_commits
+    from streamrelay.sources.tables import SCHEMAS
+    from streamrelay.sources.versioned import read_if_written
+    from streamrelay.streaming.relay import group_source, relay_and_commit
+
+    source = TopicSpec(name="ingest.readings", path=f"{scratch}/source")
+
+    def run(checkpoint):
+        stream = group_source(spark, source, f"{scratch}/offsets", "g", checkpoint)
+        query = relay_and_commit(spark, stream, source.name, TopicSpec("out", path=f"{checkpoint}-out"), f"{scratch}/offsets", "g", checkpoint, trigger=DRAIN)
+        await_drained(query)
+        commits = latest_commits(read_if_written(spark, f"{scratch}/offsets", SCHEMAS["group_offsets"]))
+        return read_if_written(spark, f"{checkpoint}-out", SINK_SCHEMA).count(), {r.partition: r.next_offset for r in commits.collect()}
+
+    others = _rows(spark, range(9)).withColumn("topic", F.lit("ingest.audit"))
+    others.write.mode("append").parquet(source.path)
+    assert run(f"{scratch}/first") == (0, {})
+    _rows(spark, range(0, 6)).write.mode("append").parquet(source.path)
+    assert run(f"{scratch}/first") == (6, {0: 2, 1: 2, 2: 2})
+    # A new start of the group at the log's end relays nothing and keeps the positions.
+    assert run(f"{scratch}/second") == (0, {0: 2, 1: 2, 2: 2})
+    _rows(spark, range(6, 9)).write.mode("append").parquet(source.path)
+    assert run(f"{scratch}/second") == (3, {0: 3, 1: 3, 2: 3})
