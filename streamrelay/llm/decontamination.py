@@ -4,6 +4,11 @@ Items and documents are compared as passages of a few dozen words in a latent sp
 randomised singular value decomposition of the items' TF-IDF passages.  Passages that are
 close there are candidates, and a candidate counts if it holds most of an item's words in
 order, its answer included.
+
+Words in order must be there at all, so items of which a text or the place around a
+candidate has too few words are left out before each of the two steps.  This loses no hit.
+
+Items of fewer than MIN_WORDS words have no direction to speak of.  They are found as exact phrases.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ MIN_COSINE = 0.3
 MIN_IN_ORDER = 0.6  # share of an item's words that a document must have in order
 MIN_ANSWER = 0.5  # and of its answer's words
 SURE_IN_ORDER = 0.8  # share from which the answer does not matter
+MIN_WORDS = 5  # shorter items count only where they stand word for word
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 HITS = "array<struct<item_id:long, in_order:double, answer:double, first_word:long>>"
@@ -114,6 +120,11 @@ class Index:
         self.vectors = np.vstack([basis * weights[:, None], np.zeros((1, basis.shape[1]))]).astype(np.float32)
         own = [(i, self.vectors[p].sum(axis=0)) for i, item in enumerate(items) for p in passages(np.array(item.words))]
         self.owner = np.array([i for i, _ in own])
+        self.sizes = np.array([len(item.words) for item in items])
+        # For each word, the items that have it, as often as they do.
+        self.having = np.repeat(np.arange(len(items)), self.sizes)[np.argsort(np.concatenate([item.words for item in items]), kind="stable")]
+        self.having_from = np.r_[0, np.cumsum(np.bincount(np.concatenate([item.words for item in items]), minlength=len(vocabulary)))]
+        self.phrases = {i for i, item in enumerate(items) if len(item.words) < MIN_WORDS}
         self.latent = self._unit(np.array([v for _, v in own]))
         self.masks = [self._masks(item.words) for item in items]
         self.answer_masks = [self._masks(item.answer) for item in items]
@@ -138,25 +149,56 @@ class Index:
                 row = (row + match | row - match) & full
         return (size - row.bit_count()) / size if size else 1.0
 
-    def candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, first word) of a text's passages that are close to one of the item's."""
-        halves = np.arange(0, len(numbers), HALF)
-        known = np.add.reduceat((numbers >= 0).astype(int), halves)
-        known = np.flatnonzero(known + np.append(known[1:], 0))  # passages without any word of an item have no direction
-        for block in np.split(known, range(BLOCK_PASSAGES, len(known), BLOCK_PASSAGES)):
-            latent = np.array([self.vectors[numbers[at : at + 2 * HALF]].sum(axis=0) for at in halves[block]])
-            near = self._unit(latent) @ self.latent.T >= MIN_COSINE if len(block) else np.zeros((0, 0), bool)
-            for passage, known_passage in zip(*np.nonzero(near), strict=True):
-                yield int(self.owner[known_passage]), int(halves[block[passage]])
+    def possible(self, numbers: np.ndarray) -> np.ndarray:
+        """Marks the items of which a text has so many words that it may hold them."""
+        words = np.unique(numbers[numbers >= 0])
+        starts, ends = self.having_from[words], self.having_from[words + 1]
+        sizes = ends - starts
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return np.bincount(self.having[places], minlength=len(self.items)) / self.sizes >= MIN_IN_ORDER
+
+    def candidates(self, numbers: np.ndarray, possible: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, first word) of a text's passages that are close to one of a possible item's."""
+        rows = np.flatnonzero(possible[self.owner])
+        known = np.flatnonzero(numbers >= 0)  # other words have no direction
+        n_halves = -(-len(numbers) // HALF) if len(rows) else 0
+        for start in range(0, n_halves, BLOCK_PASSAGES):
+            stop = min(start + BLOCK_PASSAGES, n_halves)
+            own = known[slice(*np.searchsorted(known, [start * HALF, (stop + 1) * HALF]))]
+            if not len(own):
+                continue
+            halves, first = np.unique(own // HALF - start, return_index=True)
+            sums = np.zeros((stop - start + 1, self.vectors.shape[1]), np.float32)
+            sums[halves] = np.add.reduceat(self.vectors[numbers[own]], first)
+            near = self._unit(sums[:-1] + sums[1:]) @ self.latent[rows].T >= MIN_COSINE
+            for passage, row in zip(*np.nonzero(near), strict=True):
+                yield int(self.owner[rows[row]]), (start + int(passage)) * HALF
+
+    def phrase_at(self, i: int, numbers: np.ndarray) -> int:
+        """Where a text has all words of an item one after another, or -1."""
+        words = self.items[i].words
+        places = np.flatnonzero(numbers[: len(numbers) - len(words) + 1] == words[0])
+        for nth, word in enumerate(words[1:], 1):
+            places = places[numbers[places + nth] == word]
+        return int(places[0]) if len(places) else -1
 
     def hits(self, numbers: np.ndarray) -> list[dict]:
         """The items a text holds, each with its best place."""
         best: dict[int, dict] = {}
-        for i, at in sorted(set(self.candidates(numbers))):
+        possible = self.possible(numbers)
+        for i in self.phrases.intersection(np.flatnonzero(possible).tolist()):
+            possible[i] = False
+            if (at := self.phrase_at(i, numbers)) >= 0:
+                best[i] = {"item_id": self.items[i].item_id, "in_order": 1.0, "answer": 1.0, "first_word": at}
+        for i, at in sorted(set(self.candidates(numbers, possible))):
             item = self.items[i]
             size = len(item.words)
             start = max(at - size, 0)
             around = numbers[start : at + 2 * HALF + size].tolist()
+            needed = max(MIN_IN_ORDER, best[i]["in_order"] if i in best else 0)
+            there = set(around)
+            if sum(word in there for word in item.words) / size < needed:
+                continue
             share = self.in_order(self.masks[i], size, around)
             if share < MIN_IN_ORDER or share <= best.get(i, {"in_order": 0})["in_order"]:
                 continue
@@ -169,7 +211,7 @@ class Index:
 def build_indexes(docs: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> list[Index]:
     """Indexes over all items of ``benchmark``, BLOCK_ITEMS to each; word weights come from all of ``docs``.
 
-    Items with a null text or fewer than five words, which any text may hold, are left out.
+    Items without a word are left out, as any text holds them.
     """
     items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).dropna(subset=["text"])
     n_blocks = -(-items.count() // BLOCK_ITEMS)
@@ -177,7 +219,7 @@ def build_indexes(docs: DataFrame, benchmark: DataFrame, id_col: str = "item_id"
     for block in range(n_blocks):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(n_blocks)) == block).orderBy("item_id", "text")
         texts = [(r["item_id"], *_item_words(r["text"])) for r in own.collect()]
-        texts = [t for t in texts if len(t[1]) >= 5]
+        texts = [t for t in texts if t[1]]
         if not texts:
             continue
         words = sorted({w for _, own_words, _ in texts for w in own_words})

@@ -25,25 +25,71 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Opening sentences of common licence notices, with the label each gives.
-NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction": "mit",
-    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
-    "the license": "apache-2",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-    "following conditions are met": "bsd",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu general public license version 2": "gpl-2",
-    "it under the terms of the gnu general public license as published by the free software foundation either "
-    "version 3 of the license or at your option any later version": "gpl-3",
-    "it under the terms of the gnu general public license as published by the free software foundation either "
-    "version 2 of the license or at your option any later version": "gpl-2",
-    "it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
-}
+
+@dataclass(frozen=True)
+class Notice:
+    """A licence notice by its words.  Those in ``needs`` decide which licence it is, so they must be there;
+    those in ``bars`` make it another licence where they interrupt it."""
+
+    label: str
+    text: str
+    needs: str = ""
+    bars: str = ""
+
+
+_GPL = "it under the terms of the gnu {family} public license as published by the free software foundation either version {version} of the license or at your option any later version"
+
+# Opening sentences of common licence notices.
+NOTICES = [
+    Notice(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        needs="without restriction",
+    ),
+    Notice(
+        "apache-2",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
+        "the license",
+        needs="apache 2",
+    ),
+    Notice(
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met",
+        needs="permitted",
+        bars="not",
+    ),
+    Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", needs="mozilla 2"),
+    Notice("lgpl", "licensed under the gnu lesser general public license", needs="lesser", bars="affero"),
+    *[
+        notice
+        for version in "123"
+        for notice in (
+            Notice(f"gpl-{version}", f"licensed under the gnu general public license version {version}", needs=version, bars="affero lesser library"),
+            Notice(f"gpl-{version}", _GPL.format(family="general", version=version), needs=version, bars="affero lesser library"),
+        )
+    ],
+    Notice("lgpl", _GPL.format(family="lesser general", version="3"), needs="lesser", bars="affero"),
+    Notice("agpl-3", _GPL.format(family="affero general", version="3"), needs="affero 3"),
+    Notice("agpl-3", "licensed under the gnu affero general public license version 3", needs="affero 3"),
+    *[
+        Notice(label, form.format(terms=terms), needs=terms, bars="noncommercial non no noderivatives noderivs sharealike share")
+        for label, terms in [
+            ("cc-by", "attribution"),
+            ("cc-by-sa", "attribution sharealike"),
+            ("cc-by-nd", "attribution noderivatives"),
+            ("cc-by-nc", "attribution noncommercial"),
+            ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+            ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
+        ]
+        for form in (
+            "licensed under a creative commons {terms} 4 0 international license",
+            "licensed under a creative commons {terms} 3 0 unported license",
+            "creative commons {terms} 4 0 international public license",
+        )
+    ],
+]
 
 MIN_MATCH = 3  # words of the shortest match that counts towards a notice
 MAX_GAP = 12  # words that may stand between two matches of one notice
@@ -112,16 +158,20 @@ class Automaton:
 class Scanner:
     """Matches texts against phrases (found whole) and notices (found by coverage)."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        texts = [*phrases, *notices]
-        self.labels = [*phrases.values(), *notices.values()]
+    def __init__(self, phrases: dict[str, str], notices: list[Notice]):
+        texts = [*phrases, *[n.text for n in notices]]
+        self.labels = [*phrases.values(), *[n.label for n in notices]]
         self.n_phrases = len(phrases)
-        words = sorted({w for t in texts for w in t.split()})
+        words = sorted({w for t in [*texts, *[n.bars for n in notices]] for w in t.split()})
         number = {w: i for i, w in enumerate(words)}
         sequences = [[number[w] for w in t.split()] for t in texts]
+        # A word that the notice has itself does not bar it.
+        self.bars = [set()] * len(phrases) + [{number[w] for w in n.bars.split()} - {number[w] for w in n.text.split()} for n in notices]
+        self.needs = [[]] * len(phrases) + [[i for i, w in enumerate(n.text.split()) if w in n.needs.split()] for n in notices]
         self.lengths = [len(s) for s in sequences]
         self.automaton = Automaton(sequences)
         self.closing = [self._closed_by(s) for s in range(len(self.automaton.states))]
+        self.reach = self._reach()
         self.vocabulary = Vocabulary([w.encode() for w in words])
         self.shortest = min(self.lengths)
 
@@ -136,14 +186,28 @@ class Scanner:
         return zip(np.searchsorted(bounds, starts[long], "right") - 1, starts[long], ends[long], strict=True)
 
     def matches(self, numbers: list[int], at: int):
-        """Maximal matches (start, end, places in notices) and phrase places (start, phrase) of one run."""
-        places, matches, held = [], [], None
+        """Maximal matches (start, end, notice, ends in the notice) and phrase places (start, phrase) of one run of words."""
+        places, matches, held = [], [], {}
         for i, (state, length) in enumerate(self.automaton.statistics(numbers), at):
             places += [(i - self.lengths[n] + 1, n) for n in self.closing[state] if self.lengths[n] <= length]
-            if held and i - length + 1 > held[0]:  # the match before this word could not be extended
-                matches.append(held)
-            held = (i - length + 1, i + 1, state) if length >= MIN_MATCH else None
-        return [*matches, *([held] if held else [])], places
+            now = {}
+            if length >= MIN_MATCH:
+                now = {n: (i + 1 - min(size, length), i + 1, n, stops) for n, (size, stops) in self.reach[state].items()}
+            # A match that this word does not extend in its notice is a maximal one.
+            matches += [match for n, match in held.items() if n not in now or now[n][0] > match[0]]
+            held = now
+        return [*matches, *held.values()], places
+
+    def _reach(self) -> list[dict[int, tuple[int, list[int]]]]:
+        """For each state and notice: the longest end of the state's run that the notice has, and where it ends there."""
+        states = self.automaton.states
+        reach: list[dict[int, tuple[int, list[int]]]] = [{} for _ in states]
+        for s in sorted(range(1, len(states)), key=lambda s: states[s].length):
+            reach[s] = dict(reach[states[s].link])
+            if states[s].length >= MIN_MATCH:
+                for n in {n for n, _ in states[s].ends}:
+                    reach[s][n] = (states[s].length, [last + 1 for m, last in states[s].ends if m == n])
+        return reach
 
     def _closed_by(self, state: int) -> set[int]:
         """The phrases that end wherever the state's longest run does."""
@@ -154,29 +218,42 @@ class Scanner:
             state = own.link
         return found
 
-    def covered(self, matches: list[tuple[int, int, int]]) -> dict[int, tuple[float, int, int]]:
+    def _complete(self, n: int, start: int, stop: int) -> bool:
+        """Whether no deciding word of a notice lies from ``start`` up to ``stop``, so that these words may be missing."""
+        return not any(start <= place < stop for place in self.needs[n])
+
+    def _barred(self, n: int, words: list[int]) -> bool:
+        return not self.bars[n].isdisjoint(words)
+
+    def covered(self, matches: list[tuple[int, int, int, list[int]]], numbers: list[int]) -> dict[int, tuple[float, int, int]]:
         """The largest share of each notice that one chain of matches covers, and the chain's first word and end.
 
         Each match may start a chain or go on with any chain near enough, at each of its places in the notice.
+        A chain must hold the notice's deciding words, and no word that makes it another licence may stand
+        between its matches or where it breaks off.  ``numbers`` has the text's words.
         """
         best: dict[int, tuple[float, int, int]] = {}
         # By notice, then by end in the notice and in the text: most words covered, and minus the chain's first word.
         chains: dict[int, dict[tuple[int, int], tuple[int, int]]] = {}
-        for start, end, state in matches:
-            places = self.automaton.states[state].ends
-            for n in {n for n, _ in places}:
-                near = {k: v for k, v in chains.get(n, {}).items() if start - k[1] <= MAX_GAP}
-                own = {}
-                for stop in (last + 1 for m, last in places if m == n):
-                    onward = [
-                        (words + min(end - max(start, text_end), stop - notice_end), first)
-                        for (notice_end, text_end), (words, first) in near.items()
-                        if notice_end < stop and text_end < end
-                    ]
-                    own[stop, end] = max([(min(end - start, stop), -start), *onward])
-                chains[n] = near | own
-                words, first = max(own.values())
-                if words / self.lengths[n] > best.get(n, (0.0,))[0]:
+        for start, end, n, stops in matches:
+            near = {k: v for k, v in chains.get(n, {}).items() if start - k[1] <= MAX_GAP}
+            own = {}
+            for stop in stops:
+                begin = stop - (end - start)
+                chained = [
+                    (words + min(end - max(start, text_end), stop - notice_end), first)
+                    for (notice_end, text_end), (words, first) in near.items()
+                    if notice_end < stop and text_end < end and self._complete(n, notice_end, begin)
+                    and not self._barred(n, numbers[text_end:start])
+                ]
+                if self._complete(n, 0, begin) and not (begin and self._barred(n, numbers[max(start - 1, 0) : start])):
+                    chained.append((end - start, -start))
+                if chained:
+                    own[stop, end] = max(chained)
+            chains[n] = near | own
+            for (stop, _), (words, first) in own.items():
+                whole = stop == self.lengths[n] or not self._barred(n, numbers[end : end + 1])
+                if whole and self._complete(n, stop, self.lengths[n]) and words / self.lengths[n] > best.get(n, (0.0,))[0]:
                     best[n] = (words / self.lengths[n], -first, end)
         return best
 
@@ -194,7 +271,7 @@ class Scanner:
                 own[1].extend(places)
             for text, n_words in enumerate(np.diff(bounds).tolist()):
                 matches, places = found.get(text, ([], []))
-                shares = self.covered(matches)
+                shares = self.covered(matches, numbers[bounds[text] : bounds[text + 1]].tolist() if matches else [])
                 names = {self.labels[n] for _, n in places}
                 spans = sorted((first, end, self.labels[n]) for n, (share, first, end) in shares.items() if share >= MIN_COVERED)
                 notices = {label for _, _, label in spans}
@@ -225,11 +302,11 @@ SCAN_ARROW = pa.struct(
 )
 
 
-def license_scan(text: Column, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None) -> Column:
+def license_scan(text: Column, phrases: dict[str, str] | None = None, notices: list[Notice] | None = None) -> Column:
     """A struct for each text: its ``n_words``, the ``places`` of phrases, the ``spans`` of notices, all ``labels`` and a ``score``.
 
     Each place has its first ``word`` (from 0) and its label; a span also has the ``end`` after its last word.  ``score`` is 1 where a phrase
-    stands, else the largest share of a notice that is covered.  A null text counts as empty: no
+    stands, else the largest share of a notice that is covered with all its deciding words.  A null text counts as empty: no
     words, places or labels, score 0.  Texts are scanned whole, whatever their length.
     """
     scanner = Scanner(PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)

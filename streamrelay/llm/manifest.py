@@ -116,7 +116,7 @@ def manifest(rows: DataFrame, order: list[str], source: str = "source", leaf: st
     kept = rows.columns
     tree = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("-"))
     packed = rows.select(tree.alias("tree"), F.col(leaf).alias("digest"), F.struct(*order).alias("by"), F.struct(*kept).alias("row"))
-    leaves = _numbered(packed, ["by", "digest"])
+    leaves = _numbered(written(packed, "digests"), ["by", "digest"])  # written, as sorting over tasks reads its input twice
     runs = written(_runs(leaves.drop("by")), "leaf-runs")
     roots, hops = _climb(_parents(runs), 1)
     alone = runs.where("size = 1").select("tree", F.lit(0).alias("level"), F.col("run")[0]["digest"].alias("digest"))

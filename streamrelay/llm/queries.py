@@ -39,17 +39,9 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), path)
     captures = warc.assemble_captures(warc.read_records(spark, path))
-    about = F.get("metadata", F.lit(0))["content"].cast("string")
-
-    def page_of(record_id: str) -> Column:
-        return F.expr(f"try_cast(regexp_extract({record_id}, '<urn:capture:([^>]*)>', 1) as bigint)")
-
-    return captures.select(
-        page_of("capture_id").alias("page_id"),
-        F.regexp_extract(about, r"payload-bytes: (\d+)", 1).cast("long").alias("payload_bytes"),
-        F.regexp_replace("response.payload_digest", "^sha256:", "").alias("payload_digest"),
-        F.col("response.record_type").alias("record_type"),
-        page_of("response.refers_to").alias("refers_to"),
+    return warc.payloads(captures).select(
+        warc.page_id(F.col("capture_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id(F.col("refers_to")).alias("refers_to"),
     )
 
 

@@ -11,6 +11,7 @@ compressed; reading parses records by their Content-Length, so payloads may cont
 from __future__ import annotations
 
 import gzip
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from streamrelay.session import written
 
 CRLF = "\r\n"
 MIN_REVISIT_BYTES = 100  # shorter payloads are always stored
-RECORDS_PER_FILE = 6_000  # bounds an archive's size, which a reader holds as a whole
+RECORDS_PER_FILE = 6_000  # bounds an archive's size, which a reader holds as a whole while it is compressed
 BATCH_BYTES = 8 << 20  # payload bytes a reader hands on at once
 
 RECORDS = "record_id string, record_type string, concurrent_to string, refers_to string, uri string, payload_digest string, content binary"
@@ -48,8 +49,15 @@ def _record(kind: Column | str, record_id: Column, content: Column, **fields: Co
     )
 
 
-def record_name(page_id: Column, part: str = "") -> Column:
-    return F.concat(F.lit("<urn:capture:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(f"{part}>"))
+def record_name(capture: Column, part: str = "") -> Column:
+    """The record id of a part of a capture, a struct of ``page_id`` and ``hash``."""
+    page = F.coalesce(capture["page_id"].cast("string"), F.lit("none"))
+    return F.concat(F.lit("<urn:capture:"), page, F.lit(":"), F.hex(capture["hash"]), F.lit(f"{part}>"))
+
+
+def page_id(record_id: Column) -> Column:
+    """The page id that a record's name holds, or null."""
+    return F.regexp_extract(record_id, "<urn:capture:(-?[0-9]+):", 1).try_cast("long")
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -58,44 +66,46 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of captures with equal payloads of at least MIN_REVISIT_BYTES bytes, the one with the smallest id
     is stored and the others become revisits of it.  A null html is an empty payload; a null url
     leaves out the target.  Rows without an id are always stored.  Other columns are not written.
+    Record ids name the page and a hash of its url and html, so pages that share an id are captures of their own.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select(
         "page_id", F.col("url").cast("string").alias("url"), payload.alias("html"),
         F.sha2(payload.cast("binary"), 256).alias("digest"), F.octet_length(payload).alias("bytes"),
-    )
+    ).withColumn("own", F.struct("page_id", F.xxhash64("url", "digest").alias("hash")))
     shared = rows.where((F.col("bytes") >= MIN_REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest")
-    firsts = written(shared.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
+    firsts = written(shared.agg(F.min("own").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
     rows = rows.join(firsts, "digest", "left")
-    revisit = F.coalesce(F.col("page_id") > F.col("first"), F.lit(False))
-    own, url, mime = record_name(F.col("page_id")), F.col("url"), F.lit("application/http")
+    revisit = F.coalesce(F.col("page_id").isNotNull() & (F.col("own") > F.col("first")), F.lit(False))
+    own, url, mime = record_name(F.col("own")), F.col("url"), F.lit("application/http")
     digest = F.concat(F.lit("sha256:"), F.col("digest"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}{CRLF}"), F.when(revisit, "").otherwise(F.col("html")))
     get = F.concat(F.lit("GET "), F.regexp_replace(F.coalesce("url", F.lit("/")), r"\s", "%20"), F.lit(f" HTTP/1.1{CRLF}{CRLF}"))
     about = F.concat(F.lit("payload-bytes: "), F.col("bytes").cast("string"), F.lit(CRLF))
     records = F.array(
-        _record("request", record_name(F.col("page_id"), ":request"), get, concurrent_to=own, uri=url, mime=mime),
+        _record("request", record_name(F.col("own"), ":request"), get, concurrent_to=own, uri=url, mime=mime),
         _record(
             F.when(revisit, "revisit").otherwise("response"), own, http,
             refers_to=F.when(revisit, record_name(F.col("first"))), uri=url, digest=digest, mime=mime,
         ),
-        _record("metadata", record_name(F.col("page_id"), ":metadata"), about, concurrent_to=own, uri=url, mime=F.lit("application/warc-fields")),
+        _record("metadata", record_name(F.col("own"), ":metadata"), about, concurrent_to=own, uri=url, mime=F.lit("application/warc-fields")),
     )
     lines = rows.select(F.explode(records).alias("value"))
     lines.write.option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[dict]:
-    """The records of an archive, compressed or not."""
-    data = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.find(b"\r\n\r\n", at)
-        if end < 0:
-            return
-        lines = data[at:end].decode("utf-8", "replace").split(CRLF)[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        at = end + 4 + int(fields.get("content-length", 0))
+    """The records of an archive, compressed or not; one is unpacked at a time."""
+    stream = io.BytesIO(archive)
+    if archive[:2] == b"\x1f\x8b":
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        fields = {}
+        while (line := stream.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.strip().lower()] = value.strip()
         yield {
             "record_id": fields.get("warc-record-id"),
             "record_type": fields.get("warc-type"),
@@ -103,7 +113,7 @@ def parse_records(archive: bytes) -> Iterator[dict]:
             "refers_to": fields.get("warc-refers-to"),
             "uri": fields.get("warc-target-uri"),
             "payload_digest": fields.get("warc-payload-digest"),
-            "content": data[end + 4 : at],
+            "content": stream.read(int(fields.get("content-length", 0))),
         }
 
 
@@ -145,3 +155,21 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def payload_of(content: Column) -> Column:
     """The body of an HTTP message."""
     return F.substring(content, F.position(F.lit(CRLF * 2).cast("binary"), content) + 4, F.octet_length(content))
+
+
+def payloads(captures: DataFrame) -> DataFrame:
+    """Each capture's ``record_type``, ``refers_to``, and the length and SHA-256 of its payload as it was read back.
+
+    A revisit has those of the response it refers to; they are null where that response is missing.
+    """
+    body = payload_of(F.col("response.content"))
+    found = captures.where("response is not null").select(
+        "capture_id", "response.record_type", "response.refers_to",
+        F.octet_length(body).cast("long").alias("payload_bytes"), F.sha2(body, 256).alias("payload_digest"),
+    )
+    # Written first: very many captures may refer to one response, and are then split over tasks.
+    found = written(found, "captures")
+    stored = found.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = found.where("record_type = 'revisit'").select("capture_id", "record_type", "refers_to")
+    revisits = revisits.join(stored.dropDuplicates(["refers_to"]), "refers_to", "left")
+    return found.where("record_type = 'response'").unionByName(revisits)

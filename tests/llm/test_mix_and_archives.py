@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from streamrelay.llm import mixing, queries, warc
@@ -57,7 +58,20 @@ def test_archives_round_trip(spark, scratch):
     warc.write_archives(df, f"{scratch}/archives")
     captures = warc.assemble_captures(warc.read_records(spark, f"{scratch}/archives"))
     stored = {r.capture_id: bytes(r.body) for r in captures.select("capture_id", warc.payload_of(captures.response.content).alias("body")).collect()}
-    assert stored == {f"<urn:capture:{i}>": b"" if i == 4 else b for i, b in raw.items()}
+    assert {int(k.split(":")[2]): b for k, b in stored.items()} == {i: b"" if i == 4 else b for i, b in raw.items()}
+
+
+def test_damage_shows_and_pages_that_share_an_id_stay_apart(spark, scratch):
+    texts = {"a": "x" * 150, "b": "hi", "c": "y" * 150, "d": "y" * 150}
+    pages = spark.createDataFrame([(1, "u", texts["a"]), (1, "u", texts["b"]), (2, "u", texts["c"]), (3, "v", texts["d"])], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives")
+    records = warc.read_records(spark, f"{scratch}/archives")
+    sound = sorted(tuple(r)[3:5] for r in warc.payloads(warc.assemble_captures(records)).collect())
+    assert sound == sorted((len(t), hashlib.sha256(t.encode()).hexdigest()) for t in texts.values())
+    # Made-up damage: one letter of a stored payload.
+    damaged = records.withColumn("content", F.when(F.col("record_type") == "response", F.replace(F.col("content").cast("string"), F.lit("yyy"), F.lit("yzy")).cast("binary")).otherwise(F.col("content")))
+    digests = [r.payload_digest for r in warc.payloads(warc.assemble_captures(damaged)).collect()]
+    assert len(set(digests) - {hashlib.sha256(t.encode()).hexdigest() for t in texts.values()}) == 1 and len(set(digests)) == 3
 
 
 def test_empty_pages(spark, scratch):
@@ -73,4 +87,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd):
         assert kept.columns == docs.columns
         assert kept.join(before, "doc_id", "left_anti").isEmpty()
         assert kept.count() > 0.8 * before.count()
-    assert corpus_pipeline.mix_sources(spark, kept, odd).count() == kept.count()
+    mixed = corpus_pipeline.mix_sources(spark, kept, odd)
+    assert mixed.columns[: len(docs.columns)] == docs.columns
+    rows = mixed.collect()
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert all(r.taken > 0 and r.text == texts[r.doc_id] for r in rows) and len({r.doc_id for r in rows}) == len(rows)
+    assert sum(r.taken for r in rows) == pytest.approx(1.5 * sum(len(t.encode().split()) for t in texts.values() if t), rel=0.02)
