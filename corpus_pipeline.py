@@ -38,8 +38,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How often the training mix takes each document, and how many of its words."""
-    return mixing.mix(docs)
+    """The training mix: the documents it takes, with how many ``copies`` and how many words (``taken``) of each.
+
+    Documents with one id but different texts or sources are documents of their own.  Equal rows, which the stages before
+    leave out, would each get the copies of all.
+    """
+    keyed = docs.withColumn("mix_key", F.struct("doc_id", "source", F.xxhash64("text").alias("text")))
+    mixed = mixing.mix(keyed, "mix_key").where("taken > 0").groupBy("mix_key").agg(
+        *[F.sum(c).alias(c) for c in ("copies", "taken")], *[F.first(c).alias(c) for c in ("size", "source_size", "target")]
+    )
+    return keyed.join(mixed, "mix_key").drop("mix_key")
 
 
 STAGES = [
