@@ -38,8 +38,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back and report each capture's payload."""
     path = work_dir(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), path)
-    captures = warc.assemble_captures(warc.read_records(spark, path))
-    return warc.payloads(captures).select(
+    return warc.payloads(warc.read_records(spark, path)).select(
         warc.page_id(F.col("capture_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_id(F.col("refers_to")).alias("refers_to"),
     )

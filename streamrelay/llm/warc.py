@@ -142,8 +142,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A capture is a response or revisit and all records concurrent to it.  Captures of which only
     requests or metadata are there have a null response.  Records of other types are left out.
+    Each has all columns of ``records`` but ``concurrent_to``; what is not needed is best dropped before.
     """
-    body = F.struct("record_id", "record_type", "refers_to", "uri", "payload_digest", "content")
+    body = F.struct(*[c for c in records.columns if c != "concurrent_to"])
     responses = records.where(F.col("record_type").isin("response", "revisit")).select(F.col("record_id").alias("capture_id"), body.alias("response"))
     joined = responses
     for kind, name in (("request", "requests"), ("metadata", "metadata")):
@@ -157,16 +158,18 @@ def payload_of(content: Column) -> Column:
     return F.substring(content, F.position(F.lit(CRLF * 2).cast("binary"), content) + 4, F.octet_length(content))
 
 
-def payloads(captures: DataFrame) -> DataFrame:
-    """Each capture's ``record_type``, ``refers_to``, and the length and SHA-256 of its payload as it was read back.
+def payloads(records: DataFrame) -> DataFrame:
+    """Each capture with its ``record_type``, ``refers_to``, and the length and SHA-256 of its payload as it was read back.
 
     A revisit has those of the response it refers to; they are null where that response is missing.
+    Payloads are digested before captures are assembled, so that none is shuffled.
     """
-    body = payload_of(F.col("response.content"))
-    found = captures.where("response is not null").select(
-        "capture_id", "response.record_type", "response.refers_to",
+    body = payload_of(F.col("content"))
+    digested = records.select(
+        "record_id", "record_type", "concurrent_to", "refers_to",
         F.octet_length(body).cast("long").alias("payload_bytes"), F.sha2(body, 256).alias("payload_digest"),
     )
+    found = assemble_captures(digested).where("response is not null").select("capture_id", "response.*").drop("record_id")
     # Written first: very many captures may refer to one response, and are then split over tasks.
     found = written(found, "captures")
     stored = found.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to"), "payload_bytes", "payload_digest")

@@ -66,11 +66,11 @@ def test_damage_shows_and_pages_that_share_an_id_stay_apart(spark, scratch):
     pages = spark.createDataFrame([(1, "u", texts["a"]), (1, "u", texts["b"]), (2, "u", texts["c"]), (3, "v", texts["d"])], "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch}/archives")
     records = warc.read_records(spark, f"{scratch}/archives")
-    sound = sorted(tuple(r)[3:5] for r in warc.payloads(warc.assemble_captures(records)).collect())
+    sound = sorted((r.payload_bytes, r.payload_digest) for r in warc.payloads(records).collect())
     assert sound == sorted((len(t), hashlib.sha256(t.encode()).hexdigest()) for t in texts.values())
     # Made-up damage: one letter of a stored payload.
     damaged = records.withColumn("content", F.when(F.col("record_type") == "response", F.replace(F.col("content").cast("string"), F.lit("yyy"), F.lit("yzy")).cast("binary")).otherwise(F.col("content")))
-    digests = [r.payload_digest for r in warc.payloads(warc.assemble_captures(damaged)).collect()]
+    digests = [r.payload_digest for r in warc.payloads(damaged).collect()]
     assert len(set(digests) - {hashlib.sha256(t.encode()).hexdigest() for t in texts.values()}) == 1 and len(set(digests)) == 3
 
 
