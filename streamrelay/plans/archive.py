@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamrelay.functions.time import utc_timestamp
 from streamrelay.operators import records as rec
 from streamrelay.operators import throughput as thr
+from streamrelay.operators import volume as vol
 from streamrelay.session import work_dir
+from streamrelay.sources.lookup import find_records, write_key_archive
 from streamrelay.sources.tables import ENVELOPE, read_table
 
 # The fortnight the archive covers and the moment retention is judged at.
 SPAN_START = "2026-03-02 00:00:00"
 SPAN_END = "2026-03-16 00:00:00"
 AS_OF = "2026-03-16 00:00:00"
+FIRST_DAY, LAST_DAY = "2026-03-02", "2026-03-15"
+LOOKED_UP_KEYS = [b"meter-00003", b"acct-0042"]
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,3 +273,19 @@ FROM s WHERE std > 0 AND abs(records - mean) > 3 * std
 def throughput_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly traffic forecast per topic for the day after the archive ends."""
     return thr.throughput_forecast(_records(spark, folder), SPAN_START, SPAN_END)
+
+
+def find_key_records(spark: SparkSession, folder: str, keys: list[bytes] = LOOKED_UP_KEYS) -> DataFrame:
+    """Every archived record of the given keys, from an archive laid out for such lookups."""
+    out = work_dir(spark, "key_archive")
+    write_key_archive(_records(spark, folder), out)
+    return find_records(spark.read.schema(ENVELOPE).parquet(out), keys)
+
+
+def volume_by_day_range(spark: SparkSession, folder: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    """Records, keys and value sizes of every range of days between two days, from stored daily summaries."""
+    out = work_dir(spark, "daily_volume")
+    vol.add_days(_records(spark, folder), out)
+    days = spark.range(1).select(F.explode(F.expr(f"sequence(date'{first_day}', date'{last_day}')")).alias("first_day"))
+    ranges = days.select("first_day", F.explode(F.sequence("first_day", F.lit(last_day).cast("date"))).alias("last_day"))
+    return vol.volume_of_ranges(spark.read.schema(vol.SUMMARY).parquet(out), ranges)

@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamrelay.plans import archive, checkpoints, delivery, live, load, metrics, offsets, readings, reconcile, relay, utilization
+from streamrelay.plans import archive, checkpoints, delivery, live, load, metrics, offsets, planning, readings, reconcile, relay, utilization
 
-_MODULES = [relay, reconcile, archive, offsets, checkpoints, metrics, utilization, delivery, readings, load, live]
+_MODULES = [relay, reconcile, archive, offsets, checkpoints, metrics, utilization, delivery, readings, planning, load, live]
 _HELPERS = {"archive_topic", "folder_sink", "backfill_by_day", "topic_partitions", "archived_volume"}
 
 

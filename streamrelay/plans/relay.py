@@ -16,11 +16,13 @@ from pyspark.sql import types as T
 from streamrelay.functions.text import relayed_value
 from streamrelay.functions.time import utc_date, utc_timestamp
 from streamrelay.operators import offsets as off
+from streamrelay.operators.records import archive_dedup
 from streamrelay.operators.relay import RELAY_SELECT, relay_records
 from streamrelay.session import work_dir
 from streamrelay.sources.tables import SCHEMAS, read_table, table_path
 from streamrelay.sources.topics import TopicSpec, named_tables, read_sink, topic_source
 from streamrelay.sources.versioned import read_if_written
+from streamrelay.streaming.resends import relay_without_resends as start_without_resends
 from streamrelay.streaming.relay import (
     bounded_projection,
     dataframe_insert,
@@ -142,6 +144,24 @@ def relay_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return relayed.select("partition", "offset", "status", "value")
 
 
+def relay_without_resends(spark: SparkSession, folder: str, slices: int = 3) -> DataFrame:
+    """Relay the source topic without messages that the producer sent again after a timeout.
+
+    The archive is replayed in order of time, in ``slices`` that arrive one after another; the relay resumes from its checkpoint for each.
+    """
+    out = work_dir(spark, "relay_unique")
+    records = read_table(spark, folder, "topic_records").where(F.col("topic") == SOURCE_TOPIC)
+    source = TopicSpec(name=SOURCE_TOPIC, path=f"{out}/source")
+    t = F.unix_micros("timestamp")
+    cuts = records.agg(F.percentile_approx(t, [i / slices for i in range(1, slices)])).first()[0] or []
+    for low, high in zip([None, *cuts], [*cuts, None], strict=True):
+        after = F.lit(True) if low is None else t >= low
+        until = F.lit(True) if high is None else t < high
+        archive_dedup(records.where(after & until)).write.mode("append").parquet(source.path)
+        await_drained(start_without_resends(topic_source(spark, source), out, f"{out}/checkpoint", trigger=DRAIN))
+    return read_if_written(spark, f"{out}/sink", SINK_SCHEMA).select(*SINK_SCHEMA.names)
+
+
 def replay_time_range(
     spark: SparkSession, folder: str, start: str = REPLAY_FROM, end: str = REPLAY_TO
 ) -> DataFrame:

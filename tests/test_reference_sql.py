@@ -2,7 +2,7 @@
 
 import pytest
 
-from streamrelay.plans import archive, checkpoints, delivery, live, metrics, offsets, relay, utilization
+from streamrelay.plans import archive, checkpoints, delivery, live, metrics, offsets, planning, relay, utilization
 from tests.compare import diff, duck_rows, rows_of
 
 CASES = [
@@ -43,6 +43,10 @@ CASES = [
     (checkpoints.restore_point_as_of, checkpoints.RESTORE_POINT_SQL),
     (checkpoints.restart_exposure, checkpoints.RESTART_EXPOSURE_SQL),
     (live.keyed_state_table, live.KEYED_STATE_SQL),
+    (planning.job_capacity_plan, planning.JOB_CAPACITY_SQL),
+    (planning.partition_rebalance_plan, planning.PARTITION_REBALANCE_SQL),
+    (planning.topic_storage_plan, planning.TOPIC_STORAGE_SQL),
+    (planning.restore_topics, planning.RESTORE_TOPICS_SQL),
     (metrics.metric_rollup_5m, metrics.ROLLUP_SQL),
     (metrics.counter_rates, metrics.COUNTER_RATES_SQL),
     (metrics.latest_metric_values, metrics.LATEST_VALUES_SQL),
