@@ -43,7 +43,7 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     place = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col("at"))
     places = docs.select(id_col, text_col, F.posexplode(pairs(F.col(text_col))).alias("at", "pair")).where("pair is not null")
-    places = places.select("pair", place.alias("place"))
+    places = written(places.select("pair", place.alias("place")), "pairs")  # read twice, hashed once
     firsts = places.groupBy("pair").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     firsts = written(firsts.where("first <> last").select("pair", "first"), "firsts")
     copies = written(places.join(firsts.hint("merge"), "pair").where("place <> first").select("place.*"), "copies")
