@@ -288,7 +288,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A byte goes if a string of ``length`` bytes over it also starts elsewhere, in any text or the same one; copies may
     overlap, and no first copy stays.  Strings are compared by 128 bits of hashes.  A cut may split a character,
-    so ``kept`` is binary.  Null texts are empty; texts shorter than ``length`` stay whole.  Repeated
+    so ``kept`` is binary.  Stretches around an anchor are compared in one task, or counted as rows where there are over
+    CROWDED of them, with the same result.  Null texts are empty; texts shorter than ``length`` stay whole.  Repeated
     rows are copies of each other.  Other columns are not read.
     """
     runs = repeated_runs(docs, text_col, length).withColumnsRenamed({"text_hash": "hash", "n_bytes": "size"})

@@ -202,7 +202,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """A model of what ``labels`` marks as toxic (1) or not (0).
 
     It is fitted on at most MAX_ROWS labelled rows, chosen by a hash of the id; null ids and labels
-    are left out.  Without usable labels the model has no insult stems and the machines' own weights.
+    are left out.  Of the stems that toxic rows have more often, it weighs the MAX_STEMS most frequent ones.  Without usable labels the model has no insult stems and the machines' own weights.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
     marks = marks.orderBy(F.xxhash64("id"), "id", "label").limit(MAX_ROWS).dropDuplicates(["id"])
