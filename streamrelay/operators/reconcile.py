@@ -11,11 +11,13 @@ come straight from a shuffle, which an aggregation in the same plan prevents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamrelay.functions.text import decode_utf8, is_utf8, relayed_value, sha256_hex
+from streamrelay.functions.text import cut_prefix, cut_prefix_bounded, decode_utf8, is_utf8, relayed_value, sha256_hex
 from streamrelay.operators.sequence import CHUNK, runs, with_chunk_partitioning
 from streamrelay.session import written
 
@@ -102,9 +104,9 @@ _STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 ONE_MEMBER_OBJECT = f"^{_WS}\\{{{_WS}{_STRING}{_WS}:{_WS}(?:null|{_STRING}){_WS}\\}}{_WS}\\z"
 
 
-def validate_sink_json(sink: DataFrame, field: str = "value_string", keep_raw: bool = False) -> DataFrame:
+def validate_sink_json(sink: DataFrame, field: str = "value_string", keep_raw: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Flag sink records that are not a JSON object whose only member is ``field``
-    holding a string or null; return the parsed string of valid ones.
+    holding a string or null; return the parsed string of valid ones, and the columns ``keep`` as they are.
 
     A regular expression checks the shape (one member, string or null, nothing
     after the object); ``try_parse_json`` then decodes it strictly, so the member
@@ -114,14 +116,26 @@ def validate_sink_json(sink: DataFrame, field: str = "value_string", keep_raw: b
     shaped = F.col("value").isNotNull() & is_utf8(F.col("value")) & text.rlike(ONE_MEMBER_OBJECT)
     # Parse once per row in its own projection; both outputs read the parsed value.
     raw = [F.col("value").alias("raw_value")] if keep_raw else []
-    parsed = sink.select("partition", "offset", F.when(shaped, F.try_parse_json(text)).alias("_p"), *raw)
+    parsed = sink.select("partition", "offset", F.when(shaped, F.try_parse_json(text)).alias("_p"), *raw, *keep)
     schema = F.schema_of_variant(F.col("_p"))
     valid = F.coalesce(schema.isin(f"OBJECT<{field}: STRING>", f"OBJECT<{field}: VOID>"), F.lit(False))
     value = F.when(valid, F.variant_get(F.col("_p"), f"$.{field}", "string"))
     # With ``keep_raw`` the original bytes ride along for records that fail, so a
     # quarantine output can be inspected and replayed.
     raw_out = [F.when(~valid, F.col("raw_value")).alias("raw_value")] if keep_raw else []
-    return parsed.select("partition", "offset", valid.alias("valid"), value.cast(T.StringType()).alias(field), *raw_out)
+    return parsed.select("partition", "offset", valid.alias("valid"), value.cast(T.StringType()).alias(field), *raw_out, *keep)
+
+
+def relayed_texts(value: Column) -> Column:
+    """Digests of the texts that count as a raw source value's relayed text: whole, or cut to the bounded length."""
+    text = decode_utf8(value)
+    return F.array_distinct(F.array(text_digest(cut_prefix(text)), text_digest(cut_prefix_bounded(text))))
+
+
+def with_sink_text(sink: DataFrame) -> DataFrame:
+    """Sink records with ``d``, the digest of the text each holds; NULL where the value is no valid JSON of the relay."""
+    decoded = sink.select("partition", "offset", decode_utf8(F.col("value")).cast("binary").alias("value"), F.struct("*").alias("_record"))
+    return validate_sink_json(decoded, keep=["_record"]).select("_record.*", F.when(F.col("valid"), text_digest(F.col("value_string"))).alias("d"))
 
 
 def replay_blocks(actual: DataFrame, chunk_offsets: int = 1 << 20) -> DataFrame:

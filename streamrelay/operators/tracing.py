@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamrelay.functions.text import cut_prefix, cut_prefix_bounded, decode_utf8
 from streamrelay.functions.time import utc_date
 from streamrelay.operators.common import count_if
-from streamrelay.operators.reconcile import text_digest, validate_sink_json
+from streamrelay.operators.reconcile import relayed_texts, with_sink_text
 from streamrelay.session import written
 
 POSITION = ["topic", "partition", "offset"]
@@ -17,16 +16,12 @@ MESSAGE = ["client_id", "msg_seq"]
 
 def sink_texts(sink: DataFrame) -> DataFrame:
     """The digest ``d`` of every text that valid sink records hold, each once."""
-    decoded = sink.withColumn("value", decode_utf8(F.col("value")).cast("binary"))
-    valid = validate_sink_json(decoded).where("valid")
-    return valid.select(text_digest(F.col("value_string")).alias("d")).distinct()
+    return with_sink_text(sink).select("d").where("d is not null").distinct()
 
 
 def accepted_texts(records: DataFrame) -> DataFrame:
     """Per record position, the digests of the ``texts`` that count as its relayed text: whole, or cut to the bounded length."""
-    text = decode_utf8(F.col("value"))
-    texts = F.array_distinct(F.array(text_digest(cut_prefix(text)), text_digest(cut_prefix_bounded(text))))
-    return records.select(*POSITION, texts.alias("texts")).dropDuplicates(POSITION)
+    return records.select(*POSITION, relayed_texts(F.col("value")).alias("texts")).dropDuplicates(POSITION)
 
 
 def load_test_audit(receipts: DataFrame, records: DataFrame, sink: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from streamrelay.functions.time import utc_timestamp
 from streamrelay.operators import records as rec
 from streamrelay.operators import throughput as thr
 from streamrelay.operators import volume as vol
+from streamrelay.operators.erasure import POSITION, erasure_report, flag_copies, flag_keys
 from streamrelay.session import work_dir
 from streamrelay.sources.lookup import find_records, write_key_archive
 from streamrelay.sources.tables import ENVELOPE, read_table
@@ -18,6 +19,7 @@ SPAN_START = "2026-03-02 00:00:00"
 SPAN_END = "2026-03-16 00:00:00"
 AS_OF = "2026-03-16 00:00:00"
 FIRST_DAY, LAST_DAY = "2026-03-02", "2026-03-15"
+RELAYED_TOPIC = "ingest.readings"
 LOOKED_UP_KEYS = [b"meter-00003", b"acct-0042"]
 
 
@@ -289,3 +291,14 @@ def volume_by_day_range(spark: SparkSession, folder: str, first_day: str = FIRST
     days = spark.range(1).select(F.explode(F.expr(f"sequence(date'{first_day}', date'{last_day}')")).alias("first_day"))
     ranges = days.select("first_day", F.explode(F.sequence("first_day", F.lit(last_day).cast("date"))).alias("last_day"))
     return vol.volume_of_ranges(spark.read.schema(vol.SUMMARY).parquet(out), ranges)
+
+
+def erase_keys(spark: SparkSession, folder: str, keys: list[bytes] = LOOKED_UP_KEYS) -> DataFrame:
+    """Write the source archive and the sink's without all that is stored about the given keys; what went and what stays, by partition."""
+    out = work_dir(spark, "erased")
+    source = flag_keys(_records(spark, folder), keys)
+    sink = flag_copies(read_table(spark, folder, "sink_records"), source.where(F.col("topic") == RELAYED_TOPIC))
+    flagged = {"topic_records": source, "sink_records": sink}
+    for name, records in flagged.items():
+        records.where("not erased").select(*rec.ENVELOPE_COLUMNS).write.parquet(f"{out}/{name}.parquet")
+    return erasure_report(source.select(*POSITION, "erased").unionByName(sink.select(*POSITION, "erased")))

@@ -6,15 +6,20 @@ stream is drained, and returns the report table (or output folder) it keeps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamrelay.functions.time import utc_timestamp
+from streamrelay.functions.time import MICROS_PER_SECOND, utc_micros, utc_timestamp
 from streamrelay.plans.archive import SPAN_END
-from streamrelay.session import work_dir
-from streamrelay.sources.tables import stream_table
+from streamrelay.plans.relay import SOURCE_TOPIC
+from streamrelay.session import work_dir, written
+from streamrelay.sources.tables import read_table, stream_table
 from streamrelay.sources.changelog import ChangeLogTable
 from streamrelay.sources.keyed import KeyedStateTable
-from streamrelay.sources.versioned import VersionedTable
+from streamrelay.sources.versioned import VersionedTable, read_if_written
+from streamrelay.streaming import alarms, load_runs
 from streamrelay.streaming import reports as rp
 from streamrelay.streaming.runner import DRAIN, await_drained
 
@@ -90,3 +95,70 @@ SELECT topic, "partition", key, l.value AS value, l."offset" AS "offset", l."tim
 FROM (SELECT topic, "partition", key, arg_max(struct_pack(value, "offset", "timestamp"), "offset") AS l
       FROM topic_records WHERE key IS NOT NULL GROUP BY ALL) WHERE l.value IS NOT NULL
 """
+
+
+def load_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each load-test run of a producer was and what it delivered, from receipts that stream in."""
+    out = work_dir(spark, "load_runs")
+    await_drained(load_runs.collect_sends(stream_table(spark, folder, "delivery_receipts"), f"{out}/sends", f"{out}/checkpoint", trigger=DRAIN))
+    return load_runs.load_runs(read_if_written(spark, f"{out}/sends", load_runs.SENDS))
+
+
+LOAD_RUN_SQL = """
+WITH s AS (SELECT *, coalesce(epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER w > 120000000, true) AS starts
+           FROM delivery_receipts WINDOW w AS (PARTITION BY client_id ORDER BY sent_at)),
+r AS (SELECT *, sum(starts::INT) OVER (PARTITION BY client_id ORDER BY sent_at) AS run FROM s)
+SELECT client_id, min(sent_at) AS started_at, max(sent_at) AS last_sent_at, count(DISTINCT msg_seq) AS messages,
+       count(DISTINCT msg_seq) FILTER (WHERE error IS NULL) AS delivered, coalesce(sum(value_bytes) FILTER (WHERE error IS NULL), 0)::BIGINT AS bytes
+FROM r GROUP BY client_id, run
+"""
+
+
+def _replayed(events: DataFrame, schema: str, path: str, until: str, start: Callable[[DataFrame], object], slices: int) -> None:
+    """Let archived events arrive as a stream in order of time: in ``slices``, the last of them with a tick after ``until``."""
+    spark = events.sparkSession
+    end = spark.range(1).select(F.timestamp_micros(F.lit(utc_micros(until) + MICROS_PER_SECOND)).alias("end"))
+    events = written(events.where(F.col("t") <= utc_micros(until)).unionByName(alarms.tick(end, "end", schema)), "events")
+    cuts = events.agg(F.percentile_approx("t", [i / slices for i in range(1, slices)])).first()[0]
+    slice_of = sum((F.when(F.col("t") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for i in range(slices):
+        events.where(slice_of == i).write.mode("append").parquet(path)
+        await_drained(start(spark.readStream.schema(schema).parquet(path)))
+
+
+def overdue_relays(spark: SparkSession, folder: str, until: str = SPAN_END, slices: int = 3) -> DataFrame:
+    """Alarms for source records that are not in the sink five minutes after their timestamp, up to the time ``until``."""
+    out = work_dir(spark, "overdue_relays")
+    records = read_table(spark, folder, "topic_records").where(F.col("topic") == SOURCE_TOPIC)
+    events = alarms.relay_events(records, read_table(spark, folder, "sink_records"))
+
+    def start(stream: DataFrame):
+        return alarms.overdue_relays(stream, f"{out}/alarms", f"{out}/checkpoint", utc_micros(until), trigger=DRAIN)
+
+    _replayed(events, alarms.RELAY_EVENT, f"{out}/events", until, start, slices)
+    return read_if_written(spark, f"{out}/alarms", alarms.OVERDUE).select("partition", "offset", "due_at")
+
+
+def stalled_group_alarms(spark: SparkSession, folder: str, until: str = SPAN_END, slices: int = 3) -> DataFrame:
+    """An alarm each time a consumer group leaves waiting records unread for an hour, up to the time ``until``."""
+    out = work_dir(spark, "stalled_groups")
+    events = alarms.group_events(read_table(spark, folder, "group_offsets"), read_table(spark, folder, "topic_records"))
+
+    def start(stream: DataFrame):
+        return alarms.stalled_group_alarms(stream, f"{out}/alarms", f"{out}/checkpoint", utc_micros(until), trigger=DRAIN)
+
+    _replayed(events, alarms.GROUP_EVENT, f"{out}/events", until, start, slices)
+    found = read_if_written(spark, f"{out}/alarms", alarms.STALLED)
+    return found.select("group_id", "topic", "partition", "next_offset", "stalled_since", "alarm_at")
+
+
+STALLED_GROUP_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", next_offset, epoch_us(committed_at) AS t FROM group_offsets),
+m AS (SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY t, next_offset) AS before FROM c),
+p AS (SELECT *, lead(t) OVER (PARTITION BY group_id, topic, "partition" ORDER BY t, next_offset) AS until FROM m WHERE before IS DISTINCT FROM next_offset),
+o AS (SELECT topic, "partition", "offset", min(epoch_us("timestamp")) AS t FROM topic_records WHERE epoch_us("timestamp") >= 0 GROUP BY ALL),
+e AS (SELECT topic, "partition", "offset", min(t) OVER (PARTITION BY topic, "partition" ORDER BY "offset" DESC) AS t FROM o),
+s AS (SELECT p.*, greatest(p.t, e.t) AS since FROM p ASOF JOIN e ON p.topic = e.topic AND p."partition" = e."partition" AND p.next_offset <= e."offset")
+SELECT group_id, topic, "partition", next_offset, make_timestamptz(since) AS stalled_since, make_timestamptz(since + 3600000000) AS alarm_at
+FROM s WHERE (until IS NULL OR until > since + 3600000000) AND since + 3600000000 <= epoch_us(TIMESTAMPTZ '2026-03-16 00:00:00+00')
+"""

@@ -43,6 +43,8 @@ CASES = [
     (checkpoints.restore_point_as_of, checkpoints.RESTORE_POINT_SQL),
     (checkpoints.restart_exposure, checkpoints.RESTART_EXPOSURE_SQL),
     (live.keyed_state_table, live.KEYED_STATE_SQL),
+    (live.load_run_report, live.LOAD_RUN_SQL),
+    (live.stalled_group_alarms, live.STALLED_GROUP_SQL),
     (planning.job_capacity_plan, planning.JOB_CAPACITY_SQL),
     (planning.partition_rebalance_plan, planning.PARTITION_REBALANCE_SQL),
     (planning.topic_storage_plan, planning.TOPIC_STORAGE_SQL),
