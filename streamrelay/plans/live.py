@@ -126,7 +126,7 @@ def _replayed(events: DataFrame, schema: str, path: str, until: str, start: Call
         await_drained(start(spark.readStream.schema(schema).parquet(path)))
 
 
-def overdue_relays(spark: SparkSession, folder: str, until: str = SPAN_END, slices: int = 3) -> DataFrame:
+def overdue_relays(spark: SparkSession, folder: str, until: str = SPAN_END, slices: int = 2) -> DataFrame:
     """Alarms for source records that are not in the sink five minutes after their timestamp, up to the time ``until``."""
     out = work_dir(spark, "overdue_relays")
     records = read_table(spark, folder, "topic_records").where(F.col("topic") == SOURCE_TOPIC)
@@ -139,7 +139,7 @@ def overdue_relays(spark: SparkSession, folder: str, until: str = SPAN_END, slic
     return read_if_written(spark, f"{out}/alarms", alarms.OVERDUE).select("partition", "offset", "due_at")
 
 
-def stalled_group_alarms(spark: SparkSession, folder: str, until: str = SPAN_END, slices: int = 3) -> DataFrame:
+def stalled_group_alarms(spark: SparkSession, folder: str, until: str = SPAN_END, slices: int = 2) -> DataFrame:
     """An alarm each time a consumer group leaves waiting records unread for an hour, up to the time ``until``."""
     out = work_dir(spark, "stalled_groups")
     events = alarms.group_events(read_table(spark, folder, "group_offsets"), read_table(spark, folder, "topic_records"))
