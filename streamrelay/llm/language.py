@@ -101,9 +101,11 @@ def language_samples(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     picks = known.groupBy(lang_col, F.pmod(chosen, F.lit(SAMPLE_ROWS))).agg(F.min(chosen).alias("pick"))
     picks = [r["pick"] for r in picks.collect()]
-    rows = known.where(chosen.isin(picks)).select(lang_col, F.col(text_col).alias("t")).distinct().collect() if picks else []
+    # No text gives more than SAMPLE_BYTES, so the rest of a very long one never reaches the driver.
+    part = F.substring(text_col, 1, SAMPLE_BYTES).alias("part")
+    rows = known.where(chosen.isin(picks)).select(lang_col, part, chosen.alias("pick")).distinct().collect() if picks else []
     samples: dict[str, list[str]] = {}
-    for lang, text in sorted(map(tuple, rows)):
+    for lang, text, _ in sorted(map(tuple, rows)):
         samples.setdefault(str(lang), []).append(text)
     share = {k: SAMPLE_BYTES // len(v) for k, v in samples.items()}
     joined = {}
