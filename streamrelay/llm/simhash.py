@@ -4,17 +4,17 @@ A document's fingerprint has a bit for each bit that more than half of its word
 shingles' hashes set.  Fingerprints within a few bits of each other are linked, and
 documents linked directly or through others form a component.
 
-Every pair of fingerprints within the radius is found: the comparison is exact, not
-a banding heuristic.  Fingerprints are grouped into tiles by the population counts of
-their four 16-bit quarters.  Two fingerprints that differ in r bits differ by at most r
-in the sum of those counts' differences, so only tiles that close are compared, by
-exclusive-or and bit counts in numpy.
+Every pair of fingerprints within the radius is found: the comparison is exact, not a
+heuristic.  A code is cut into two parts more than the radius has bits, so two codes within the
+radius have at least two parts in common.  For each choice of two parts, codes that share both form a
+tile, compared by exclusive-or and bit counts in numpy.  Crowded tiles are split by population
+count, and of their pieces only those whose counts differ by the radius or less are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from streamrelay.session import written
 
-QUARTERS = 4
 TILE_ROWS = 4096
 BLOCK_ROWS = 64
 
@@ -56,19 +55,14 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return F.arrow_udf(of_texts, "long")(text)
 
 
-def _tile_key(code: Column, shift: tuple[int, ...] = (0,) * QUARTERS, radius: int = 0) -> Column:
-    """The population counts of a code's quarters as one number."""
-    width = 64 // QUARTERS
-    counts = [
-        F.bit_count(F.shiftrightunsigned(code, width * i).bitwiseAND((1 << width) - 1)) for i in range(QUARTERS)
-    ]
-    return sum((n * 100**i for i, n in enumerate(counts)), F.lit(0)).cast("long")
-
-
-def _near_keys(radius: int) -> list[int]:
-    """Key differences of tiles to compare with a tile; of two opposite ones only one, so no pair comes twice."""
-    moves = [m for m in product(range(-radius, radius + 1), repeat=QUARTERS) if sum(map(abs, m)) <= radius]
-    return [sum(d * 100**i for i, d in enumerate(m)) for m in moves if m >= (0,) * QUARTERS]
+def shared_parts(code: Column, radius: int) -> Column:
+    """A code's tile keys, an array of (``parts``, ``bits``): two codes within ``radius`` bits have one in common."""
+    parts = radius + 2
+    ends = [64 * i // parts for i in range(parts + 1)]
+    width = [end - start for start, end in zip(ends, ends[1:], strict=False)]
+    bits = [F.shiftrightunsigned(code, start).bitwiseAND(F.lit((1 << w) - 1)) for start, w in zip(ends, width, strict=False)]
+    keys = [F.shiftleft(bits[i], width[j]).bitwiseOR(bits[j]) for i, j in combinations(range(parts), 2)]
+    return F.array(*[F.struct(F.lit(n).alias("parts"), key.alias("bits")) for n, key in enumerate(keys)])
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,23 +94,20 @@ def compare_tiles(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray
 
 
 def near_codes(codes: DataFrame, radius: int) -> DataFrame:
-    """Links (a, b) that connect every two of the distinct ``code`` values within ``radius`` bits.
-
-    The tile directory is at most 17**4 rows whatever the input, which bounds its broadcast.
-    """
-    keyed = codes.select("code", _tile_key(F.col("code")).alias("key"))
-    directory = keyed.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
+    """Links (a, b) that connect every two of the distinct ``code`` values within ``radius`` bits."""
+    key, ones = ["parts", "bits"], F.bit_count("code")
+    keyed = codes.select("code", F.inline(shared_parts(F.col("code"), radius)))
+    shared = keyed.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    splits = F.ceil(F.col("n") / TILE_ROWS)
+    piece = F.when(splits > 1, ones * splits + F.pmod(F.xxhash64("code"), splits)).otherwise(0)
     tiles = (
-        keyed.join(F.broadcast(directory), "key")
-        .groupBy("key", F.pmod(F.xxhash64("code"), "tiles").alias("tile"))
-        .agg(F.collect_list("code").alias("codes"))
+        keyed.join(shared, key)
+        .groupBy(*key, piece.alias("piece"))
+        .agg(F.collect_list("code").alias("codes"), F.min(ones).alias("low"), F.max(ones).alias("high"))
     )
     tiles = written(tiles, "tiles")
-    one = tiles.select(
-        F.explode(F.array(*[F.lit(k) for k in _near_keys(radius)])).alias("move"), "key", "tile", "codes"
-    ).select((F.col("key") + F.col("move")).alias("near"), "move", F.col("tile").alias("own"), F.col("codes").alias("a"))
-    other = tiles.select(F.col("key").alias("near"), "tile", F.col("codes").alias("b"))
-    pairs = one.join(other, "near").where("move <> 0 or own <= tile").select("a", "b")
+    near = F.expr(f"a.piece <= b.piece and a.low <= b.high + {radius} and b.low <= a.high + {radius}")
+    pairs = tiles.alias("a").join(tiles.alias("b"), key).where(near).select(F.col("a.codes").alias("a"), F.col("b.codes").alias("b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -60,6 +60,23 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert Counter(r.doc_id for r in kept.collect()) == Counter([*set(roots.values()), None, None])
 
 
+@pytest.mark.parametrize(("radius", "tile_rows"), [(0, 4096), (1, 4096), (2, 4096), (2, 5), (3, 5)])
+def test_all_codes_within_the_radius_are_linked(spark, monkeypatch, radius, tile_rows):
+    monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)
+    rng = random.Random(radius)
+    flipped = lambda code, bits: code ^ sum(1 << b for b in rng.sample(range(64), bits))
+    codes = {0, 2**64 - 1, 1 << 63} | {flipped(c, n) for c in (rng.getrandbits(64) for _ in range(40)) for n in (0, 1, 2, 3, 4)}
+    codes |= {(7 << 32) + rng.getrandbits(8) for _ in range(60)}  # many codes that share most of their bits
+    signed = [(c - (c >> 63 << 64),) for c in codes]
+    links = simhash.near_codes(spark.createDataFrame(signed, "code long"), radius).collect()
+    root = {c: c for c in codes}
+    for _ in codes:
+        for a, b in ((r.a % 2**64, r.b % 2**64) for r in links):
+            assert a != b and a in codes and b in codes
+            root[a] = root[b] = min(root[a], root[b])
+    assert root == components({c: c for c in codes}, radius)
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i * 7919 % 200, (i + 1) * 7919 % 200) for i in range(199)], "a long, b long")
     assert {r.root for r in simhash.connected(links).collect()} == {0}
