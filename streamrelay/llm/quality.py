@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamrelay.llm.sampling import smallest_hashes
 from streamrelay.llm.spans import NOT_SPACE, Texts, chunks, mixed, prefix_sums, window_hash
 
 GRAM = 4  # bytes of an n-gram
@@ -46,8 +47,8 @@ def _gram_buckets(text: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def trusted_ids(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
     """The ids of at most MAX_TRUSTED documents labelled 1, chosen by a hash."""
-    good = labels.where(F.col(label_col) == 1).select(id_col).dropna()
-    return good.orderBy(F.xxhash64(id_col), id_col).limit(MAX_TRUSTED)
+    good = labels.where(F.col(label_col) == 1).select(id_col).dropna().distinct()
+    return smallest_hashes(good, id_col, MAX_TRUSTED)
 
 
 def gram_counts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:

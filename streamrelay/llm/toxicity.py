@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamrelay.llm.sampling import smallest_hashes
 from streamrelay.llm.spans import LOWER, WORD_BYTES, Vocabulary, chunks, prefix_sums, window_hash
 
 MAX_ROWS = 20_000  # labelled documents a model is fitted on
@@ -202,10 +203,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """A model of what ``labels`` marks as toxic (1) or not (0).
 
     It is fitted on at most MAX_ROWS labelled rows, chosen by a hash of the id; null ids and labels
-    are left out.  Of the stems that toxic rows have more often, it weighs the MAX_STEMS most frequent ones.  Without usable labels the model has no insult stems and the machines' own weights.
+    are left out, and an id with both labels counts as not toxic.  Of the stems that toxic rows have more often, it weighs the MAX_STEMS most frequent ones.
+    Without usable labels the model has no insult stems and the machines' own weights.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
-    marks = marks.orderBy(F.xxhash64("id"), "id", "label").limit(MAX_ROWS).dropDuplicates(["id"])
+    marks = smallest_hashes(marks.groupBy("id").agg(F.min("label").alias("label")), "id", MAX_ROWS)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(marks), "id")
     rows = rows.select("text", "label").persist()
     toxic, total = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
