@@ -8,6 +8,8 @@ consumer positions and the lag stream's partition bounds and latest commits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,12 +47,10 @@ class VersionedTable:
 
     def latest_version(self, below: int | None = None) -> int | None:
         df = self._all()
-        if df is None:
-            return None
-        if below is not None:
-            df = df.where(F.col("version") < below)
-        row = df.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        # The folders tell the versions; their rows need not be read.
+        folders = [] if df is None else [re.search(r"/version=(\d+)/[^/]+$", file) for file in df.inputFiles()]
+        versions = [int(folder[1]) for folder in folders if folder]
+        return max((v for v in versions if below is None or v < below), default=None)
 
     def read(self, version: int | None = None, below: int | None = None) -> DataFrame | None:
         """Rows of ``version`` (default: the latest, or the latest below ``below``)."""

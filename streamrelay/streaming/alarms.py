@@ -8,7 +8,7 @@ into the same folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,8 +59,10 @@ def _start(events: DataFrame, schema: str, output: str, checkpoint: str, advance
     state = VersionedTable(events.sparkSession, f"{checkpoint.rstrip('/')}-state", schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = written(batch.unionByName(state.read(below=batch_id).select(batch.columns)), "known-events")
-        latest = known.agg(F.max("t")).first()[0]
+        clock = Observation()
+        known = batch.unionByName(state.read(below=batch_id).select(batch.columns)).observe(clock, F.max("t").alias("latest"))
+        known = written(known, "known-events")
+        latest = clock.get["latest"]
         if latest is None:
             return
         # The time is kept as a tick: it never goes back, and a version always has a row.
@@ -73,19 +75,23 @@ def _start(events: DataFrame, schema: str, output: str, checkpoint: str, advance
     return writer.start()
 
 
-def in_time(source: DataFrame, sink: DataFrame, within: int) -> DataFrame:
+def in_time(source: DataFrame, sink: DataFrame, within: int, now: int) -> DataFrame:
     """``source`` events, each once, with ``relayed``: whether a sink event holds one of its texts at most ``within`` later.
 
+    Only events that can still be relayed at the time ``now`` keep their texts; for others these are NULL.
+
     Time is cut into slots of that length.  A sink event in the same slot counts if it isn't earlier, one in the next slot if it
     isn't too late, and no other can.  So the last and first event of each text and slot are enough, and no pairs are made.
     """
     slot = F.floor(F.col("t") / F.lit(within)).cast("long")
     held = sink.select(F.explode("texts").alias("d"), slot.alias("slot"), "t")
-    same = held.select("d", "slot", F.col("t").alias("last"), F.lit(None).cast("long").alias("next"))
-    after = held.select("d", (F.col("slot") - 1).alias("slot"), F.lit(None).cast("long").alias("last"), F.col("t").alias("next"))
+    # A row for the event's own slot and one for the slot before.
+    none = F.lit(None).cast("long")
+    both = held.select("d", F.stack(F.lit(2), "slot", "t", none, F.col("slot") - 1, none, "t").alias("slot", "last", "next"))
     # Written first, so that a text shared by very many records is split over tasks.
-    seen = written(same.unionByName(after).groupBy("d", "slot").agg(F.max("last").alias("last"), F.min("next").alias("next")), "sink-slots")
-    asked = source.select("partition", "offset", "t", "texts", slot.alias("slot"), F.explode("texts").alias("d"))
+    seen = written(both.groupBy("d", "slot").agg(F.max("last").alias("last"), F.min("next").alias("next")), "sink-slots")
+    texts = F.when(F.col("t") + within >= now, F.col("texts"))
+    asked = source.select("partition", "offset", "t", texts.alias("texts"), slot.alias("slot"), F.explode("texts").alias("d"))
     relayed = F.coalesce(F.col("last") >= F.col("t"), F.lit(False)) | F.coalesce(F.col("next") <= F.col("t") + within, F.lit(False))
     found = asked.join(seen, ["d", "slot"], "left").withColumn("relayed", relayed)
     return found.groupBy("partition", "offset").agg(F.max("relayed").alias("relayed"), F.first("t").alias("t"), F.first("texts").alias("texts"))
@@ -104,7 +110,7 @@ def overdue_relays(
     def advance(known: DataFrame, latest: int, folder: str) -> DataFrame:
         now = latest - delay_s * MICROS_PER_SECOND
         sink = known.where("kind = 'sink'")
-        waiting = in_time(known.where((F.col("kind") == "source") & (F.col("t") + within <= until)), sink, within).where("not relayed")
+        waiting = in_time(known.where((F.col("kind") == "source") & (F.col("t") + within <= until)), sink, within, now).where("not relayed")
         waiting = written(waiting, "waiting")
         due = F.col("t") + within
         waiting.where(due < now).select("partition", "offset", F.timestamp_micros(due).alias("due_at")).write.mode("overwrite").parquet(folder)

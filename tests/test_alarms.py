@@ -6,9 +6,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamrelay.plans import archive, live
 from streamrelay.sources.tables import ENVELOPE, SCHEMAS, read_table
+from streamrelay.sources.versioned import VersionedTable
 from streamrelay.streaming import alarms, load_runs
 from streamrelay.streaming.runner import DRAIN, await_drained
 from tests import brute
@@ -89,6 +91,33 @@ def test_overdue_across_batches_and_replays(spark, scratch):
     assert spark.read.parquet(f"{scratch}/cp-state").where("version = 3").count() == 1  # only the time is left
 
 
+def test_sink_events_are_read_once(spark, scratch, monkeypatch):
+    # Made-up events within 100 of each other or not, with repeated positions, NULL positions and events without texts.
+    source = [(0, 1, 150, ["a"]), (0, 1, 150, ["a"]), (0, 2, 199, ["x", "b"]), (0, 3, 201, ["a"]), (None, None, 10, ["a"]), (0, 4, 10, None), (0, 5, 10, []), (0, 6, 99, ["b"])]
+    sink = [(None, None, 150, ["a"]), (None, None, 200, ["b"]), (None, None, 200, ["b"]), (None, None, 302, ["a"]), (None, None, 5, None)]
+    for name, rows in (("source", source), ("sink", sink)):
+        spark.createDataFrame([(name, t, p, o, d) for p, o, t, d in rows], alarms.RELAY_EVENT).write.parquet(f"{scratch}/{name}")
+    slots = []
+    monkeypatch.setattr(alarms, "written", lambda df, name: slots.append(df) or df)
+    found = alarms.in_time(*[spark.read.schema(alarms.RELAY_EVENT).parquet(f"{scratch}/{name}") for name in ("source", "sink")], 100, 300)
+    assert {(r.partition, r.offset, r.t, r.relayed, r.texts and tuple(r.texts)) for r in found.collect()} == {
+        (0, 1, 150, True, None), (0, 2, 199, True, None), (0, 3, 201, False, ("a",)), (None, None, 10, False, None), (0, 6, 99, False, None)
+    }
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("Relation ") for df in slots] == [1]
+
+
+def test_latest_version_reads_no_rows(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/version=9/state", "a long")
+    assert table.latest_version() is None and table.read().count() == 0
+    for version in (2, 10, 3):
+        table.write(spark.range(2).select(F.col("id").alias("a")), version)
+    assert (table.latest_version(), table.latest_version(below=10), table.latest_version(below=2)) == (10, 3, None)
+    spark.sparkContext.setJobGroup(scratch, "versions")
+    table.latest_version()
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) <= 1  # for the schema
+
+
 def stalled(commits, records, until):
     """Alarms by the definition, from (group, next offset, time) and (offset, time)."""
     found = set()
