relay_without_resends: find resends without comparing all records again

Symptom: relay_without_resends read 5,692,820 rows to relay 446,231 records, with 25 exchanges and 6 sort-merge joins.
Evidence: The resends of a batch were worked out by joining all its records with all relayed ones, once to count them and once to leave them out; the latest time took another pass over the batch.
Fix: The pass that finds first sends now marks resends too, so they are read from a short list of what is still needed. The latest time is taken while the digests are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 615 -> 537 s, shuffle 1.18 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 172 -> 138 MB; at 6 GB of input CPU 2382 -> 1887 s, shuffle 6.96 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 32.72 -> 21.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 750 -> 590 s, shuffle 1.18 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ def message_digest() -> Column:
 
 
 def first_sends(sends: DataFrame, timeout_s: int = MESSAGE_TIMEOUT_S) -> DataFrame:
-    """The rows of ``sends`` (message, t, partition, offset) that no relayed one precedes by the timeout or less.
+    """``sends`` (message, t, partition, offset) with ``first``: whether no relayed one precedes them by the timeout or less.
 
     Each message's sends are looked at in order of time and position.  Tasks read them as a sorted stream and remember one
     time only, so a message sent very often takes no memory.
@@ -35,17 +35,17 @@ def first_sends(sends: DataFrame, timeout_s: int = MESSAGE_TIMEOUT_S) -> DataFra
     order = ["message", "t", "partition", "offset"]
 
     def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        message, relayed = None, 0
+        message, relayed, place = None, 0, None
         for batch in batches:
-            kept = []
-            for name, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                first = name != message or t > relayed + timeout
-                if first:
-                    message, relayed = name, t
-                kept.append(first)
-            yield batch.filter(pc.and_(pa.array(kept, pa.bool_()), pc.not_equal(batch.column(2), RELAYED)))
+            first = []
+            for name, t, *position in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                if name != message or t > relayed + timeout:
+                    message, relayed, place = name, t, position
+                first.append(position == place)  # also true for a copy of the relayed record
+            marked = pa.RecordBatch.from_arrays([*batch.columns, pa.array(first, pa.bool_())], [*order, "first"])
+            yield marked.filter(pc.not_equal(batch.column(2), RELAYED))
 
-    return sends.select(*order).repartition("message").sortWithinPartitions(*order).mapInArrow(relay, SENT)
+    return sends.select(*order).repartition("message").sortWithinPartitions(*order).mapInArrow(relay, f"{SENT}, first boolean")
 
 
 def relay_without_resends(source: DataFrame, output: str, checkpoint: str, timeout_s: int = MESSAGE_TIMEOUT_S, trigger=None) -> StreamingQuery:
@@ -58,17 +58,24 @@ def relay_without_resends(source: DataFrame, output: str, checkpoint: str, timeo
     recent = VersionedTable(source.sparkSession, f"{checkpoint.rstrip('/')}-recent", SENT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            path = f"{output}/{name}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            return batch.sparkSession.read.schema(rows.schema).parquet(path)
+
+        clock = Observation()
         stamped = batch.where("value is not null").select(message_digest().alias("message"), F.unix_micros("timestamp").alias("t"), "partition", "offset")
+        sends = stored(stamped.observe(clock, F.max("t").alias("latest")), "sends")
+        latest = clock.get["latest"]
+        recently = F.col("t") >= F.lit(latest) - timeout_s * MICROS_PER_SECOND
         before = recent.read(below=batch_id)
-        relayed = f"{output}/relayed/batch_id={batch_id}"
-        first_sends(stamped.unionByName(before), timeout_s).write.mode("overwrite").parquet(relayed)
-        sent = batch.sparkSession.read.parquet(relayed)
-        resends = stamped.select("partition", "offset").join(sent, ["partition", "offset"], "left_anti")
+        # Of all sends, only the resends and what later batches need are looked at again.
+        marked = stored(first_sends(sends.unionByName(before), timeout_s).where(~F.col("first") | recently), "marked")
+        resends = marked.where("not first").select("partition", "offset")
         rows = batch.join(broadcast_if_small(resends), ["partition", "offset"], "left_anti")
         rows.select("partition", "offset", relayed_value(F.col("value")).alias("value")).write.mode("overwrite").parquet(f"{output}/sink/batch_id={batch_id}")
-        latest = stamped.agg(F.max("t")).first()[0]
         if latest is not None:
-            kept = sent.withColumn("partition", F.lit(RELAYED)).unionByName(before).where(F.col("t") >= latest - timeout_s * MICROS_PER_SECOND)
+            kept = marked.where("first").drop("first").withColumn("partition", F.lit(RELAYED)).unionByName(before).where(recently)
             recent.write(kept, batch_id)
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -15,6 +15,7 @@ from streamrelay.operators import volume
 from streamrelay.plans import archive, planning, relay
 from streamrelay.sources.lookup import find_records, write_key_archive
 from streamrelay.sources.tables import ENVELOPE, read_table
+from streamrelay.streaming import resends
 from streamrelay.streaming.resends import relay_without_resends
 from streamrelay.streaming.runner import DRAIN, await_drained
 from tests import brute
@@ -150,3 +151,18 @@ def test_resends_across_batches_and_replays(spark, scratch):
     assert got == without_resends(spark.createDataFrame(rows, ENVELOPE).collect())
     kept = spark.read.parquet(f"{scratch}/cp-recent").where("version = 3").agg(F.min("t"), F.max("t")).first()
     assert kept[1] - kept[0] <= 120_000_000
+
+
+def test_resends_with_copies_and_without_values(spark, scratch, monkeypatch):
+    # Made-up records: one that stands twice in the batch, one without a position, NULL keys and values.
+    rows = [(None, b"event-a", 0, 1, 0), (None, b"event-a", 0, 1, 0), (None, b"event-a", 0, 2, 60), (b"", b"event-a", 0, 3, 60), (None, b"event-a", None, None, 70)]
+    rows += [(None, None, 0, 4, 80), (None, None, 0, 5, 80), (None, b"event-a", 0, 6, 121), (None, b"event-a", 0, 7, 121), (None, b"event-b", 0, 8, 121)]
+    looked_up = []
+    monkeypatch.setattr(resends, "broadcast_if_small", lambda df: looked_up.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    for part in ([r for r in rows if r[1] is None], [r for r in rows if r[1]]):
+        spark.createDataFrame([(k, v, "t", p, o, at(t), 0) for k, v, p, o, t in part], ENVELOPE).write.mode("append").parquet(f"{scratch}/in")
+        await_drained(relay_without_resends(spark.readStream.schema(ENVELOPE).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp", trigger=DRAIN))
+    got = sorted((r.offset or 0) for r in spark.read.parquet(f"{scratch}/out/sink").collect())
+    assert got == [0, 1, 1, 3, 4, 5, 6, 8]
+    # Resends are found in what the batch has stored of them, without comparing all its records again.
+    assert len(looked_up) == 2 and not any("Join" in plan for plan in looked_up)
