repeated_payloads: shuffle digests as 32 bytes instead of hex text

Symptom: repeated_payloads shuffled 121 MB for 50 MB of input.
Evidence: Nearly every value is unique, so each of the three shuffles moved a row for almost every record, with its digest as 64 characters of hex text that hardly compress.
Fix: Digests stay binary until the result, and copies of a record meet in their partition's chunk of offsets, which needs no sort before the first shuffle.
Effect: at 1 GB of input CPU 276 -> 259 s, shuffle 1.21 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 767 -> 644 s, shuffle 7.26 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 537 MB; with hot keys, at 1 GB of input CPU 303 -> 256 s, shuffle 1.21 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -103,21 +103,23 @@ def prefix_mismatch(records: DataFrame, prefix: str = "event-") -> DataFrame:
     )
 
 
-def repeated_payloads(records: DataFrame) -> DataFrame:
+def repeated_payloads(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
     """Values held at two or more distinct positions of a topic.
 
     Values are compared through their SHA-256, so only 32-byte digests reach the
-    shuffle, never payloads.
+    shuffles, never payloads or hex texts of twice that length.  Copies of a record meet
+    in their partition's chunk of ``chunk_offsets`` offsets.
     """
-    positioned = (
-        records.where(F.col("value").isNotNull())
-        .select("topic", "partition", "offset", sha256_hex(F.col("value")).alias("value_sha256"))
-        .dropDuplicates(["topic", "partition", "offset"])
+    digested = records.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "offset", F.unhex(sha256_hex(F.col("value"))).alias("digest")
     )
+    chunk = F.floor(F.col("offset") / F.lit(chunk_offsets)).cast("long")
+    positioned = with_chunk_partitioning(digested, ["topic", "partition"], chunk, dedup=["offset"])
     return (
-        positioned.groupBy("topic", "value_sha256")
+        positioned.groupBy("topic", "digest")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("partition").alias("partitions"))
         .where(F.col("copies") >= 2)
+        .select("topic", F.lower(F.hex("digest")).alias("value_sha256"), "copies", "partitions")
     )
 
 

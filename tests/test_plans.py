@@ -1,11 +1,13 @@
 """Plan shapes that carry the jobs' scale: payloads stay out of shuffles."""
 
 import contextlib
+import hashlib
 import io
 import re
 
 import pytest
 
+from streamrelay.operators.records import repeated_payloads
 from streamrelay.plans import archive, offsets, reconcile
 
 
@@ -49,3 +51,14 @@ def test_no_payload_in_any_shuffle(spark, sf001, job):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffles, "expected at least one shuffle"
     assert all("value" not in cols for cols in shuffles), shuffles
+
+
+def test_repeated_payloads_shuffle_digests_as_bytes(spark):
+    # Made-up records: copies of one record, an empty value, NULL values and one value in two topics and partitions.
+    rows = [("t", 0, 1, b"a"), ("t", 0, 1, b"a"), ("t", 0, 70_000, b"a"), ("t", 1, 1, b"a"), ("u", 0, 1, b"a"), ("t", 0, 2, b""), ("t", 0, 3, b"")]
+    rows += [("t", 0, 4, None), ("t", 0, 5, None), ("t", 1, 6, b"b"), ("t", 1, 6, b"b"), ("t", None, 7, b"c"), ("t", None, 8, b"c")]
+    found = repeated_payloads(spark.createDataFrame(rows, "topic string, partition int, offset long, value binary"))
+    want = {("t", b"a", 3, 2), ("t", b"", 2, 1), ("t", b"c", 2, 0)}
+    assert {tuple(r) for r in found.collect()} == {(t, hashlib.sha256(v).hexdigest(), n, p) for t, v, n, p in want}
+    shuffles = exchange_inputs(found)
+    assert shuffles and all("digest" in cols and "value_sha256" not in cols for cols in shuffles), shuffles
